@@ -16,8 +16,9 @@ def flag_where(condition: Column) -> Column:
 
 
 def flag_above(value: ColumnOrName, bound: float) -> Column:
-    """1 where ``value`` exceeds ``bound``, otherwise 0."""
-    return flag_where(column(value) > bound)
+    """1 where ``value`` exceeds ``bound``, otherwise 0, also for NaN, which Spark sorts last."""
+    number = column(value)
+    return flag_where((number > bound) & ~F.isnan(number))
 
 
 def flag_equals(value: ColumnOrName, wanted: str | int) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,11 @@ from slumpcast.spec import Mode
 log = logging.getLogger(__name__)
 
 
-def _fingerprint(spark: SparkSession, delivery: Delivery, strict: bool) -> str:
-    """A digest that changes whenever the preparation would have to be done again."""
+def _describe(spark: SparkSession, delivery: Delivery, strict: bool) -> str:
+    """What a preparation depends on: its strictness, and each input's size and time of change."""
     paths = [*delivery.files.paths.values(), delivery.listing, delivery.glossary]
-    state = [strict, *((path, filesystem.size_and_time(spark, path)) for path in paths)]
-    return hashlib.sha256(repr(state).encode()).hexdigest()
+    inputs = {path: filesystem.size_and_time(spark, path) for path in paths}
+    return json.dumps({"strict": strict, "inputs": inputs})
 
 
 def stored_plays(
@@ -31,20 +31,20 @@ def stored_plays(
 ) -> DataFrame:
     """The delivery's prepared plays from ``prepared/``, preparing them first if need be.
 
-    A marker is written last, into that same folder, so it is there only if a preparation of
-    exactly these files ran to its end.
+    A receipt that lists the inputs is written last, into that same folder. It is there, and
+    matches, only if a preparation of exactly these files ran to its end.
     """
     yearly.require_all_years(spark, delivery.files)
     folder = f"{output}/prepared"
-    marker = f"{folder}/_FINISHED_{_fingerprint(spark, delivery, strict)}"
-    if filesystem.exists(spark, marker):
+    receipt, inputs = f"{folder}/_prepared_from.json", _describe(spark, delivery, strict)
+    if filesystem.exists(spark, receipt) and filesystem.read_text(spark, receipt) == inputs:
         log.info("reusing the prepared plays in %s", folder)
     else:
         names = field_names(read_listing(spark, delivery.listing))
         glossary = read_glossary(spark, delivery.glossary)
         plays = yearly.load_plays(spark, delivery.files, names, f"{output}/quarantine", strict)
         write_table(baseball.prepare(plays.drop(yearly.FILE_YEAR), glossary), folder)
-        filesystem.touch(spark, marker)
+        filesystem.write_text(spark, receipt, inputs)
     return read_table(spark, folder)
 
 

@@ -16,16 +16,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slumpcast.errors import DeliveryError
 from slumpcast.operators.shape import select_key
 from slumpcast.panels import baseball, batting
 from slumpcast.parallel import side_by_side
 from slumpcast.sources import yearly
 from slumpcast.sources.quarantine import set_aside
 from slumpcast.sources.sidecars import field_names, read_glossary, read_listing
-from slumpcast.sources.tables import publish, write_by_period, write_csv
+from slumpcast.sources.tables import publish, read_csv_text, read_table, write_by_period, write_csv
 from slumpcast.sources.yearly import FILE_YEAR, YearlyFiles
 from slumpcast.workspace import materialize
 
+MODEL_INPUT = {"game_id": "string", "batter": "string", "hit_flag": "int", "strikeout_flag": "int"}
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -127,3 +130,15 @@ def prepare_table(
     prepared = baseball.prepare(baseball.dated(plays), glossary, name_hits)
     set_aside(baseball.undated(plays), f"{output}/quarantine", strict)
     return publish(prepared, f"{output}/prepared", file_format)
+
+
+def read_prepared(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+    """The columns of stored prepared plays that the model job needs, with their types.
+
+    Whatever other fields the listing brought along are not parsed.
+    """
+    read = read_csv_text if file_format == "csv" else partial(read_table, file_format=file_format)
+    plays = read(spark, path)
+    if absent := [name for name in MODEL_INPUT if name not in plays.columns]:
+        raise DeliveryError(f"{path} does not hold prepared plays: it lacks {absent}")
+    return plays.select(*(plays[name].cast(kind) for name, kind in MODEL_INPUT.items()))

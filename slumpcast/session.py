@@ -17,6 +17,9 @@ SETTINGS = {
     # Play files compress to a few bytes a row, so even small ones are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The jobs build many expressions; noting the Python line of each doubles the time that takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -29,7 +31,15 @@ def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
     return size, files.getFileStatus(location).getModificationTime()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Make an empty file, unless one is there."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a short text file."""
     files, location = _locate(spark, path)
-    files.createNewFile(location)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -38,13 +38,17 @@ def read_csv_text(
 ) -> DataFrame:
     """Read CSV with a header as text columns, in which the ``missing`` tokens are null.
 
-    The job fails on a file whose header differs from the first one's.
+    The job fails on a file whose header differs from the first one's. A blank or repeated name,
+    as spreadsheets leave them, becomes ``_c<position>``; such headers are not compared.
     """
     first = spark.read.text(path, lineSep="\n").first()
     if first is None:
         raise DeliveryError(f"{path} has no header")
-    names = next(csv.reader([first.value]))
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    header = next(csv.reader([first.value]))
+    names = [n if n and n not in header[:place] else f"_c{place}" for place, n in enumerate(header)]
+    reader = spark.read.options(
+        **CSV_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=names != header
+    )
     if not first.value.endswith("\r"):
         # Left to guess the line ending, the reader would also alter line breaks inside values.
         reader = reader.option("lineSep", "\n")

@@ -22,7 +22,7 @@ from slumpcast.functions import any_missing
 from slumpcast.learning import PREDICTION
 from slumpcast.learning.evaluation import with_residual
 from slumpcast.learning.forest import ForestSettings, fit_forest, predict
-from slumpcast.learning.ridge import fit_ridge
+from slumpcast.learning.ridge import fit_ridge, linear_prediction
 from slumpcast.operators import labels, runs, slumps
 from slumpcast.operators.aggregate import period_figures
 from slumpcast.operators.impute import filling_report, impute_from_incomplete
@@ -63,17 +63,25 @@ def fill_model_sets(table: DataFrame, study: Study) -> DataFrame:
     return impute_from_incomplete(table, fillable, study.features, by=[SPLIT])
 
 
+def _write_null_counts(before: DataFrame, after: DataFrame, study: Study, output: str) -> None:
+    report = filling_report(before, after, [*study.features, study.label], by=[SPLIT])
+    write_csv(report, f"{output}/null_counts")
+
+
 def _literal_model_sets(sessions: DataFrame, study: Study, output: str) -> DataFrame:
     """The filled table of literal mode, with the files that show how it came about."""
     panel, rules = study.panel, study.rules
     detail = materialize(slumps.numbered_runs(sessions, panel, rules, Mode.LITERAL))
-    write_detail_previews(detail, panel, rules, output)
-    labelled = labels.with_label(runs.run_summary(detail, panel.series, rules), study)
-    table = labels.split_by_period(labelled, panel.period)
-    filled = materialize(fill_model_sets(table, study))
-    report = filling_report(table, filled, [*study.features, study.label], by=[SPLIT])
-    write_csv(report, f"{output}/null_counts")
-    return filled
+
+    def fill() -> DataFrame:
+        labelled = labels.with_label(runs.run_summary(detail, panel.series, rules), study)
+        table = labels.split_by_period(labelled, panel.period)
+        filled = materialize(fill_model_sets(table, study))
+        _write_null_counts(table, filled, study, output)
+        return filled
+
+    previews = partial(write_detail_previews, detail, panel, rules, output)
+    return side_by_side(sessions.sparkSession, [fill, previews])[0]
 
 
 def _require_complete(table: DataFrame, study: Study) -> None:
@@ -117,11 +125,10 @@ def run_linear_forecast(
     """Like :func:`run_forecast` with ridge regression, whose terms go to ``coefficients/``."""
     table = labels.training_table(sessions, study)
     model = fit_ridge(rows_of_split(table, TRAIN), study.features, study.label, penalty)
-    prediction = F.lit(None).cast("double")
     if model is not None:
         write_csv(model.coefficients(sessions.sparkSession), f"{output}/coefficients")
-        prediction = model.prediction()
-    return with_residual(rows_of_split(table, TEST).withColumn(PREDICTION, prediction), study.label)
+    predicted = rows_of_split(table, TEST).withColumn(PREDICTION, linear_prediction(model))
+    return with_residual(predicted, study.label)
 
 
 def score_upcoming_period(

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slumpcast.functions import all_present, any_missing
-from slumpcast.operators.aggregate import distinct_keys, period_totals
-from slumpcast.operators.joins import broadcast_if_small, latest_per_key, replace_by_key
+from slumpcast.operators.aggregate import distinct_keys, period_totals, session_totals
+from slumpcast.operators.joins import latest_per_key
 from slumpcast.operators.labels import next_period_label
 from slumpcast.operators.shape import stack
+from slumpcast.operators.skew import lookup
 from slumpcast.operators.slumps import slump_features
 from slumpcast.panels import baseball
 from slumpcast.panels.baseball import BATTER_SLUMPS, BATTERS, PLAY_KEY, SEASON
@@ -23,6 +24,8 @@ from slumpcast.workspace import materialize
 
 # Of a play's rulings, the one that comes last in this order is in force.
 RULING_ORDER = ["issued_at", "correction_id"]
+# What a ruling says about the result of its play.
+RULING_OUTCOME = ["change_kind", "batter", "event_type", "hit_value"]
 
 
 def _is_delete() -> Column:
@@ -40,28 +43,44 @@ def store_plays(plays: DataFrame, path: str) -> KeyedTable:
     return KeyedTable.create(rows, path, PLAY_KEY)
 
 
-def merge_corrections(plays: KeyedTable, corrections: DataFrame) -> None:
-    """Apply a delivery of corrections: each play's ruling replaces, adds or deletes it.
+def record_rulings(plays: KeyedTable, corrections: DataFrame) -> DataFrame:
+    """Take in a delivery of corrections; return the ruling now in force for each play it names.
 
-    Rulings are remembered beside the plays, under ``rulings/``, so that an older one that comes
-    in a later delivery does not win. Corrections that name no play go to ``quarantine/``.
+    Rulings are remembered with the plays, under ``rulings/``, so that an older one that comes in
+    a later delivery does not win. Corrections that name no play go to ``quarantine/``.
     """
     set_aside(corrections.where(any_missing(PLAY_KEY)), f"{plays.path}/quarantine")
     rulings = KeyedTable(plays.spark, f"{plays.path}/rulings", corrections.schema, PLAY_KEY)
     rivals = rulings.read().join(distinct_keys(corrections, PLAY_KEY), PLAY_KEY, "left_semi")
     winners = materialize(rulings_in_force(stack([corrections, rivals])))
     rulings.merge(winners)
-    plays.merge(winners, deleted=_is_delete())
+    return winners
 
 
-def _season_features(plays: DataFrame, glossary: DataFrame) -> DataFrame:
-    games = baseball.game_totals(baseball.with_flags(plays, glossary))
-    return slump_features(games, BATTERS, BATTER_SLUMPS)
+def merge_corrections(plays: KeyedTable, corrections: DataFrame) -> None:
+    """Apply a delivery of corrections: each play's ruling replaces, adds or deletes it."""
+    plays.merge(record_rulings(plays, corrections), deleted=_is_delete())
 
 
 def store_features(plays: DataFrame, glossary: DataFrame, path: str) -> KeyedTable:
     """Store the totals and slump features of every batter-season."""
-    return KeyedTable.create(_season_features(plays, glossary), path, BATTERS.series)
+    games = baseball.game_totals(baseball.with_flags(plays, glossary))
+    return KeyedTable.create(slump_features(games, BATTERS, BATTER_SLUMPS), path, BATTERS.series)
+
+
+def _contributions(flagged: DataFrame, sign: int) -> DataFrame:
+    """What each play adds to its batter's game or, with a ``sign`` of -1, takes from it."""
+    return baseball.dated(flagged).select(
+        *BATTERS.keys,
+        F.lit(sign).alias("plays"),
+        (sign * F.col("hit_flag")).alias("hits"),
+        (sign * F.col("strikeout_flag")).alias("strikeouts"),
+    )
+
+
+def _add_up_games(*contributions: DataFrame) -> DataFrame:
+    sums = {name: {name: "sum"} for name in ("plays", "hits", "strikeouts")}
+    return session_totals(stack(contributions), BATTERS, sums)
 
 
 def refresh_features(
@@ -69,18 +88,24 @@ def refresh_features(
 ) -> None:
     """Recompute the batter-seasons that lose or gain a play when ``plays`` are corrected.
 
-    The other plays are filtered out before they are aggregated, and their stored features are not
+    The corrections are first reduced to a difference per batter and game. Plays of untouched
+    batter-seasons are filtered out before they are aggregated, and their stored features are not
     rewritten. A batter-season that is left without plays is deleted.
+
+    To keep features in step with stored plays, pass the result of :func:`record_rulings` here
+    before merging the corrections there.
     """
-    plays = plays.select(*PLAY_KEY, "batter", "event_type", "hit_value")
-    needed = corrections.select(*plays.columns, *RULING_ORDER, "change_kind")
+    needed = corrections.select(*PLAY_KEY, *RULING_ORDER, *RULING_OUTCOME)
     rulings = materialize(rulings_in_force(needed))
-    lost, gained = plays.join(rulings, PLAY_KEY, "left_semi"), rulings.where(~_is_delete())
-    touched = materialize(distinct_keys(baseball.dated(stack([lost, gained])), BATTERS.series))
-
-    affected = baseball.dated(plays).join(broadcast_if_small(touched), BATTERS.series, "left_semi")
-    corrected = replace_by_key(affected.select(*plays.columns), rulings, PLAY_KEY, _is_delete())
-    changes = touched.join(_season_features(corrected, glossary), BATTERS.series, "left")
+    plays = baseball.with_flags(plays, glossary)
+    lost = lookup(plays, rulings.select(*PLAY_KEY), PLAY_KEY, "left_semi")
+    gained = baseball.with_flags(rulings.where(~_is_delete()), glossary)
+    differences = materialize(_add_up_games(_contributions(lost, -1), _contributions(gained, 1)))
+
+    touched = distinct_keys(differences, BATTERS.series)
+    before = lookup(_contributions(plays, 1), touched, BATTERS.series, "left_semi")
+    games = _add_up_games(before, differences).where(F.col("plays") > 0)
+    changes = touched.join(slump_features(games, BATTERS, BATTER_SLUMPS), BATTERS.series, "left")
     features.merge(changes, deleted=F.col("hits").isNull())
 
 

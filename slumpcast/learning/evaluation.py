@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slumpcast.functions import absolute_error, map_codes
@@ -33,23 +33,28 @@ def error_summary(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return means.join(medians, list(by)).select(*by, "rows", "mean_error", median, "rmse")
 
 
-def naive_forecasts(labelled: DataFrame, period: str, metric: str) -> DataFrame:
-    """Each labelled row's residual under each ``method`` that needs no model.
+def errors_by_method(
+    rows: DataFrame, methods: Sequence[str], label: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """The :func:`error_summary` of each ``method``, from a column of predictions for each."""
+    predicted = rows.unpivot([*by, label], list(methods), "method", PREDICTION)
+    return error_summary(with_residual(predicted, label), [*by, "method"])
+
+
+def naive_predictions(labelled: DataFrame, period: str, metric: str) -> dict[str, Column]:
+    """Two forecasts that need no model, by name.
 
     ``same_<metric>`` expects the period's own total again. ``earlier_mean`` expects the mean
-    label of all earlier periods, and so has nothing to say about the first.
+    label of all earlier periods, and is null where there are none.
     """
     label = label_column(metric)
-    rows = labelled.where(F.col(label).isNotNull())
+    sums = period_figures(labelled, period, labels=F.count(label), total=F.zeroifnull(F.sum(label)))
     earlier_means, count, total = {}, 0, 0.0
-    for value, figures in period_figures(rows, period, total=F.sum(label)).items():
+    for value, own in sums.items():
         if count:
             earlier_means[value] = total / count
-        count, total = count + figures.rows, total + figures.total
-
-    methods = {
+        count, total = count + own.labels, total + own.total
+    return {
         f"same_{metric}": F.col(metric).cast("double"),
         "earlier_mean": map_codes(period, earlier_means, "double"),
     }
-    predicted = rows.withColumns(methods).unpivot([period, label], list(methods), "method", PREDICTION)
-    return with_residual(predicted, label)

@@ -31,7 +31,8 @@ def _with_label(rows: DataFrame, study: Study) -> DataFrame:
     return rows.where(F.col(study.label).isNotNull())
 
 
-def _train_and_test(labelled: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
+def train_and_test(labelled: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
+    """The labelled rows of the training periods, and those of the test period."""
     table = _with_label(split_by_period(labelled, study.panel.period), study)
     return rows_of_split(table, TRAIN), rows_of_split(table, TEST)
 
@@ -104,7 +105,7 @@ def compare_feature_sets(
     settings: ForestSettings,
 ) -> DataFrame:
     """The labelled test rows, with a column of predictions for each named set of features."""
-    train, test = _train_and_test(labelled, study)
+    train, test = train_and_test(labelled, study)
     fits = [partial(fit_forest, train, f, study.label, settings) for f in feature_sets.values()]
     for name, model in zip(feature_sets, side_by_side(labelled.sparkSession, fits)):
         test = predict(model, test, into=name)
@@ -138,7 +139,7 @@ def feature_importance(labelled: DataFrame, study: Study, settings: ForestSettin
     rows can dominate it. ``error_increase`` is how much the mean absolute error on the test
     period grows when the feature is shuffled among the rows. Both are null without a forest.
     """
-    train, test = _train_and_test(labelled, study)
+    train, test = train_and_test(labelled, study)
     model = fit_forest(train, study.features, study.label, settings)
     intact = with_residual(predict(model, test), study.label).select(
         *test.columns, F.col(RESIDUAL).alias("_intact")

@@ -37,10 +37,12 @@ def in_repeatable_layout(rows: DataFrame, count: int) -> DataFrame:
     """Partition and sort ``count`` rows by their content alone.
 
     MLlib draws random numbers per partition and row, so only then does a seed give the same
-    model on any cluster, and after a lost task has been run again.
+    model on any cluster, and after a lost task has been run again. Doubles are kept out of the
+    partitioning, since their last digit can depend on the order of a sum.
     """
     partitions = max(MIN_TRAINING_PARTITIONS, math.ceil(count / ROWS_PER_TRAINING_PARTITION))
-    return rows.repartition(partitions, *rows.columns).sortWithinPartitions(*rows.columns)
+    exact = [name for name, kind in rows.dtypes if kind != "double"] or rows.columns
+    return rows.repartition(partitions, *exact).sortWithinPartitions(*rows.columns)
 
 
 def fit_forest(

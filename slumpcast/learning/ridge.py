@@ -19,10 +19,6 @@ class LinearModel:
     intercept: float
     weights: dict[str, float]
 
-    def prediction(self) -> Column:
-        terms = (F.col(feature) * weight for feature, weight in self.weights.items())
-        return sum(terms, start=F.lit(self.intercept))
-
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """The model as a table of ``term`` and ``weight``."""
         terms = {"intercept": self.intercept, **self.weights}
@@ -53,3 +49,11 @@ def fit_ridge(
     scatter[upper] = scatter.T[upper] = count * np.array(covariances)
     weights = np.linalg.solve(scatter[:-1, :-1] + penalty * np.eye(len(features)), scatter[:-1, -1])
     return LinearModel(float(means[-1] - weights @ means[:-1]), dict(zip(features, weights.tolist())))
+
+
+def linear_prediction(model: LinearModel | None) -> Column:
+    """A model's prediction for each row; null without a model."""
+    if model is None:
+        return F.lit(None).cast("double")
+    terms = (F.col(feature) * weight for feature, weight in model.weights.items())
+    return sum(terms, start=F.lit(model.intercept))

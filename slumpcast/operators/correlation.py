@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from slumpcast.functions import all_present, ratio
 from slumpcast.operators.groups import value_ranks
-from slumpcast.operators.joins import broadcast_if_small
+from slumpcast.operators.skew import fits_broadcast, lookup
+from slumpcast.workspace import materialize
 
 
 def _correlation(x: Column, y: Column) -> Column:
@@ -25,17 +26,16 @@ def label_correlations(df: DataFrame, features: Sequence[str], label: str) -> Da
     from there, so the rows themselves are never sorted. ``df`` is read twice.
     """
     complete = df.where(all_present([*features, label]))
-    values = complete.select(F.posexplode(F.array(*features, label)).alias("_column", "_value"))
-    mean_rank = (F.col("first_rank") + F.col("last_rank")) / 2
-    ranks = broadcast_if_small(
-        value_ranks(values, ["_column"], "_value").select("_column", "_value", mean_rank.alias("_r"))
-    )
+    cell = ["_column", "_value"]
+    values = complete.select(F.posexplode(F.array(*features, label)).alias(*cell))
+    mean_rank = ((F.col("first_rank") + F.col("last_rank")) / 2).alias("_rank")
+    ranks = materialize(value_ranks(values, ["_column"], "_value").select(*cell, mean_rank))
+    small = fits_broadcast(ranks)
+
     label_ranks = ranks.where(F.col("_column") == len(features)).drop("_column")
-    pairs = (
-        complete.join(label_ranks.toDF(label, "_label_rank"), label)
-        .select(F.posexplode(F.array(*features)).alias("_column", "_value"), label, "_label_rank")
-        .join(ranks.toDF("_column", "_value", "_rank"), ["_column", "_value"])
-    )
+    rows = lookup(complete, label_ranks.toDF(label, "_label_rank"), [label], small=small)
+    cells = rows.select(F.posexplode(F.array(*features)).alias(*cell), label, "_label_rank")
+    pairs = lookup(cells, ranks, cell, small=small)
     measured = pairs.groupBy("_column").agg(
         F.count("*").alias("pairs"),
         _correlation(F.col("_value"), F.col(label)).alias("pearson"),

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from slumpcast.functions import ratio
 from slumpcast.operators.aggregate import rate_summary
 from slumpcast.operators.groups import LargeGroups
-from slumpcast.operators.joins import broadcast_if_small
 from slumpcast.operators.shape import qualify
+from slumpcast.operators.skew import lookup
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -42,7 +42,7 @@ def group_quartiles(df: DataFrame, count: str, by: Sequence[str]) -> DataFrame:
         quartiles[2].alias("p75"),
         quartile_dispersion(quartiles).alias("cv"),
     )
-    return df.join(broadcast_if_small(spread), list(by), "left")
+    return lookup(df, spread, by)
 
 
 def distribution_report(

@@ -11,102 +11,93 @@ together; only a few sums per period leave the cluster.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from slumpcast.functions import map_codes
 from slumpcast.operators.aggregate import aggregate, period_figures
-from slumpcast.operators.joins import broadcast_within
 from slumpcast.operators.shape import project, stack
+from slumpcast.operators.skew import fits_broadcast, lookup
 from slumpcast.workspace import materialize
 
-TOLERANCE = 1e-10
+TOLERANCE = 1e-9
 MAX_STEPS = 200
 
-_ENTITY = ["period", "entity"]
-_OPPONENT = ["period", "opponent"]
 
+class _Side(NamedTuple):
+    """The entities, or the opponents: their key, their totals, and whether those are small."""
 
-def _by_period(values: Mapping[int, float]) -> Column:
-    return map_codes("period", values, "double")
+    key: list[str]
+    totals: DataFrame
+    small: bool
 
 
-class _Matchups:
-    """Who met whom how often, and the sums that carry values from one side to the other."""
+def _side(matchups: DataFrame, role: str) -> _Side:
+    key = ["period", role]
+    totals = materialize(_sum_by(matchups.select(*key, "events", "successes"), key))
+    return _Side(key, totals, fits_broadcast(totals))
 
-    def __init__(self, events: DataFrame, penalty: float) -> None:
-        counts = {"outcome": {"events": "count", "successes": "sum"}}
-        self.penalty = penalty
-        self.pairs = materialize(aggregate(events, [*_ENTITY, "opponent"], counts))
-        self.entities, self.opponents = self._totals(_ENTITY), self._totals(_OPPONENT)
-        self.entity_rows, self.opponent_rows = self.entities.count(), self.opponents.count()
 
-    def _totals(self, side: list[str]) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("events", "successes")]
-        return materialize(self.pairs.groupBy(*side).agg(*sums))
+def _sum_by(df: DataFrame, key: list[str]) -> DataFrame:
+    return df.groupBy(*key).agg(*(F.sum(name).alias(name) for name in df.columns if name not in key))
 
-    def _carried(self, values: DataFrame, source: list[str], rows: int, onto: DataFrame) -> DataFrame:
-        """``onto`` with ``met``: the sum, over its events, of the other side's ``value``."""
-        target = _OPPONENT if source == _ENTITY else _ENTITY
-        weighted = self.pairs.join(broadcast_within(values, rows), source).select(
-            *target, (F.col("events") * F.col("value")).alias("met")
-        )
-        kept = [F.sum(name).alias(name) for name in [*onto.columns, "met"] if name not in target]
-        return stack([onto, weighted]).groupBy(*target).agg(*kept)
 
-    def to_entities(self, opponents: DataFrame, value: Column) -> DataFrame:
-        values = opponents.select(*_OPPONENT, value.alias("value"))
-        return self._carried(values, _OPPONENT, self.opponent_rows, self.entities)
+def _by_period(values: Mapping[int, float]) -> Column:
+    return map_codes("period", values, "double")
 
-    def to_opponents(self, entities: DataFrame, value: Column, opponents: DataFrame) -> DataFrame:
-        values = entities.select(*_ENTITY, value.alias("value"))
-        return self._carried(values, _ENTITY, self.entity_rows, opponents)
 
+def _meet(
+    matchups: DataFrame, side: _Side, members: DataFrame, value: Column, others: DataFrame
+) -> DataFrame:
+    """``others`` with ``met``: over all their events, the sum of the ``value`` of the member met."""
+    key = [name for name in ("period", "entity", "opponent") if name in others.columns]
+    values = members.select(*side.key, value.alias("value"))
+    shares = lookup(matchups, values, side.key, "inner", side.small)
+    met = shares.select(*key, (F.col("events") * F.col("value")).alias("met"))
+    return _sum_by(stack([others, met]), key)
 
-def _opponent_effects(matchups: _Matchups, excess: Column) -> DataFrame:
-    """Solve for each opponent's ``effect``, with the system's diagonal as preconditioner."""
-    weight = F.col("events") + matchups.penalty
+
+def _step_and_turn(sums: Row) -> tuple[float, float]:
+    """How far to go along the direction, and how much of it to keep for the next one."""
+    if sums.norm <= 0 or sums.curvature <= 0:
+        return 0.0, 0.0
+    step = sums.norm / sums.curvature
+    next_norm = sums.norm - 2 * step * sums.overlap + step * step * sums.product_norm
+    return step, max(next_norm, 0.0) / sums.norm
+
+
+def _opponent_effects(
+    matchups: DataFrame, entities: _Side, opponents: _Side, excess: Column, penalty: float
+) -> DataFrame:
+    """Solve for each opponent's ``effect``, scaling each equation by its events plus penalty."""
+    weight, met = F.col("events") + penalty, F.col("met")
     effect, residual, direction = F.col("effect"), F.col("residual"), F.col("direction")
-    product = weight * direction - F.col("met")
-
-    start = matchups.to_opponents(matchups.entities, excess / weight, matchups.opponents)
-    state = materialize(start).select(
-        *_OPPONENT,
-        "events",
-        F.lit(0.0).alias("effect"),
-        (excess - F.col("met")).alias("residual"),
-        ((excess - F.col("met")) / weight).alias("direction"),
-    )
+    product = weight * direction - met
+    progress = {
+        "norm": F.sum(residual * residual / weight),
+        "curvature": F.sum(direction * product),
+        "overlap": F.sum(residual * product / weight),
+        "product_norm": F.sum(product * product / weight),
+        # The system's diagonal outweighs the rest of each row by the penalty or more.
+        "error_bound": F.max(F.abs(residual)) / penalty,
+    }
+
+    def advance(rows: DataFrame, new_effect: Column, left: Column, kept: Column) -> DataFrame:
+        values = {"effect": new_effect, "residual": left, "direction": left / weight + kept}
+        return rows.select(*opponents.key, "events", *(v.alias(n) for n, v in values.items()))
+
+    start = _meet(matchups, entities, entities.totals, excess / weight, opponents.totals)
+    state = advance(materialize(start), F.lit(0.0), excess - met, F.lit(0.0))
     for _ in range(MAX_STEPS):
-        echo = matchups.to_entities(state, direction)
-        state = materialize(matchups.to_opponents(echo, F.col("met") / weight, state))
-        sums = period_figures(
-            state,
-            "period",
-            norm=F.sum(residual * residual / weight),
-            curvature=F.sum(direction * product),
-            overlap=F.sum(residual * product / weight),
-            product_norm=F.sum(product * product / weight),
-            worst=F.max(F.abs(residual)),
-        )
-        steps, turns = {}, {}
-        for period, s in sums.items():
-            moving = s.norm > 0 and s.curvature > 0
-            steps[period] = step = s.norm / s.curvature if moving else 0.0
-            next_norm = s.norm - 2 * step * s.overlap + step * step * s.product_norm
-            turns[period] = max(next_norm, 0.0) / s.norm if moving else 0.0
-
-        remaining = residual - _by_period(steps) * product
-        state = state.select(
-            *_OPPONENT,
-            "events",
-            (effect + _by_period(steps) * direction).alias("effect"),
-            remaining.alias("residual"),
-            (remaining / weight + _by_period(turns) * direction).alias("direction"),
-        )
-        # The diagonal outweighs the rest of each row by the penalty, which bounds the error.
-        if all(s.worst / matchups.penalty <= TOLERANCE for s in sums.values()):
+        echo = _meet(matchups, opponents, state, direction, entities.totals)
+        state = materialize(_meet(matchups, entities, echo, met / weight, state))
+        sums = period_figures(state, "period", **progress)
+        steps, turns = zip(*map(_step_and_turn, sums.values()))
+        step, turn = _by_period(dict(zip(sums, steps))), _by_period(dict(zip(sums, turns)))
+        state = advance(state, effect + step * direction, residual - step * product, turn * direction)
+        if all(period.error_bound <= TOLERANCE for period in sums.values()):
             return state
     raise RuntimeError(f"opponent effects did not converge in {MAX_STEPS} steps")
 
@@ -121,20 +112,19 @@ def opponent_adjusted_rates(
     """
     if penalty <= 0:
         raise ValueError("the effects are unique only under a positive penalty")
-    roles = {period: "period", entity: "entity", opponent: "opponent", outcome: "outcome"}
-    matchups = _Matchups(project(events, list(roles), roles), penalty)
-    overall = period_figures(matchups.entities, "period", rate=F.sum("successes") / F.sum("events"))
+    roles = {period: "period", entity: "entity", opponent: "opponent"}
+    counts = {outcome: {"events": "count", "successes": "sum"}}
+    matchups = materialize(aggregate(events, list(roles), counts).toDF(*roles.values(), *counts[outcome]))
+    entities, opponents = _side(matchups, "entity"), _side(matchups, "opponent")
+    overall = period_figures(entities.totals, "period", rate=F.sum("successes") / F.sum("events"))
 
-    rated, adjusted = matchups.entities, F.lit(None).cast("double")
+    rated, adjusted = entities.totals, F.lit(None).cast("double")
     if overall:
-        mean = _by_period({period: row.rate for period, row in overall.items()})
+        mean = _by_period({value: row.rate for value, row in overall.items()})
         excess = F.col("successes") - mean * F.col("events")
-        rated = matchups.to_entities(_opponent_effects(matchups, excess), F.col("effect"))
+        effects = _opponent_effects(matchups, entities, opponents, excess, penalty)
+        rated = _meet(matchups, opponents, effects, F.col("effect"), entities.totals)
         adjusted = mean + (excess - F.col("met")) / (F.col("events") + penalty)
-    return rated.select(
-        F.col("period").alias(period),
-        F.col("entity").alias(entity),
-        "events",
-        (F.col("successes") / F.col("events")).alias("raw_rate"),
-        adjusted.alias("adjusted_rate"),
-    )
+    rates = {"raw_rate": F.col("successes") / F.col("events"), "adjusted_rate": adjusted}
+    shown = ["period", "entity", "events", *rates]
+    return project(rated.withColumns(rates), shown, {"period": period, "entity": entity})

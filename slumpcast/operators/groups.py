@@ -19,12 +19,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slumpcast.operators.joins import broadcast_if_small
+from slumpcast.operators.skew import hot_keys, lookup
 from slumpcast.workspace import materialize
 
-MAX_WINDOW_ROWS = 100_000
 LOOK_BACK_BLOCK_ROWS = 8_192
-SAMPLED_ROWS_AT_LIMIT = 100
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -200,12 +198,12 @@ class LargeGroups(Groups):
 
     def with_percentiles(self, df, wanted):
         stored = materialize(df)
-        return stored.join(broadcast_if_small(self.percentiles(stored, wanted)), self.by, "left")
+        return lookup(stored, self.percentiles(stored, wanted), self.by)
 
     def join(self, df, per_group):
         """Large groups are few, so their rows of ``per_group`` can usually be broadcast."""
         needed = per_group.join(df.select(*self.by).distinct(), self.by, "left_semi")
-        return df.join(broadcast_if_small(needed), self.by, "left")
+        return lookup(df, needed, self.by)
 
 
 def value_ranks(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -225,18 +223,13 @@ def value_ranks(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 def apply_by_size(
     stored: DataFrame, by: Sequence[str], compute: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:
-    """Run ``compute`` on all groups: in windows up to about ``MAX_WINDOW_ROWS``, else in blocks.
+    """Run ``compute`` on all groups: in blocks for the hot ones, in windows for the rest.
 
-    Sizes are estimated from a thin sample, which spares a shuffle of the whole table. The
-    estimate only picks the way a group takes; every row is processed, with the same result.
     ``stored`` is read more than once and should be materialized.
     """
-    fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / MAX_WINDOW_ROWS)
-    sizes = stored.sample(fraction, seed=0).groupBy(*by).count()
-    large = sizes.where(F.col("count") > MAX_WINDOW_ROWS * fraction).select(*by)
-    if large.isEmpty():
+    large = hot_keys(stored, by)
+    if large is None:
         return compute(stored, SmallGroups(by))
-    large = broadcast_if_small(large)
     in_windows = compute(stored.join(large, list(by), "left_anti"), SmallGroups(by))
     in_blocks = compute(stored.join(large, list(by), "left_semi"), LargeGroups(by))
     return in_windows.unionByName(in_blocks)

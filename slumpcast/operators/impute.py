@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slumpcast.functions import any_missing
-from slumpcast.operators.joins import broadcast_if_small
+from slumpcast.operators.skew import lookup
 
 
 def incomplete_rows(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -65,8 +65,7 @@ def impute_from_incomplete(
         F.struct(*(F.avg(name).alias(name) for name in columns)).alias("_fill")
     )
     filled = {name: F.coalesce(F.col(name), F.col("_fill")[name]) for name in columns}
-    joined = grouped.join(broadcast_if_small(means), "_group", "left")
-    return joined.withColumns(filled).select(*df.columns)
+    return lookup(grouped, means, ["_group"]).withColumns(filled).select(*df.columns)
 
 
 def null_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

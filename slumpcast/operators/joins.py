@@ -9,28 +9,13 @@ from pyspark.sql import functions as F
 
 from slumpcast.errors import FanOutError
 from slumpcast.functions import column, map_codes
-from slumpcast.operators.shape import project, stack
-from slumpcast.workspace import materialize
+from slumpcast.operators.shape import front_columns, project, stack
+from slumpcast.operators.skew import fits_broadcast, lookup
 
-MAX_BROADCAST_ROWS = 500_000
 MAX_INLINE_ENTRIES = 128
 KEYS_NAMED_IN_ERROR = 10
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Store a table of short rows, count it, and mark it for broadcast only if it is small.
-
-    A larger one is left to a shuffle join, whose hot partitions adaptive execution splits.
-    """
-    stored = materialize(df)
-    return broadcast_within(stored, stored.count())
-
-
-def broadcast_within(df: DataFrame, rows: int) -> DataFrame:
-    """Like :func:`broadcast_if_small`, for a table known to have at most ``rows`` rows."""
-    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that comes last by ``order`` for each key, nulls included.
 
@@ -51,15 +36,14 @@ def decode(df: DataFrame, code: str, glossary: DataFrame, into: str) -> DataFram
     """Add each code's last label in a glossary of ``entry_no``, ``code`` and ``event``.
 
     Null and unknown codes get null. A short glossary becomes an expression, so that ``df`` needs
-    no join at all; a longer one is joined, and Spark picks the kind of join by its size.
+    no join at all; a longer one is joined.
     """
     entries = glossary.where(F.col("code").isNotNull()).select("code", "event", "entry_no")
     first = entries.orderBy("entry_no").take(MAX_INLINE_ENTRIES + 1)
     if len(first) <= MAX_INLINE_ENTRIES:
         return df.withColumn(into, map_codes(code, {entry.code: entry.event for entry in first}))
-    labels = current_labels(glossary).toDF("_code", "_label")
-    labelled = df.join(labels, column(code) == F.col("_code"), "left")
-    return labelled.withColumn(into, F.col("_label")).drop("_code", "_label")
+    labelled = lookup(df, current_labels(glossary).toDF(code, "_label"), [code])
+    return front_columns(labelled, df.columns).withColumn(into, F.col("_label")).drop("_label")
 
 
 def fanout_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -92,7 +76,7 @@ def attach(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join that fails the job rather than add a row; the check costs no extra pass."""
     values = F.struct(*(column(name) for name in right.columns if name not in on))
     matches = right.groupBy(*on).agg(F.first(values).alias("_row"), F.count("*").alias("_matches"))
-    joined = left.join(matches, list(on), "left").where(fail_on_fanout(F.col("_matches") > 1, on))
+    joined = lookup(left, matches, on).where(fail_on_fanout(F.col("_matches") > 1, on))
     return joined.select(*map(column, left.columns), "_row.*")
 
 
@@ -101,7 +85,8 @@ def replace_by_key(
 ) -> DataFrame:
     """Take out every row whose key is in ``changes``, and put in the changes not ``deleted``.
 
-    Only keys cross the join, and adaptive execution splits a partition that a hot key fills.
+    ``changes`` is read more than once and should be stored.
     """
-    untouched = rows.join(changes.select(*keys), list(keys), "left_anti")
+    changed = changes.select(*keys)
+    untouched = lookup(rows, changed, keys, "left_anti", small=fits_broadcast(changed))
     return project(stack([untouched, changes.where(~deleted)]), rows.columns)

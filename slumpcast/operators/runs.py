@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from slumpcast.functions import flag_where, ratio
 from slumpcast.operators.groups import Groups, LargeGroups, Percentile
+from slumpcast.operators.joins import fail_on_fanout
 from slumpcast.spec import Panel, Rule, mean_column, metrics_of
 
 # A session's place, from 1, in the sequence that its running mean covers.
@@ -29,7 +30,7 @@ def totals_before(sessions: DataFrame, panel: Panel, metrics: Sequence[str]) ->
     through = {f"{name}_through": F.col(name) for name in own}
     before = [(F.col(f"{name}_through") - F.col(name)).alias(f"{name}_before") for name in own]
     summed = LargeGroups(by=[]).running_totals(series, panel.series, through)
-    return summed.select(*panel.series, *before)
+    return summed.select(*panel.series, F.col("_sessions").alias("_length_alone"), *before)
 
 
 def expanding_means(
@@ -41,12 +42,15 @@ def expanding_means(
 ) -> DataFrame:
     """Number the sessions and add each metric's mean so far, the current session included.
 
-    With ``before``, from :func:`totals_before`, a series goes on where the previous one ended.
-    A mean is one division of an exact sum, so equal fractions give equal doubles and tie.
+    With ``before``, from :func:`totals_before`, a series goes on where the previous one ended;
+    the job fails if attaching it adds rows. A mean is one division of an exact sum, so equal
+    fractions give equal doubles and tie.
     """
     amounts = {"_sessions": F.lit(1)} | {f"_sum_{name}": F.col(name) for name in metrics}
     rows = sessions if before is None else series.join(sessions, before)
     rows = series.running_totals(rows, order, amounts, overall={"_length": F.lit(1)})
+    if before is not None:
+        rows = rows.where(fail_on_fanout(F.col("_length") > F.col("_length_alone"), series.by))
 
     def so_far(name: str) -> Column:
         return F.col(name) if before is None else F.col(name) + F.col(f"{name}_before")

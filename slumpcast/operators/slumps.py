@@ -89,6 +89,29 @@ def slump_features(
     return runs.run_summary(marked, panel.series, rules)
 
 
+def mode_comparison(sessions: DataFrame, panel: Panel, rules: Sequence[Rule]) -> DataFrame:
+    """Per period and metric: the runs and days of each mode, and the series that they agree on."""
+    stored = materialize(sessions)
+
+    def counts(mode: Mode) -> DataFrame:
+        def entry(rule: Rule) -> Column:
+            count, days, _ = map(F.col, rule.features)
+            metric = F.lit(rule.metric).alias("metric")
+            return F.struct(metric, count.alias(f"{mode}_count"), days.alias(f"{mode}_days"))
+
+        features = slump_features(stored, panel, rules, mode)
+        return features.select(*panel.series, F.inline(F.array(*map(entry, rules))))
+
+    both = counts(Mode.ENTITY).join(counts(Mode.LITERAL), [*panel.series, "metric"])
+    agree = F.array("entity_count", "entity_days") == F.array("literal_count", "literal_days")
+    totals = [f"{mode}_{measure}" for measure in ("count", "days") for mode in Mode]
+    return both.groupBy(panel.period, "metric").agg(
+        F.count("*").alias("series"),
+        F.count_if(agree).alias("agreeing"),
+        *(F.sum(name).alias(name) for name in totals),
+    )
+
+
 def rate_profiles(sessions: DataFrame, panel: Panel, rules: Sequence[Rule]) -> DataFrame:
     """One row per series: its ``sessions`` and, per session, each metric and each rule's runs."""
     marked = _flagged(sessions, panel, rules, Mode.ENTITY, runs.run_starts)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from slumpcast.functions import all_present, column, ratio
 from slumpcast.operators.aggregate import aggregate, periods
-from slumpcast.operators.joins import broadcast_if_small, current_labels
+from slumpcast.operators.joins import current_labels
 from slumpcast.operators.labels import TEST, TRAIN
 from slumpcast.operators.sketches import distinct_sketch
+from slumpcast.operators.skew import lookup
 from slumpcast.panels.baseball import SEASON
 from slumpcast.workspace import materialize
 
@@ -27,7 +28,7 @@ def code_coverage(plays: DataFrame, glossary: DataFrame) -> DataFrame:
         .otherwise("decoded")
     )
     return (
-        counts.join(broadcast_if_small(seasons), SEASON)
+        lookup(counts, seasons, [SEASON])
         .join(current_labels(glossary), F.col("event_type") == F.col("code"), "left")
         .select(
             SEASON,

@@ -7,10 +7,10 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slumpcast.jobs import forecast
+from slumpcast.jobs import evaluation, forecast
 from slumpcast.learning import PREDICTION, RESIDUAL, experiments
 from slumpcast.learning.clusters import assign_clusters
-from slumpcast.learning.evaluation import error_summary, naive_forecasts, with_residual
+from slumpcast.learning.evaluation import errors_by_method, naive_predictions
 from slumpcast.learning.forest import ForestSettings
 from slumpcast.operators.aggregate import period_totals
 from slumpcast.operators.labels import with_label
@@ -18,9 +18,8 @@ from slumpcast.operators.shape import qualify
 from slumpcast.operators.slumps import rate_profiles
 from slumpcast.panels.baseball import BATTER_SLUMPS, BATTERS, NEXT_SEASON_HITS, SEASON
 from slumpcast.plans.inputs import dated_plays, games, labelled_seasons
-from slumpcast.sources.tables import write_csv
 from slumpcast.spec import Mode
-from slumpcast.workspace import materialize, new_folder
+from slumpcast.workspace import new_folder
 
 STUDY = NEXT_SEASON_HITS
 
@@ -55,8 +54,17 @@ def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's errors from expecting the same hits again, or the mean of earlier seasons."""
     totals = period_totals(dated_plays(spark, data_dir), BATTERS, {"hits": "hit_flag"})
-    naive = naive_forecasts(with_label(totals, STUDY), SEASON, "hits")
-    return error_summary(naive, [SEASON, "method"]).withColumnRenamed("rows", "batters")
+    seasons = with_label(totals, STUDY)
+    methods = naive_predictions(seasons, SEASON, "hits")
+    errors = errors_by_method(seasons.withColumns(methods), list(methods), STUDY.label, [SEASON])
+    return errors.withColumnRenamed("rows", "batters")
+
+
+def forecast_scorecard(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Which forecast to trust: the errors of forest, ridge and naive methods on the test season."""
+    output, settings = new_folder(spark, "scorecard"), ForestSettings(seed=seed)
+    errors = evaluation.run_scorecard(games(spark, data_dir), STUDY, output, settings)
+    return errors.withColumnRenamed("rows", "batters")
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -68,15 +76,8 @@ def forecast_backtest(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
 
 def slump_feature_ablation(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Whether slumps add anything: predictions from all features beside those from totals alone."""
-    feature_sets = {"predicted_full": STUDY.features, "predicted_totals": STUDY.metrics}
-    compared = experiments.compare_feature_sets(
-        labelled_seasons(spark, data_dir), STUDY, feature_sets, ForestSettings(seed=seed)
-    )
-    compared = materialize(compared.drop(*STUDY.slump_features))
-    by_model = compared.unpivot(STUDY.label, list(feature_sets), "model", PREDICTION)
-    errors = error_summary(with_residual(by_model, STUDY.label), ["model"])
-    write_csv(errors, new_folder(spark, "ablation-errors"))
-    return compared
+    output, settings = new_folder(spark, "ablation"), ForestSettings(seed=seed)
+    return evaluation.run_ablation(games(spark, data_dir), STUDY, output, settings)
 
 
 def forest_settings_search(
@@ -88,10 +89,8 @@ def forest_settings_search(
 ) -> DataFrame:
     """The validation error of forests of several sizes and depths; the test season is not used."""
     candidates = [ForestSettings(size, depth, seed=seed) for size, depth in product(trees, depths)]
-    seasons = labelled_seasons(spark, data_dir)
-    validated = materialize(experiments.validate_settings(seasons, STUDY, candidates))
-    write_csv(validated, new_folder(spark, "validation-predictions"))
-    return experiments.choose_settings(validated)
+    output = new_folder(spark, "settings-search")
+    return evaluation.run_settings_search(games(spark, data_dir), STUDY, output, candidates)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -46,6 +46,12 @@ def slump_features_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.drop(*METRICS)
 
 
+def slump_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in each season's slump figures on moving from literal to entity mode."""
+    compared = slumps.mode_comparison(games(spark, data_dir), BATTERS, BATTER_SLUMPS)
+    return compared.withColumnRenamed("series", "batters")
+
+
 def hot_streak_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slump features turned about: spells of many hits, and of few strikeouts."""
     return slumps.slump_features(games(spark, data_dir), BATTERS, BATTER_STREAKS).drop(*METRICS)

@@ -61,6 +61,18 @@ _FORM_OF_METRIC = """
     {m}_rolling10 / nullif({m}_stdt, 0) AS {m}_form
 """
 
+_COMPARISON_OF_METRIC = """
+    SELECT mlb_season, '{m}' AS metric, count(*) AS batters,
+           count(*) FILTER (
+               e.{m}_slump_count = l.{m}_slump_count AND e.{m}_slump_days = l.{m}_slump_days
+           ) AS agreeing,
+           sum(e.{m}_slump_count)::BIGINT AS entity_count,
+           sum(l.{m}_slump_count)::BIGINT AS literal_count,
+           sum(e.{m}_slump_days)::BIGINT AS entity_days,
+           sum(l.{m}_slump_days)::BIGINT AS literal_days
+    FROM e JOIN l USING (mlb_season, batter) GROUP BY mlb_season
+"""
+
 
 def _without_totals(features: str) -> str:
     return f"SELECT * EXCLUDE (hits, strikeouts) FROM ({features})"
@@ -83,6 +95,11 @@ SLUMP_FEATURES = _without_totals(BATTER_FEATURES)
 
 LITERAL_SLUMP_FEATURES = _without_totals(LITERAL_FEATURES)
 
+MODE_COMPARISON = f"""
+    WITH e AS ({BATTER_FEATURES}), l AS ({LITERAL_FEATURES})
+    {each(_COMPARISON_OF_METRIC, BATTER_RULES, " UNION ALL ")}
+"""
+
 STREAK_FEATURES = _without_totals(
     summarised(numbered(BATTER_GAMES, REVERSED_RULES), REVERSED_RULES, kind="streak")
 )

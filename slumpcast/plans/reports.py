@@ -13,7 +13,7 @@ from slumpcast.panels import batting, quality
 from slumpcast.panels.baseball import BATTERS, PITCHERS, SEASON
 from slumpcast.plans import inputs
 from slumpcast.sources.catalog import load
-from slumpcast.workspace import new_folder
+from slumpcast.workspace import materialize, new_folder
 
 
 def player_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +88,4 @@ def attach_roster_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter-season's hits, with team, batting side and age from its last roster entry."""
     hits = period_totals(inputs.dated_plays(spark, data_dir), BATTERS, {"hits": "hit_flag"})
     entries = joins.latest_per_key(_rosters(spark, data_dir), BATTERS.series, ["roster_id"])
-    return joins.attach(hits, entries.drop("roster_id"), BATTERS.series)
+    return joins.attach(materialize(hits), entries.drop("roster_id"), BATTERS.series)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +33,16 @@ def refresh_corrected_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_new_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored batter-seasons after the yearly update, and what that update did to each."""
     folder = new_folder(spark, "seasons")
-    flags = inputs.prepared_plays(spark, data_dir).select(*BATTERS.series, "hit_flag", "strikeout_flag")
-    plays = tables.write_by_period(flags, f"{folder}/plays", SEASON)
-    newest = max(tables.stored_periods(spark, f"{folder}/plays", SEASON), default=0)
-
-    season = F.col(SEASON)
-    stored = updates.store_seasons(plays.where(season < newest), f"{folder}/seasons")
-    updates.add_season(stored, plays, newest)
+    store = f"{folder}/plays"
+    prepared = inputs.prepared_plays(spark, data_dir)
+    flags = prepared.select(*BATTERS.series, "hit_flag", "strikeout_flag")
+    tables.write_by_period(flags, store, SEASON)
+    years = tables.stored_periods(spark, store, SEASON)
+    plays_of = partial(tables.read_periods, spark, store, SEASON, schema=flags.schema)
+
+    season, newest = F.col(SEASON), max(years, default=0)
+    stored = updates.store_seasons(plays_of(years[:-1]), f"{folder}/seasons")
+    updates.add_season(stored, plays_of(years[-1:]), newest)
     update_kind = (
         F.when(season == newest, "inserted")
         .when((season == newest - 1) & F.col("next_year_hits").isNotNull(), "labelled")

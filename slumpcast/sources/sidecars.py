@@ -16,6 +16,7 @@ MAX_FIELDS = 10_000
 def _read_numbered(spark: SparkSession, path: str, number: str) -> DataFrame:
     """Read a CSV whose row order matters; without a ``number`` column, file order supplies it."""
     rows = read_csv_text(spark, path, missing=())
+    rows = rows.toDF(*(name.lower() for name in rows.columns))
     if number in rows.columns:
         return rows.withColumn(number, F.col(number).cast("bigint"))
     if len(rows.inputFiles()) > 1:

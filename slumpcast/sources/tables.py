@@ -125,11 +125,9 @@ def stored_periods(spark: SparkSession, path: str, period: str) -> list[int]:
 
 
 def read_periods(
-    spark: SparkSession,
-    path: str,
-    period: str,
-    wanted: Collection[int],
-    schema: StructType | None = None,
+    spark: SparkSession, path: str, period: str, wanted: Collection[int], schema: StructType
 ) -> DataFrame:
-    """The rows of some stored periods; the files of other periods are not scanned."""
-    return read_table(spark, path, schema=schema).where(column(period).isin(list(wanted)))
+    """The rows of some stored periods. The folders of the others are not even listed."""
+    folders = [f"{path}/{period}={value}" for value in wanted]
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return rows.select(*map(column, schema.names))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slumpcast.errors import DeliveryError
+from slumpcast.operators.aggregate import period_figures
 from slumpcast.operators.shape import front_columns, stack
 from slumpcast.sources import filesystem, records
 from slumpcast.sources.inference import infer_types
@@ -58,20 +59,21 @@ def read_lines(spark: SparkSession, files: YearlyFiles) -> DataFrame:
     )
 
 
-def _require_listed_width(rejected: DataFrame, lines_by_year: Mapping[str, int], width: int) -> None:
-    """Raise if, in some file, another width is more common than the listed one."""
+def _require_listed_width(rejected: DataFrame, line_counts: Observation, width: int) -> None:
+    """Raise if, in some file, another width is more common than the listed one.
+
+    Copies of a bad line count once here: a flood of them says nothing about the listing.
+    """
     misfits = (
         rejected.where(F.col(REASON) == "width")
         .groupBy(FILE_YEAR, records.field_count(F.col(LINE)).alias("width"))
-        .agg(F.count("*").alias("lines"))
+        .agg(F.count("*").alias("lines"), F.count_distinct(LINE).alias("votes"))
     )
-    rival = F.max(F.when(F.col("width") != width, F.struct("lines", "width"))).alias("rival")
-    per_file = misfits.groupBy(FILE_YEAR).agg(F.sum("lines").alias("misfits"), rival)
-    for file in per_file.orderBy(FILE_YEAR).take(len(lines_by_year)):
-        if file.rival and file.rival.lines > lines_by_year[str(file.file_year)] - file.misfits:
-            raise DeliveryError(
-                f"the listing has {width} fields, the file of {file.file_year} has {file.rival.width}"
-            )
+    rival = F.max(F.when(F.col("width") != width, F.struct("votes", "width")))
+    for year, file in period_figures(misfits, FILE_YEAR, misfits=F.sum("lines"), rival=rival).items():
+        if file.rival and file.rival.votes > line_counts.get[str(year)] - file.misfits:
+            found = f"the file of {year} has {file.rival.width}"
+            raise DeliveryError(f"the listing has {width} fields, {found}")
 
 
 def load_plays(
@@ -96,7 +98,7 @@ def load_plays(
         line_counts, *(F.count_if(F.col(FILE_YEAR) == year).alias(str(year)) for year in files.paths)
     )
     rejected = publish(records.bad_lines(records.parse_plays(counted, names), [FILE_YEAR]), quarantine)
-    _require_listed_width(rejected, line_counts.get, len(names))
+    _require_listed_width(rejected, line_counts, len(names))
     if strict:
         require_none(rejected, quarantine)
     plays = records.good_lines(records.parse_plays(lines, names))

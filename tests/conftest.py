@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from slumpcast.jobs.preparation import Delivery
-from slumpcast.operators import groups, joins
+from slumpcast.operators import groups, joins, skew
 from slumpcast.session import build_session
 from slumpcast.sources.yearly import YearlyFiles
 from tests import odd_tables
@@ -75,9 +75,9 @@ def session_setting(spark):
 @pytest.fixture
 def as_if_huge(monkeypatch, session_setting):
     """Lower every size limit, so that small tables take the ways meant for very large ones."""
-    monkeypatch.setattr(groups, "MAX_WINDOW_ROWS", 4)
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 4)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(groups, "LOOK_BACK_BLOCK_ROWS", 3)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(joins, "MAX_INLINE_ENTRIES", 0)
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")

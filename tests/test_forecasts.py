@@ -111,6 +111,23 @@ def test_the_search_chooses_the_lowest_validation_error(spark, sample_data, know
     assert list(rows.median_error[rows.chosen]) == [rows.median_error.min()]
 
 
+def test_the_scorecard_agrees_with_each_forecast_on_its_own(spark, sample_data, known):
+    train, test = (known[known.split == name] for name in ("train", "test"))
+    misses = {
+        "forest": forecasts.forecast_next_season(spark, sample_data).toPandas().residual.dropna(),
+        "ridge": forecasts.linear_forecast(spark, sample_data).toPandas().residual.dropna(),
+        "same_hits": (test.next_year_hits - test.hits).abs(),
+        "earlier_mean": (test.next_year_hits - train.next_year_hits.mean()).abs(),
+    }
+    scorecard = tuples(forecasts.forecast_scorecard(spark, sample_data))
+
+    assert [method for method, *_ in scorecard] == sorted(misses)
+    for method, *errors in scorecard:
+        miss = misses[method]
+        expected = [len(test), miss.mean(), miss.median(), (miss**2).mean() ** 0.5]
+        assert errors == pytest.approx(expected)
+
+
 def test_importances_cover_every_feature(spark, sample_data):
     rows = forecasts.forest_feature_importance(spark, sample_data).toPandas().set_index("feature")
     assert sorted(rows.index) == sorted(STUDY.features)
@@ -159,6 +176,7 @@ def test_profile_clusters_have_converged(spark, sample_data):
         forecasts.forecast_next_season_literal,
         forecasts.score_upcoming_season,
         forecasts.linear_forecast,
+        forecasts.forecast_scorecard,
         forecasts.forecast_backtest,
         forecasts.slump_feature_ablation,
         forecasts.forest_settings_search,

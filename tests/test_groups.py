@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from slumpcast.operators.groups import (
-    MAX_WINDOW_ROWS,
     LargeGroups,
     Percentile,
     SmallGroups,
     apply_by_size,
     value_ranks,
 )
+from slumpcast.operators.skew import MAX_ROWS_PER_KEY
 from tests.support import frame, tuples
 
 RANDOM = random.Random(3)
@@ -99,7 +99,7 @@ def test_equal_values_share_a_span_of_ranks(spark, as_if_huge):
 
 
 def test_only_the_hot_group_is_cut_into_blocks(spark):
-    size = 9 * MAX_WINDOW_ROWS
+    size = 9 * MAX_ROWS_PER_KEY
     group = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
 
     def name_the_way(part, groups):

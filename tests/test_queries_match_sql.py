@@ -52,6 +52,7 @@ SQL = {
     reports.attach_roster_details: reports_sql.HITS_WITH_ROSTER,
     form.slump_features: form_sql.SLUMP_FEATURES,
     form.slump_features_literal: form_sql.LITERAL_SLUMP_FEATURES,
+    form.slump_mode_comparison: form_sql.MODE_COMPARISON,
     form.hot_streak_features: form_sql.STREAK_FEATURES,
     form.pitcher_slump_features: form_sql.PITCHER_FEATURES,
     form.slump_detail: form_sql.SLUMP_DETAIL,
@@ -90,6 +91,7 @@ DEPEND_ON_SIZE = [
     plays.prepare_plays,
     plays.event_code_coverage,
     reports.game_hit_distribution,
+    reports.attach_roster_details,
     form.slump_features,
     form.slump_detail,
     form.slump_detail_literal,

@@ -35,6 +35,7 @@ from slumpcast.sources.yearly import YearlyFiles
 from slumpcast.spec import Mode
 from slumpcast.streaming import live
 from slumpcast.streaming.feeds import watch_folder
+from slumpcast.streaming.sinks import StreamSettings
 
 LIVE_TABLES = {
     "game-totals": live.game_totals,
@@ -97,14 +98,16 @@ def _correct(args: Namespace) -> None:
     spark = build_session(args.master)
     if args.start_from:
         updates.store_plays(read_table(spark, args.start_from), args.table)
-    updates.merge_corrections(KeyedTable.open(spark, args.table), read_table(spark, args.corrections))
+    corrections = read_table(spark, args.corrections)
+    updates.merge_corrections(KeyedTable.open(spark, args.table), corrections)
 
 
 def _watch(args: Namespace) -> None:
     """Keep a table current from the Parquet files of plays that land in a folder."""
     spark = build_session(args.master)
-    stream, glossary = watch_folder(spark, args.inbox, PLAY_COLUMNS), read_glossary(spark, args.glossary)
-    LIVE_TABLES[args.table](stream, glossary, args.output, args.interval).finish()
+    stream = watch_folder(spark, args.inbox, PLAY_COLUMNS)
+    glossary = read_glossary(spark, args.glossary)
+    LIVE_TABLES[args.table](stream, glossary, args.output, StreamSettings(args.interval)).finish()
 
 
 def _query(args: Namespace) -> None:

@@ -114,7 +114,8 @@ def run_forecast(
 
     fit = partial(fit_forest, rows_of_split(table, TRAIN), study.features, study.label, settings)
     model, _ = side_by_side(table.sparkSession, [fit, partial(write_model_sets, table, output)])
-    predictions = materialize(with_residual(predict(model, rows_of_split(table, TEST)), study.label))
+    predicted = predict(model, rows_of_split(table, TEST))
+    predictions = materialize(with_residual(predicted, study.label))
     write_csv(predictions, f"{output}/predictions")
     return predictions
 

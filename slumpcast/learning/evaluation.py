@@ -20,7 +20,7 @@ def with_residual(predicted: DataFrame, label: str) -> DataFrame:
 
 
 def error_summary(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: the ``rows`` with a residual, and their mean, exact median and root mean square."""
+    """Per group: the ``rows`` with a residual, and its mean, exact median and root mean square."""
     residual = F.col(RESIDUAL)
     errors = scored.where(residual.isNotNull())
     means = errors.groupBy(*by).agg(

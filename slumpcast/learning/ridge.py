@@ -48,7 +48,8 @@ def fit_ridge(
     scatter = np.zeros((len(names), len(names)))
     scatter[upper] = scatter.T[upper] = count * np.array(covariances)
     weights = np.linalg.solve(scatter[:-1, :-1] + penalty * np.eye(len(features)), scatter[:-1, -1])
-    return LinearModel(float(means[-1] - weights @ means[:-1]), dict(zip(features, weights.tolist())))
+    intercept = float(means[-1] - weights @ means[:-1])
+    return LinearModel(intercept, dict(zip(features, weights.tolist())))
 
 
 def linear_prediction(model: LinearModel | None) -> Column:

@@ -41,7 +41,8 @@ def _side(matchups: DataFrame, role: str) -> _Side:
 
 
 def _sum_by(df: DataFrame, key: list[str]) -> DataFrame:
-    return df.groupBy(*key).agg(*(F.sum(name).alias(name) for name in df.columns if name not in key))
+    sums = [F.sum(name).alias(name) for name in df.columns if name not in key]
+    return df.groupBy(*key).agg(*sums)
 
 
 def _by_period(values: Mapping[int, float]) -> Column:
@@ -51,7 +52,7 @@ def _by_period(values: Mapping[int, float]) -> Column:
 def _meet(
     matchups: DataFrame, side: _Side, members: DataFrame, value: Column, others: DataFrame
 ) -> DataFrame:
-    """``others`` with ``met``: over all their events, the sum of the ``value`` of the member met."""
+    """``others`` with ``met``: the ``value`` of the member met, summed over all their events."""
     key = [name for name in ("period", "entity", "opponent") if name in others.columns]
     values = members.select(*side.key, value.alias("value"))
     shares = lookup(matchups, values, side.key, "inner", side.small)
@@ -96,7 +97,8 @@ def _opponent_effects(
         sums = period_figures(state, "period", **progress)
         steps, turns = zip(*map(_step_and_turn, sums.values()))
         step, turn = _by_period(dict(zip(sums, steps))), _by_period(dict(zip(sums, turns)))
-        state = advance(state, effect + step * direction, residual - step * product, turn * direction)
+        left = residual - step * product
+        state = advance(state, effect + step * direction, left, turn * direction)
         if all(period.error_bound <= TOLERANCE for period in sums.values()):
             return state
     raise RuntimeError(f"opponent effects did not converge in {MAX_STEPS} steps")
@@ -114,7 +116,8 @@ def opponent_adjusted_rates(
         raise ValueError("the effects are unique only under a positive penalty")
     roles = {period: "period", entity: "entity", opponent: "opponent"}
     counts = {outcome: {"events": "count", "successes": "sum"}}
-    matchups = materialize(aggregate(events, list(roles), counts).toDF(*roles.values(), *counts[outcome]))
+    pairs = aggregate(events, list(roles), counts)
+    matchups = materialize(project(pairs, pairs.columns, roles))
     entities, opponents = _side(matchups, "entity"), _side(matchups, "opponent")
     overall = period_figures(entities.totals, "period", rate=F.sum("successes") / F.sum("events"))
 

@@ -141,7 +141,8 @@ class LargeGroups(Groups):
         overall = overall or {}
         # Range bounds are sampled anew for each plan, so block numbers are stored before use.
         ranges = df.repartitionByRange(*self.by, *order)
-        blocks = materialize(ranges.withColumns({"_block": F.spark_partition_id(), "_all": F.lit(0)}))
+        numbered = ranges.withColumns({"_block": F.spark_partition_id(), "_all": F.lit(0)})
+        blocks = materialize(numbered)
         group = self.by or ["_all"]
         block = SmallGroups([*group, "_block"])
 
@@ -212,7 +213,8 @@ def value_ranks(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     ``first_rank`` and ``last_rank`` are the places, from 0, that its copies take among the
     group's ``n`` sorted values.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("_copies"))
+    present = df.where(F.col(value).isNotNull())
+    counts = present.groupBy(*by, value).agg(F.count("*").alias("_copies"))
     copies, through = F.col("_copies"), F.col("_through")
     counted = LargeGroups(by).running_totals(counts, [value], {"_through": copies}, {"n": copies})
     return counted.select(

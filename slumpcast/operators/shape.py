@@ -22,7 +22,7 @@ def project(
 
 
 def front_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Move those of ``names`` that ``df`` has to the front, once each; the rest keep their order."""
+    """Move those of ``names`` that ``df`` has to the front, once each; the rest stay in order."""
     present = df.columns
     front = [name for name in names if name in present]
     return project(df, list(dict.fromkeys(front + present)))

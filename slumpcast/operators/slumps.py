@@ -62,7 +62,9 @@ def _flagged(
     return over_means(sessions, panel, metrics_of(rules), steps, mode)
 
 
-def numbered_runs(sessions: DataFrame, panel: Panel, rules: Sequence[Rule], mode: Mode) -> DataFrame:
+def numbered_runs(
+    sessions: DataFrame, panel: Panel, rules: Sequence[Rule], mode: Mode
+) -> DataFrame:
     """Every session with all columns that the steps of the runs module add."""
     if mode is Mode.LITERAL:
         return runs.literal_run_ids(_flagged(sessions, panel, rules, mode), rules)

@@ -29,7 +29,8 @@ _JUDGED_LINES = f"""
         WHEN NOT is_record THEN 'width'
         WHEN len([
             n FOR n IN [{", ".join(_INTEGERS)}]
-            IF n IS NOT NULL AND (NOT regexp_full_match(n, '-?[0-9]+') OR try_cast(n AS INT) IS NULL)
+            IF n IS NOT NULL
+               AND (NOT regexp_full_match(n, '-?[0-9]+') OR try_cast(n AS INT) IS NULL)
         ]) > 0 THEN 'integer'
         WHEN ({GAME_DATE}) IS NULL THEN 'date'
     END AS reason

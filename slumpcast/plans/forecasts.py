@@ -47,7 +47,8 @@ def score_upcoming_season(spark: SparkSession, data_dir: str, seed: int = 0) ->
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ridge forecast from the forest's features, which has no randomness to argue about."""
-    scored = forecast.run_linear_forecast(games(spark, data_dir), STUDY, new_folder(spark, "linear"))
+    output = new_folder(spark, "linear")
+    scored = forecast.run_linear_forecast(games(spark, data_dir), STUDY, output)
     return scored.select(*BATTERS.series, STUDY.label, PREDICTION, RESIDUAL)
 
 
@@ -94,7 +95,7 @@ def forest_settings_search(
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """How much the forest uses each feature in training, and what it is worth on the test season."""
+    """How much the forest uses each feature, and what that is worth on the test season."""
     seasons = labelled_seasons(spark, data_dir)
     return experiments.feature_importance(seasons, STUDY, ForestSettings(seed=seed))
 

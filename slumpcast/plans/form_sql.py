@@ -144,5 +144,5 @@ TEN_GAME_FORM = f"""
     SELECT mlb_season, batter, game_date, game_id, {each(_FORM_OF_METRIC, BATTER_RULES)}
     FROM ({BATTER_GAMES})
     WINDOW so_far AS (PARTITION BY mlb_season, batter ORDER BY game_date, game_id),
-           last_ten AS (PARTITION BY mlb_season, batter ORDER BY game_date, game_id ROWS 9 PRECEDING)
+           last_ten AS (so_far ROWS 9 PRECEDING)
 """

@@ -10,8 +10,8 @@ PLAY_FIELDS = """
 """
 
 GAME_DATE = """
-    CASE WHEN regexp_full_match(substr(game_id, 4, 8), '[0-9]{8}') AND substr(game_id, 4, 4) > '0000'
-         THEN try_strptime(substr(game_id, 4, 8), '%Y%m%d')::DATE END
+    CASE WHEN regexp_full_match(game_id[4:11], '[0-9]{8}') AND game_id[4:7] > '0000'
+         THEN try_strptime(game_id[4:11], '%Y%m%d')::DATE END
 """
 
 EVENT_LABELS = """
@@ -19,6 +19,8 @@ EVENT_LABELS = """
     QUALIFY row_number() OVER (PARTITION BY code ORDER BY entry_no DESC) = 1
 """
 
+BATTER_SEASON = "mlb_season, batter"
+
 # Slump rules as (metric, percentile, comparison of the running mean with that percentile).
 BATTER_RULES = (("hits", 15, "<="), ("strikeouts", 85, ">="))
 REVERSED_RULES = (("hits", 85, ">="), ("strikeouts", 15, "<="))
@@ -76,7 +78,7 @@ def flagged(sessions: str, rules: tuple, series: str, sequence: str) -> str:
 
 
 def numbered(
-    sessions: str, rules: tuple, series: str = "mlb_season, batter", order: str = "game_date, game_id"
+    sessions: str, rules: tuple, series: str = BATTER_SEASON, order: str = "game_date, game_id"
 ) -> str:
     """Flagged sessions with each series' runs numbered from 1."""
     sequence = f"PARTITION BY {series} ORDER BY {order}"
@@ -91,7 +93,7 @@ def numbered(
     """
 
 
-def summarised(runs: str, rules: tuple, series: str = "mlb_season, batter", kind: str = "slump") -> str:
+def summarised(runs: str, rules: tuple, series: str = BATTER_SEASON, kind: str = "slump") -> str:
     """Each series' totals, and the count, sessions and mean length of its runs."""
     features = """
         count(DISTINCT {m}_slump_id) AS {m}_KIND_count, count({m}_slump_id) AS {m}_KIND_days,
@@ -103,7 +105,9 @@ def summarised(runs: str, rules: tuple, series: str = "mlb_season, batter", kind
     """
 
 
-def labelled(totals: str, period: str = "mlb_season", entity: str = "batter", metric: str = "hits") -> str:
+def labelled(
+    totals: str, period: str = "mlb_season", entity: str = "batter", metric: str = "hits"
+) -> str:
     """Series with the metric's total in the next period."""
     return f"""
         WITH totals AS ({totals})

@@ -40,7 +40,8 @@ def pitcher_season_measures(spark: SparkSession, data_dir: str) -> DataFrame:
         "batter": ["nunique"],
         "game_id": ["nunique"],
     }
-    return aggregate(inputs.prepared_plays(spark, data_dir), PITCHERS.series, measures, combine=True)
+    plays = inputs.prepared_plays(spark, data_dir)
+    return aggregate(plays, PITCHERS.series, measures, combine=True)
 
 
 def season_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,9 @@ def caught_stealing_adjusted_average(spark: SparkSession, data_dir: str) -> Data
     return batting.adjusted_averages(inputs.prepared_plays(spark, data_dir))
 
 
-def opponent_adjusted_hit_rates(spark: SparkSession, data_dir: str, penalty: float = 100) -> DataFrame:
+def opponent_adjusted_hit_rates(
+    spark: SparkSession, data_dir: str, penalty: float = 100
+) -> DataFrame:
     """Each batter's hits per play in a season, raw and corrected for the pitchers faced."""
     plays = inputs.dated_plays(spark, data_dir)
     rates = opponent_adjusted_rates(plays, SEASON, "batter", "pitcher", "hit_flag", penalty)

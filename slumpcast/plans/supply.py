@@ -21,7 +21,9 @@ def supplier_slump_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return slump_features(days, SUPPLIERS, shipping.SHIPPING_SLUMPS)
 
 
-def supplier_volume_distribution(spark: SparkSession, data_dir: str, minimum: int = 25) -> DataFrame:
+def supplier_volume_distribution(
+    spark: SparkSession, data_dir: str, minimum: int = 25
+) -> DataFrame:
     """How each year's accepted lines are spread over the suppliers who reach a minimum."""
     lines = shipping.shipments(load(spark, data_dir, "lineitem"))
     names = ("accepted", "accepted_rate", "shipped")

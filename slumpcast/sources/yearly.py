@@ -70,7 +70,8 @@ def _require_listed_width(rejected: DataFrame, line_counts: Observation, width:
         .agg(F.count("*").alias("lines"), F.count_distinct(LINE).alias("votes"))
     )
     rival = F.max(F.when(F.col("width") != width, F.struct("votes", "width")))
-    for year, file in period_figures(misfits, FILE_YEAR, misfits=F.sum("lines"), rival=rival).items():
+    per_file = period_figures(misfits, FILE_YEAR, misfits=F.sum("lines"), rival=rival)
+    for year, file in per_file.items():
         if file.rival and file.rival.votes > line_counts.get[str(year)] - file.misfits:
             found = f"the file of {year} has {file.rival.width}"
             raise DeliveryError(f"the listing has {width} fields, {found}")
@@ -95,9 +96,11 @@ def load_plays(
     lines = read_lines(spark, files).where(F.col(LINE) != "")
     line_counts = Observation()
     counted = lines.observe(
-        line_counts, *(F.count_if(F.col(FILE_YEAR) == year).alias(str(year)) for year in files.paths)
+        line_counts,
+        *(F.count_if(F.col(FILE_YEAR) == year).alias(str(year)) for year in files.paths),
     )
-    rejected = publish(records.bad_lines(records.parse_plays(counted, names), [FILE_YEAR]), quarantine)
+    bad = records.bad_lines(records.parse_plays(counted, names), origin=[FILE_YEAR])
+    rejected = publish(bad, quarantine)
     _require_listed_width(rejected, line_counts, len(names))
     if strict:
         require_none(rejected, quarantine)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from slumpcast.sources.keyed import KeyedTable
 
 # State that never expires outgrows the heap, so it is kept in RocksDB, which spills to disk.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,6 +21,24 @@ STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """How to run a stream.
+
+    Attributes:
+        interval: the time between batches, such as ``"1 minute"``. Without one, the stream ends
+            once it has caught up.
+        state_partitions: how many parts the state is kept in, if not the session's number of
+            shuffle partitions. Spark fixes this at a stream's first start.
+    """
+
+    interval: str | None = None
+    state_partitions: int | None = None
+
+
+CATCH_UP = StreamSettings()
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stored table, and the running queries that keep it current."""
@@ -44,36 +62,42 @@ class LiveTable:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply those ``STATE_SETTINGS`` that the session leaves open, while a query is started."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+def _state_layout(spark: SparkSession, settings: StreamSettings) -> Iterator[None]:
+    """Set the session up for a starting query, which copies its settings, and then restore it."""
+    wanted = {key: spark.conf.get(key, default) for key, default in STATE_DEFAULTS.items()}
+    if settings.state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
+    before = {key: spark.conf.get(key, None) for key in wanted}
     try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
-def _writer(stream: DataFrame, progress: str, interval: str | None) -> DataStreamWriter:
-    """Without an interval, such as ``"1 minute"``, the query ends once it has caught up."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.trigger(**trigger).option("checkpointLocation", progress)
+def _writer(stream: DataFrame, path: str, settings: StreamSettings) -> DataStreamWriter:
+    """A writer that records its progress beside the table at ``path``."""
+    trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
+    return stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{path}_progress")
 
 
 def append_to(
-    stream: DataFrame, path: str, interval: str | None, partition_by: Sequence[str] = ()
+    stream: DataFrame, path: str, settings: StreamSettings, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append a stream to a Parquet table, whose log hides the files of unfinished batches."""
-    writer = _writer(stream, f"{path}_progress", interval).partitionBy(*partition_by)
+    writer = _writer(stream, path, settings).partitionBy(*partition_by)
     return writer.format("parquet").start(path)
 
 
 def upsert_into(
     table: KeyedTable,
     updates: DataFrame,
-    interval: str | None,
+    settings: StreamSettings,
     to_changes: Callable[[DataFrame, int], DataFrame] = lambda batch, _number: batch,
 ) -> LiveTable:
     """Merge each batch of updated aggregates into a table, as the version of that batch's number.
@@ -92,6 +116,6 @@ def upsert_into(
         else:
             raise RuntimeError(f"{table.path} is ahead of the stream's recorded progress")
 
-    with _state_defaults(updates.sparkSession):
-        writer = _writer(updates, f"{table.path}_progress", interval).outputMode("update")
+    with _state_layout(updates.sparkSession, settings):
+        writer = _writer(updates, table.path, settings).outputMode("update")
         return LiveTable([writer.foreachBatch(store).start()], table.read)

@@ -55,7 +55,8 @@ def odd_data(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     """Tables with no rows, but for the column listing."""
-    return odd_tables.write(tmp_path_factory.mktemp("empty"), {"column_listing": odd_tables.LISTING})
+    tables = {"column_listing": odd_tables.LISTING}
+    return odd_tables.write(tmp_path_factory.mktemp("empty"), tables)
 
 
 @pytest.fixture
@@ -92,7 +93,7 @@ def at_any_size(request):
 
 @pytest.fixture
 def delivery(tmp_path):
-    """Yearly files for 2010 to 2013 as a data supplier would send them, with listing and glossary."""
+    """Yearly files for 2010 to 2013 as a supplier would send them, with listing and glossary."""
     folder = tmp_path / "delivery"
     folder.mkdir()
     for _, file_name, line in odd_tables.build()["play_lines"]:

@@ -93,7 +93,8 @@ def _play(rng, game_id, notes):
 
 def _season(rng, year, notes):
     days = ["0101", "0228", "0405", "0406", "0704", "0705", "0930", "1231"]
-    games = [f"{team}{year}{day}{n}" for day in days for team, n in [("ZZZ", 0), ("Añ⚾", 1), ("Añ⚾", 2)]]
+    fixtures = [("ZZZ", 0), ("Añ⚾", 1), ("Añ⚾", 2)]
+    games = [f"{team}{year}{day}{number}" for day in days for team, number in fixtures]
     return [_play(rng, game, notes) for game in games for _ in range(rng.randint(1, 20))]
 
 
@@ -120,10 +121,12 @@ def _lines(rng):
     odd = [
         *(good.format(number) for number in numbers + not_numbers),
         *(csv_line(_play(rng, game, ONE_LINE_NOTES)) for game in UNDATED_IDS),
-        *(good.format(1) + tail for tail in [",", ",", '"open', 'in"side', '"a"b', csv_line([LONG_NOTE])]),
+        *(good.format(1) + tail for tail in [",", ",", '"open', 'in"side', '"a"b']),
+        good.format(1) + csv_line([LONG_NOTE]),
         *["", "", " ", '"AAA201104050",1', csv_line(DESCRIPTIONS)],
     ]
-    lines += [(name, line) for name in ("all2012.csv", "all2017.csv", "all2012.csv.bak") for line in odd]
+    for name in ("all2012.csv", "all2017.csv", "all2012.csv.bak"):
+        lines += [(name, line) for line in odd]
     return [(number, *line) for number, line in enumerate(lines)]
 
 

@@ -39,7 +39,8 @@ def assert_same_table(actual, expected):
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     exact = [name for name in actual.column_names if name not in inexact]
-    actual, expected = (t.sort_by([(name, "ascending") for name in exact]) for t in (actual, expected))
+    order = [(name, "ascending") for name in exact]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name in exact:
         assert actual[name].to_pylist() == expected[name].to_pylist(), name
     for name in inexact:

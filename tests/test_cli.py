@@ -21,14 +21,15 @@ def run(*command, **options):
 
 @pytest.fixture
 def source(delivery):
-    paths = {"files": delivery.files.pattern, "listing": delivery.listing, "glossary": delivery.glossary}
+    paths = vars(delivery) | {"files": delivery.files.pattern}
     return paths | {"first_year": 2010, "last_year": 2013}
 
 
 def test_preparing_and_then_forecasting_equals_doing_both_at_once(source, tmp_path):
     model = {"seed": 5, "max_depth": 3}
     assert run("prepare", **source, output=tmp_path / "one", report="game") == 0
-    assert run("forecast", **model, prepared=tmp_path / "one/prepared", output=tmp_path / "two") == 0
+    prepared = tmp_path / "one/prepared"
+    assert run("forecast", **model, prepared=prepared, output=tmp_path / "two") == 0
     assert run("run", **source, **model, output=tmp_path / "both") == 0
 
     apart, together = (
@@ -47,16 +48,22 @@ def test_bad_data_gives_a_message_and_a_failing_status(source, tmp_path, capsys)
 
 
 def test_corrections_are_merged_into_a_stored_table(spark, odd_data, tmp_path):
-    tables = {"start_from": f"{odd_data}/plays.parquet", "corrections": f"{odd_data}/play_corrections.parquet"}
+    tables = {
+        "start_from": f"{odd_data}/plays.parquet",
+        "corrections": f"{odd_data}/play_corrections.parquet",
+    }
     assert run("correct", table=tmp_path / "plays", **tables) == 0
-    assert_matches_sql(KeyedTable.open(spark, f"{tmp_path}/plays").read(), odd_data, CORRECTED_PLAYS)
+    stored = KeyedTable.open(spark, f"{tmp_path}/plays")
+    assert_matches_sql(stored.read(), odd_data, CORRECTED_PLAYS)
 
 
 def test_a_watched_folder_is_caught_up_with(spark, odd_data, source, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{odd_data}/plays.parquet", tmp_path / "inbox")
-    assert run("watch", "team-weeks", inbox=tmp_path / "inbox", glossary=source["glossary"], output=tmp_path) == 0
-    assert_matches_sql(KeyedTable.open(spark, f"{tmp_path}/weeks").read(), odd_data, WEEKLY_TEAM_RATES)
+    paths = {"inbox": tmp_path / "inbox", "glossary": source["glossary"], "output": tmp_path}
+    assert run("watch", "team-weeks", **paths) == 0
+    weeks = KeyedTable.open(spark, f"{tmp_path}/weeks")
+    assert_matches_sql(weeks.read(), odd_data, WEEKLY_TEAM_RATES)
 
 
 def test_queries_are_listed_and_run_by_name(odd_data, tmp_path, capsys):

@@ -6,7 +6,7 @@ from tests.support import frame, tuples
 
 
 def test_correlations_equal_those_of_pandas_and_are_null_for_a_constant(spark):
-    rows = [(1, 0.1, 3.0), (1, 0.1, 1.0), (2, 0.1, 3.0), (90, 0.1, 4.0), (2, 0.1, 9.0), (7, 0.1, None)]
+    rows = [(x, 0.1, y) for x, y in [(1, 3.0), (1, 1.0), (2, 3.0), (90, 4.0), (2, 9.0), (7, None)]]
     table = frame(spark, "x int, steady double, y double", rows)
 
     steady, x = tuples(label_correlations(table, ["x", "steady"], "y"))

@@ -29,7 +29,8 @@ def solve_directly(plays, penalty):
 def assert_solves(rates, plays, penalty):
     actual, expected = tuples(rates), solve_directly(plays, penalty)
     assert [row[:3] for row in actual] == [row[:3] for row in expected]
-    np.testing.assert_allclose([r[3:] for r in actual], [r[3:] for r in expected], rtol=0, atol=1e-9)
+    for found, wanted in zip(actual, expected):
+        assert found[3:] == pytest.approx(wanted[3:], rel=0, abs=1e-9)
 
 
 @pytest.mark.parametrize("tables", ["sample_data", "odd_data", "empty_data"])

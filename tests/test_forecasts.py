@@ -84,7 +84,7 @@ def test_the_upcoming_season_is_scored_by_a_forest_that_saw_all_labels(spark, sa
 
 def test_the_backtest_beats_each_seasons_earlier_mean(spark, sample_data, known):
     rows = forecasts.forecast_backtest(spark, sample_data).toPandas()
-    earlier = {season: known.next_year_hits[known.mlb_season < season] for season in set(rows.mlb_season)}
+    earlier = {year: known.next_year_hits[known.mlb_season < year] for year in set(rows.mlb_season)}
     naive = rows.mlb_season.map(lambda season: earlier[season].mean())
 
     assert len(rows) == (known.mlb_season > known.mlb_season.min()).sum()
@@ -97,13 +97,15 @@ def test_both_sides_of_the_ablation_beat_the_mean(spark, sample_data, known):
     assert sorted(rows.batter) == sorted(known.batter[known.split == "test"])
     assert not rows.predicted_full.equals(rows.predicted_totals)
     for predicted in (rows.predicted_full, rows.predicted_totals):
-        assert_sound(predicted, rows.next_year_hits, known.next_year_hits[known.split == "train"], 0.8)
+        training_labels = known.next_year_hits[known.split == "train"]
+        assert_sound(predicted, rows.next_year_hits, training_labels, beats_mean_by=0.8)
 
 
 def test_the_search_chooses_the_lowest_validation_error(spark, sample_data, known):
     rows = forecasts.forest_settings_search(spark, sample_data).toPandas()
     season = known.mlb_season.max() - 1
-    train, validation = (known.next_year_hits[m] for m in (known.mlb_season < season, known.mlb_season == season))
+    train = known.next_year_hits[known.mlb_season < season]
+    validation = known.next_year_hits[known.mlb_season == season]
 
     assert len(rows) == 6
     assert set(zip(rows.train_rows, rows.validation_rows)) == {(len(train), len(validation))}
@@ -145,7 +147,8 @@ def test_the_linear_forecast_equals_a_direct_least_squares_fit(spark, request, t
     targets = np.concatenate([train.next_year_hits, np.zeros(len(penalty_rows))])
     weights = np.linalg.lstsq(np.vstack([train[terms], penalty_rows]), targets)[0]
 
-    predicted = dict(tuples(forecasts.linear_forecast(spark, data_dir), "batter", "predicted_value"))
+    forecast = forecasts.linear_forecast(spark, data_dir)
+    predicted = dict(tuples(forecast, "batter", "predicted_value"))
 
     assert predicted == pytest.approx(dict(zip(test.batter, test[terms] @ weights)), rel=1e-9)
 
@@ -166,7 +169,8 @@ def test_profile_clusters_have_converged(spark, sample_data):
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == rows.cluster).mean() >= 0.98
-    assert distances[rows.index, rows.cluster].sum() < ((points - points.mean()) ** 2).sum().sum() / 2
+    overall = ((points - points.mean()) ** 2).to_numpy().sum()
+    assert distances[rows.index, rows.cluster].sum() < overall / 2
 
 
 @pytest.mark.parametrize(
@@ -188,7 +192,7 @@ def test_no_plays_give_no_rows(spark, empty_data, query):
     assert query(spark, empty_data).collect() == []
 
 
-def test_the_job_writes_its_tables_and_test_labels_do_not_reach_the_forest(spark, odd_data, tmp_path):
+def test_the_job_writes_its_tables_and_keeps_test_labels_from_the_forest(spark, odd_data, tmp_path):
     games = inputs.games(spark, odd_data)
     more_hits = games.withColumn("hits", F.col("hits") + (F.col("mlb_season") == 2015).cast("int"))
 
@@ -204,7 +208,8 @@ def test_the_job_writes_its_tables_and_test_labels_do_not_reach_the_forest(spark
 
 def one_game_seasons(spark, years):
     rows = [(year, "ann", dt.date(year, 4, 5), "G", 1, 1) for year in years]
-    columns = "mlb_season int, batter string, game_date date, game_id string, hits int, strikeouts int"
+    keys = "mlb_season int, batter string, game_date date, game_id string"
+    columns = f"{keys}, hits int, strikeouts int"
     return frame(spark, columns, rows)
 
 
@@ -218,7 +223,8 @@ def test_a_strict_literal_run_fails_on_what_filling_leaves_and_shows_why(spark,
     with pytest.raises(DataError, match="2 rows still lack"):
         run_forecast(games, STUDY, str(tmp_path), mode="literal", strict=True)
 
-    unfilled = {row["column_name"] for row in csv_rows(tmp_path / "null_counts") if row["nulls_after"] != "0"}
+    counts = csv_rows(tmp_path / "null_counts")
+    unfilled = {row["column_name"] for row in counts if row["nulls_after"] != "0"}
     assert unfilled == {"hits_slump_avg_len", "strikeouts_slump_avg_len"}
     for metric in STUDY.metrics:
         preview = csv_rows(tmp_path / "slump_detail" / metric)

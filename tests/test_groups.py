@@ -95,7 +95,8 @@ def test_a_percentile_that_falls_on_a_value_is_that_value(rows, way):
 
 def test_equal_values_share_a_span_of_ranks(spark, as_if_huge):
     values = frame(spark, "g int, v int", [(1, v) for v in (5, 9, 5, None, 5, 2)])
-    assert tuples(value_ranks(values, ["g"], "v")) == [(1, 2, 0, 0, 5), (1, 5, 1, 3, 5), (1, 9, 4, 4, 5)]
+    ranks = value_ranks(values, ["g"], "v")
+    assert tuples(ranks) == [(1, 2, 0, 0, 5), (1, 5, 1, 3, 5), (1, 9, 4, 4, 5)]
 
 
 def test_only_the_hot_group_is_cut_into_blocks(spark):

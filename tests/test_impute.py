@@ -9,7 +9,13 @@ COLUMNS = [*FEATURES, "y"]
 
 @pytest.fixture
 def table(spark):
-    rows = [(1, 1, 10, 100), (2, None, 20, 200), (3, 3, None, None), (4, 8, 40, None), (5, None, 60, 400)]
+    rows = [
+        (1, 1, 10, 100),
+        (2, None, 20, 200),
+        (3, 3, None, None),
+        (4, 8, 40, None),
+        (5, None, 60, 400),
+    ]
     return frame(spark, "id int, f1 int, f2 int, y double", rows)
 
 

@@ -19,7 +19,8 @@ def right_side(spark, *keys):
 def test_decode_takes_the_last_label_even_if_it_is_null(spark, at_any_size):
     entries = [(4, 2, "out"), (1, 2, "old"), (2, 3, "so"), (5, 3, None), (3, None, "no code")]
     glossary = frame(spark, "entry_no bigint, code int, event string", entries)
-    plays = frame(spark, "code int, label string", [(code, "stale") for code in (2, 2, 3, 99, None)])
+    codes = [2, 2, 3, 99, None]
+    plays = frame(spark, "code int, label string", [(code, "stale") for code in codes])
 
     decoded = joins.decode(plays, "code", glossary, into="label")
 

@@ -5,7 +5,14 @@ from slumpcast.operators.labels import next_period_label, split_by_period
 from slumpcast.panels.baseball import BATTERS
 from tests.support import frame, tuples
 
-HITS = [(2010, "A", 10), (2011, "A", 20), (2012, "A", 0), (2010, "B", 5), (2012, "B", 7), (2011, "C", 9)]
+HITS = [
+    (2010, "A", 10),
+    (2011, "A", 20),
+    (2012, "A", 0),
+    (2010, "B", 5),
+    (2012, "B", 7),
+    (2011, "C", 9),
+]
 
 
 def labelled(spark, rows):
@@ -27,7 +34,9 @@ def test_a_season_that_nobody_played_leaves_labels_null(spark):
     assert tuples(table) == [(2010, "A", 10, None, "test"), (2010, "B", 5, None, "test")]
 
 
-@pytest.mark.parametrize(("held_out", "splits"), [([2010, 2012], ["test", "train"]), ([], ["train"] * 2)])
+@pytest.mark.parametrize(
+    ("held_out", "splits"), [([2010, 2012], ["test", "train"]), ([], ["train", "train"])]
+)
 def test_the_test_seasons_can_be_chosen(spark, held_out, splits):
     table = split_by_period(labelled(spark, HITS), "mlb_season", held_out)
     assert tuples(table.select("mlb_season", "split").distinct()) == list(zip([2010, 2011], splits))

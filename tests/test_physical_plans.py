@@ -25,7 +25,12 @@ def game_distribution(spark, data_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [form.slump_detail, form.slump_detail_literal, game_distribution, supply.supplier_slump_features],
+    [
+        form.slump_detail,
+        form.slump_detail_literal,
+        game_distribution,
+        supply.supplier_slump_features,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_no_single_partition_cross_join_or_python(spark, odd_data, at_any_size, query):

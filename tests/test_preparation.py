@@ -74,13 +74,15 @@ def test_the_job_writes_every_output_and_a_rerun_replaces_them(spark, delivery,
 
     assert_matches_sql(plays, odd_data, PREPARED_TO_2013)
     rejected = read_table(spark, f"{output}/quarantine")
-    assert_matches_sql(rejected, odd_data, f"SELECT 2012 AS file_year, reason, line_text FROM ({REJECTED_LINES})")
+    expected = f"SELECT 2012 AS file_year, reason, line_text FROM ({REJECTED_LINES})"
+    assert_matches_sql(rejected, odd_data, expected)
     assert stored_periods(spark, f"{output}/combined", "file_year") == [2010, 2011, 2012, 2013]
     assert len(csv_rows(f"{output}/prepared")) == plays.count()
     assert {row["game_id"] for row in csv_rows(f"{output}/sample")} == {"ZZZ201004050"}
     assert len({row["mlb_season"] for row in csv_rows(f"{output}/report")}) == 4
 
-    preparation.prepare_delivery(spark, with_years(delivery, 2013, 2013), output, strict=True, **options)
+    clean_year = with_years(delivery, 2013, 2013)
+    preparation.prepare_delivery(spark, clean_year, output, strict=True, **options)
 
     assert stored_periods(spark, f"{output}/combined", "file_year") == [2013]
     assert read_table(spark, f"{output}/quarantine").isEmpty()

@@ -25,7 +25,8 @@ def test_csv_keeps_every_character(spark, tmp_path):
 
 def test_empty_strings_survive_only_where_no_token_means_missing(spark, tmp_path):
     path = str(tmp_path / "t")
-    tables.write_csv(frame(spark, "n string, v string", [("1", ""), ("2", None), ("3", "NA")]), path)
+    rows = [("1", ""), ("2", None), ("3", "NA")]
+    tables.write_csv(frame(spark, "n string, v string", rows), path)
     assert tuples(tables.read_csv_text(spark, path), "v") == [(None,)] * 3
     assert tuples(tables.read_csv_text(spark, path, missing=()), "v") == [(None,), ("",), ("NA",)]
 

@@ -36,7 +36,8 @@ def test_a_merge_can_be_stopped_midway_and_run_again_and_again(
 
 
 def test_older_rulings_in_a_later_delivery_do_not_win(odd_data, stored_plays, corrections):
-    newest = F.unix_seconds("issued_at") == corrections.agg(F.max(F.unix_seconds("issued_at"))).first()[0]
+    issued = F.unix_seconds("issued_at")
+    newest = issued == corrections.agg(F.max(issued)).first()[0]
     updates.merge_corrections(stored_plays, corrections.where(newest))
     updates.merge_corrections(stored_plays, corrections.where(~newest))
     assert_matches_sql(stored_plays.read(), odd_data, CORRECTED_PLAYS)

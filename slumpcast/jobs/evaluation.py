@@ -1,4 +1,4 @@
-"""Jobs that judge the forecast. Each takes session totals and writes its evidence as CSV."""
+"""Jobs that assess the forecast. Each takes session totals and writes its evidence as CSV."""
 
 from __future__ import annotations
 

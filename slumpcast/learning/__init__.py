@@ -1,4 +1,4 @@
-"""Models that are fitted to per-period features, and ways to judge them."""
+"""Models that are fitted to per-period features, and ways to assess them."""
 
 PREDICTION = "predicted_value"
 RESIDUAL = "residual"

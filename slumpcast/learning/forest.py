@@ -17,6 +17,8 @@ from slumpcast.learning import PREDICTION
 
 MIN_TRAINING_PARTITIONS = 4
 ROWS_PER_TRAINING_PARTITION = 200_000
+# From fewer rows, MLlib may draw an empty sample for a tree, which then always predicts 0.
+MIN_ROWS_TO_RESAMPLE = 20
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,7 @@ def fit_forest(
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         featureSubsetStrategy="all",
+        bootstrap=count >= MIN_ROWS_TO_RESAMPLE,
         seed=settings.seed,
     )
     return Pipeline(stages=[assembler, forest]).fit(in_repeatable_layout(complete, count))

@@ -11,6 +11,7 @@ from slumpcast.errors import FanOutError
 from slumpcast.functions import column, map_codes
 from slumpcast.operators.shape import front_columns, project, stack
 from slumpcast.operators.skew import fits_broadcast, lookup
+from slumpcast.workspace import materialize
 
 MAX_INLINE_ENTRIES = 128
 KEYS_NAMED_IN_ERROR = 10
@@ -55,31 +56,30 @@ def fanout_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFra
     return repeated.join(left.select(*on).distinct(), list(on), "left_semi")
 
 
-def require_no_fanout(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
-    """Check a left join ahead of running it: raise, naming keys, if it would add rows."""
+def attach(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join that neither loses nor adds a row. ``left`` is read more than once.
+
+    Raises:
+        FanOutError: naming the first of the :func:`fanout_keys`, if there are any.
+    """
+    right = materialize(right)
     found = fanout_keys(left, right, on).select(*on).orderBy(*on).take(KEYS_NAMED_IN_ERROR)
     if found:
         named = ", ".join(str(key.asDict()) for key in found)
         raise FanOutError(f"left join would add rows for keys such as {named}")
+    return front_columns(lookup(left, right, on, small=fits_broadcast(right)), left.columns)
 
 
 def fail_on_fanout(repeated: Column, keys: Sequence[str]) -> Column:
     """A filter that keeps every row, but fails the job and names the key where ``repeated``.
 
-    As a filter, the check survives however few of the joined columns are used later.
+    It serves where a window already knows of repeats, so that checking costs no extra pass. As a
+    filter, it survives however few columns are used later.
     """
     message = F.concat(F.lit("left join would add rows for key "), F.to_json(F.struct(*keys)))
     return F.when(repeated, F.raise_error(message)).otherwise(True)
 
 
-def attach(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join that fails the job rather than add a row; the check costs no extra pass."""
-    values = F.struct(*(column(name) for name in right.columns if name not in on))
-    matches = right.groupBy(*on).agg(F.first(values).alias("_row"), F.count("*").alias("_matches"))
-    joined = lookup(left, matches, on).where(fail_on_fanout(F.col("_matches") > 1, on))
-    return joined.select(*map(column, left.columns), "_row.*")
-
-
 def replace_by_key(
     rows: DataFrame, changes: DataFrame, keys: Sequence[str], deleted: Column
 ) -> DataFrame:

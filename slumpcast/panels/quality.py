@@ -44,14 +44,13 @@ def code_coverage(plays: DataFrame, glossary: DataFrame) -> DataFrame:
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The complete keys with several rows: their ``copies``, and the distinct ``versions``.
 
-    Equal rows are counted before anything is shuffled, so a flood of copies costs little.
+    Keys are counted on their own first, so that only the rows of repeated ones are compared whole.
     """
-    rows = df.where(all_present(keys)).groupBy(*map(column, df.columns))
-    versions = rows.agg(F.count("*").alias("_copies"))
-    return (
-        versions.groupBy(*keys)
-        .agg(F.sum("_copies").alias("copies"), F.count("*").alias("versions"))
-        .where(F.col("copies") > 1)
+    counts = df.where(all_present(keys)).groupBy(*keys).count()
+    suspects = lookup(df, counts.where(F.col("count") > 1).select(*keys), keys, "left_semi")
+    versions = suspects.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
+    return versions.groupBy(*keys).agg(
+        F.sum("_copies").alias("copies"), F.count("*").alias("versions")
     )
 
 

@@ -23,7 +23,7 @@ _SPLIT_LINES = f"""
     )
 """
 
-_JUDGED_LINES = f"""
+_CHECKED_LINES = f"""
     SELECT *, CASE
         WHEN line_text = '' THEN 'empty'
         WHEN NOT is_record THEN 'width'
@@ -42,7 +42,7 @@ _JUDGED_LINES = f"""
 
 GOOD_LINES = f"""
     SELECT * REPLACE ({", ".join(f"try_cast({name} AS INT) AS {name}" for name in _INTEGERS)})
-    FROM ({_JUDGED_LINES}) WHERE reason IS NULL AND file_name IN ({_EXPECTED})
+    FROM ({_CHECKED_LINES}) WHERE reason IS NULL AND file_name IN ({_EXPECTED})
 """
 
 PREPARED_LINES = prepared(GOOD_LINES)
@@ -53,7 +53,7 @@ COMBINED_YEARS = f"""
 """
 
 REJECTED_LINES = f"""
-    SELECT line_id, file_name, reason, line_text FROM ({_JUDGED_LINES})
+    SELECT line_id, file_name, reason, line_text FROM ({_CHECKED_LINES})
     WHERE reason <> 'empty' AND file_name IN ({_EXPECTED})
 """
 
@@ -68,7 +68,7 @@ FILE_AUDIT = f"""
            count(line_id) FILTER (
                reason IS NULL AND file_name <> 'all' || year({GAME_DATE}) || '.csv'
            ) AS misfiled_lines
-    FROM (FROM ({_JUDGED_LINES}) FULL JOIN ({_EXPECTED}) USING (file_name)) GROUP BY file_name
+    FROM (FROM ({_CHECKED_LINES}) FULL JOIN ({_EXPECTED}) USING (file_name)) GROUP BY file_name
 """
 
 FIELD_TYPES = f"""

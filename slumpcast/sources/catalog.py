@@ -29,6 +29,11 @@ SCHEMAS = {
 }
 
 
+def path_of(data_dir: str, name: str) -> str:
+    """Where a table is. It may be a file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table with its declared columns."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path_of(data_dir, name))

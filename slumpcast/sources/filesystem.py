@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def names_at(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, or a file's own name; none if there is nothing at ``path``."""
+    files, location = _locate(spark, path)
+    found = files.listStatus(location) if files.exists(location) else []
+    return [status.getPath().getName() for status in found]
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     files, location = _locate(spark, pattern)

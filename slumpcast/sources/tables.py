@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from slumpcast.errors import DeliveryError
@@ -26,11 +27,29 @@ CSV_DIALECT = {
 # A CSV file whose values may hold line breaks is read by one task, so none may grow large.
 CSV_ROWS_PER_FILE = 1_000_000
 
+# Part files, markers, checksums and partition folders.
+_WRITTEN_BY_SPARK = re.compile(r"part-|_|\..*\.crc$|\.spark-staging-|\w+=")
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path``, but nothing else that may be there.
+
+    Raises:
+        FileExistsError: if ``path`` is a file, or a folder with anything in it that Spark would
+            not have written.
+    """
+    spark = df.sparkSession
+    if not filesystem.exists(spark, f"{path}/_SUCCESS"):
+        for name in filesystem.names_at(spark, path):
+            if not _WRITTEN_BY_SPARK.match(name):
+                raise FileExistsError(f"{path} holds {name}, so it is not a table to replace")
+    return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, in place of an earlier one."""
-    writer = df.write.options(**CSV_DIALECT, lineSep="\n", maxRecordsPerFile=CSV_ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", header=True)
+    writer = replacing(df, path).options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+    writer.csv(path, header=True, lineSep="\n")
 
 
 def read_csv_text(
@@ -83,7 +102,7 @@ def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> None:
     if file_format == "csv":
         write_csv(df, path)
     else:
-        df.write.save(path, file_format, mode="overwrite")
+        replacing(df, path).save(path, file_format)
 
 
 def read_table(
@@ -107,8 +126,7 @@ def write_by_period(df: DataFrame, path: str, period: str) -> DataFrame:
 
     Rows are not gathered by period first: each task writes its own share of every period.
     """
-    writer = df.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=period)
+    replacing(df, path).parquet(path, partitionBy=period)
     return read_table(df.sparkSession, path, schema=df.schema)
 
 

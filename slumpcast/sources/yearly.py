@@ -15,7 +15,7 @@ from slumpcast.sources import filesystem, records
 from slumpcast.sources.inference import infer_types
 from slumpcast.sources.quarantine import require_none
 from slumpcast.sources.records import LINE, REASON
-from slumpcast.sources.tables import publish
+from slumpcast.sources.tables import publish, replacing
 
 FILE_NAME = "file_name"
 FILE_YEAR = "file_year"
@@ -116,7 +116,7 @@ def expected_lines(lines: DataFrame, expected: YearlyFiles) -> DataFrame:
 def export_lines(lines: DataFrame, expected: YearlyFiles, folder: str) -> YearlyFiles:
     """Lay a table of lines out as the yearly files that they came from, each a folder of parts."""
     wanted = expected_lines(lines, expected).select(FILE_NAME, LINE)
-    wanted.write.mode("overwrite").partitionBy(FILE_NAME).text(folder)
+    replacing(wanted, folder).partitionBy(FILE_NAME).text(folder)
     return replace(expected, pattern=f"{folder}/{FILE_NAME}={expected.pattern}")
 
 

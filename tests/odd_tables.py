@@ -120,7 +120,7 @@ def _lines(rng):
     not_numbers = ["x", "1.5", "1.", "+1", " 1", "1 ", "1e3", "2147483648", "-", "١"]
     odd = [
         *(good.format(number) for number in numbers + not_numbers),
-        *(csv_line(_play(rng, game, ONE_LINE_NOTES)) for game in UNDATED_IDS),
+        *(csv_line(_play(rng, game, ONE_LINE_NOTES)) for game in [*UNDATED_IDS, "OLD000101010"]),
         *(good.format(1) + tail for tail in [",", ",", '"open', 'in"side', '"a"b']),
         good.format(1) + csv_line([LONG_NOTE]),
         *["", "", " ", '"AAA201104050",1', csv_line(DESCRIPTIONS)],
@@ -165,6 +165,7 @@ def build():
     plays += [_play(rng, game, NOTES) for game in [*UNDATED_IDS, "A0A201403310", "A0A20140331"] * 3]
     plays += [_play(rng, "A0A201403310", [LONG_NOTE]), *plays[::25], *plays[:1] * 30]
     plays.append(("ONE201406010", 1, "one play only", *_play(rng, None, NOTES)[3:]))
+    plays.append(("OLD158210100", 1, "ann", *_play(rng, None, NOTES)[3:]))
     rng.shuffle(plays)
 
     old_plays = _season(rng, 2008, NOTES) + [_play(rng, game, NOTES) for game in UNDATED_IDS]

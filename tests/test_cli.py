@@ -70,4 +70,4 @@ def test_queries_are_listed_and_run_by_name(odd_data, tmp_path, capsys):
     assert run("list") == 0
     assert "season_inventory" in capsys.readouterr().out
     assert run("query", "season_inventory", data=odd_data, output=tmp_path / "out") == 0
-    assert len(csv_rows(tmp_path / "out")) == 5
+    assert len(csv_rows(tmp_path / "out")) == 6

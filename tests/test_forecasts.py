@@ -218,6 +218,11 @@ def test_with_nothing_to_train_on_predictions_are_null(spark, tmp_path):
     assert tuples(forecast, "next_year_hits", "predicted_value", "residual") == [(1.0, None, None)]
 
 
+def test_a_single_training_row_is_enough(spark, tmp_path):
+    forecast = run_forecast(one_game_seasons(spark, [2010, 2011, 2012]), STUDY, str(tmp_path))
+    assert tuples(forecast, "next_year_hits", "predicted_value", "residual") == [(1.0, 1.0, 0.0)]
+
+
 def test_a_strict_literal_run_fails_on_what_filling_leaves_and_shows_why(spark, tmp_path):
     games = one_game_seasons(spark, [2012, 2010, 2011])
     with pytest.raises(DataError, match="2 rows still lack"):

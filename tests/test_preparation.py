@@ -91,6 +91,12 @@ def test_the_job_writes_every_output_and_a_rerun_replaces_them(spark, delivery,
         assert {row["mlb_season"] for row in csv_rows(f"{output}/{table}")} == {"2013"}
 
 
+def test_a_year_without_lines_is_not_a_missing_one(spark, delivery, tmp_path):
+    Path(delivery.files.paths[2010]).write_text("")
+    only_that_year = with_years(delivery, 2010, 2010)
+    assert preparation.prepare_delivery(spark, only_that_year, f"{tmp_path}/out").isEmpty()
+
+
 def test_a_missing_year_fails(spark, delivery, tmp_path):
     with pytest.raises(DeliveryError, match="all2009.csv"):
         preparation.prepare_delivery(spark, with_years(delivery, 2009, 2011), f"{tmp_path}/out")

@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from slumpcast import Mode, Rule, Study
 from slumpcast.operators import runs, slumps
@@ -64,6 +65,14 @@ def test_literal_means_never_reset(two_batters):
     ]
 
 
+def test_carrying_totals_over_fails_rather_than_add_rows(two_batters):
+    before = runs.totals_before(two_batters, BATTERS, ["hits"])
+    doubled = before.union(before.where("batter = 'B'"))
+    series = SmallGroups(BATTERS.series)
+    with pytest.raises(SparkRuntimeException, match='would add rows .*"batter":"B"'):
+        runs.expanding_means(two_batters, series, BATTERS.order, ["hits"], doubled).count()
+
+
 @pytest.fixture
 def given_flags(spark):
     flags = {"A": "11011101", "B": "11011", "C": "1"}

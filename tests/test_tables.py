@@ -56,6 +56,14 @@ def test_writing_again_replaces_the_table(spark, tmp_path, file_format):
     assert tuples(tables.publish(spark.range(1), path, file_format)) == [(0,)]
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_what_is_not_a_table_is_never_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        tables.write_table(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_period_is_replaced_and_read_without_touching_the_others(spark, tmp_path):
     path, columns = str(tmp_path / "t"), "year int, v string"
     stored = tables.write_by_period(frame(spark, columns, [(2010, "a"), (2011, "b")]), path, "year")

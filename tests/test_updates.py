@@ -71,7 +71,7 @@ def test_a_refresh_rewrites_only_the_batter_seasons_that_lose_or_gain_a_play(
 
 def test_seasons_added_one_by_one_equal_a_rebuild(spark, odd_data, tmp_path):
     plays, year = inputs.prepared_plays(spark, odd_data), F.col("mlb_season")
-    seasons = updates.store_seasons(plays.where(year.isin(2010, 2011, 2014)), f"{tmp_path}/seasons")
+    seasons = updates.store_seasons(plays.where(~year.isin(2013, 2015)), f"{tmp_path}/seasons")
     mistaken = plays.where(year == 2015).withColumn("batter", F.upper("batter"))
 
     updates.add_season(seasons, mistaken, 2015)

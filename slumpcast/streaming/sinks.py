@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -116,6 +119,6 @@ def upsert_into(
         else:
             raise RuntimeError(f"{table.path} is ahead of the stream's recorded progress")
 
-    with _state_layout(updates.sparkSession, settings):
+    with _STARTING, _state_layout(updates.sparkSession, settings):
         writer = _writer(updates, table.path, settings).outputMode("update")
         return LiveTable([writer.foreachBatch(store).start()], table.read)

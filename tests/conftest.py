@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -59,6 +60,32 @@ def empty_data(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), tables)
 
 
+@pytest.fixture(scope="session")
+def finished_queries():
+    return {}
+
+
+@pytest.fixture
+def result_of(request, spark, finished_queries):
+    """The rows of a ``query`` parameter, as an Arrow table.
+
+    Small queries leave most cores idle, so a test's first case runs all its cases side by side.
+    """
+
+    def rows(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    def result(query, data_dir):
+        if (request.function, query) not in finished_queries:
+            cases = [case for case in request.session.items if case.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                for other in (case.callspec.params["query"] for case in cases):
+                    finished_queries[request.function, other] = pool.submit(rows, other, data_dir)
+        return finished_queries.pop((request.function, query)).result()
+
+    return result
+
+
 @pytest.fixture
 def session_setting(spark):
     """Change settings of the session for the length of one test."""

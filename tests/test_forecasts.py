@@ -188,8 +188,8 @@ def test_profile_clusters_have_converged(spark, sample_data):
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_plays_give_no_rows(spark, empty_data, query):
-    assert query(spark, empty_data).collect() == []
+def test_no_plays_give_no_rows(result_of, empty_data, query):
+    assert result_of(query, empty_data).num_rows == 0
 
 
 def test_the_job_writes_its_tables_and_keeps_test_labels_from_the_forest(spark, odd_data, tmp_path):

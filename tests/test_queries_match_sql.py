@@ -24,7 +24,7 @@ from slumpcast.plans import (
     upkeep,
     upkeep_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_same_table, run_sql
 
 SQL = {
     files.prepare_yearly_files: files_sql.PREPARED_LINES,
@@ -90,6 +90,7 @@ NEED_EVERY_YEAR = [files.prepare_yearly_files, files.combine_yearly_files]
 DEPEND_ON_SIZE = [
     plays.prepare_plays,
     plays.event_code_coverage,
+    plays.repeated_play_keys,
     reports.game_hit_distribution,
     reports.attach_roster_details,
     form.slump_features,
@@ -113,25 +114,25 @@ def each_of(queries):
 
 
 @each_of(SQL)
-def test_on_sample_tables(spark, sample_data, query):
-    assert_matches_sql(query(spark, sample_data), sample_data, SQL[query])
+def test_on_sample_tables(result_of, sample_data, query):
+    assert_same_table(result_of(query, sample_data), run_sql(sample_data, SQL[query]))
 
 
 @each_of(SQL)
-def test_on_odd_rows(spark, odd_data, query):
-    result = query(spark, odd_data)
-    assert_matches_sql(result, odd_data, SQL[query])
-    assert not result.isEmpty()
+def test_on_odd_rows(result_of, odd_data, query):
+    expected = run_sql(odd_data, SQL[query])
+    assert expected.num_rows > 0
+    assert_same_table(result_of(query, odd_data), expected)
 
 
 @each_of(DEPEND_ON_SIZE)
-def test_on_odd_rows_as_if_they_were_huge(spark, odd_data, as_if_huge, query):
-    assert_matches_sql(query(spark, odd_data), odd_data, SQL[query])
+def test_on_odd_rows_as_if_they_were_huge(result_of, odd_data, as_if_huge, query):
+    assert_same_table(result_of(query, odd_data), run_sql(odd_data, SQL[query]))
 
 
 @each_of([query for query in SQL if query not in NEED_EVERY_YEAR])
-def test_on_empty_tables(spark, empty_data, query):
-    assert_matches_sql(query(spark, empty_data), empty_data, SQL[query])
+def test_on_empty_tables(result_of, empty_data, query):
+    assert_same_table(result_of(query, empty_data), run_sql(empty_data, SQL[query]))
 
 
 @each_of(NEED_EVERY_YEAR)

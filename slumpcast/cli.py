@@ -29,12 +29,12 @@ from slumpcast.plans import (
 from slumpcast.session import build_session
 from slumpcast.sources.catalog import PLAY_COLUMNS
 from slumpcast.sources.keyed import KeyedTable
-from slumpcast.sources.sidecars import read_glossary
+from slumpcast.sources.sidecars import field_names, read_glossary, read_listing
 from slumpcast.sources.tables import FORMATS, read_table, write_table
 from slumpcast.sources.yearly import YearlyFiles
 from slumpcast.spec import Mode
 from slumpcast.streaming import live
-from slumpcast.streaming.feeds import watch_folder
+from slumpcast.streaming.feeds import watch_folder, watch_lines
 from slumpcast.streaming.sinks import StreamSettings
 
 LIVE_TABLES = {
@@ -61,9 +61,16 @@ def _delivery(args: Namespace) -> preparation.Delivery:
     return preparation.Delivery(years, args.listing, args.glossary)
 
 
+def _prepared(args: Namespace) -> DataFrame:
+    return preparation.read_prepared(build_session(args.master), args.prepared, args.format)
+
+
+def _forest(args: Namespace) -> ForestSettings:
+    return ForestSettings(trees=args.trees, max_depth=args.max_depth, seed=args.seed)
+
+
 def _model_options(args: Namespace) -> dict:
-    settings = ForestSettings(trees=args.trees, max_depth=args.max_depth, seed=args.seed)
-    return {"settings": settings, "mode": args.mode, "strict": args.strict}
+    return {"settings": _forest(args), "mode": args.mode, "strict": args.strict}
 
 
 def _prepare(args: Namespace) -> None:
@@ -82,8 +89,7 @@ def _prepare(args: Namespace) -> None:
 
 def _forecast(args: Namespace) -> None:
     """From prepared plays, predict next season's hits for the batters of the held-out season."""
-    prepared = preparation.read_prepared(build_session(args.master), args.prepared, args.format)
-    games = baseball.game_totals(prepared)
+    games = baseball.game_totals(_prepared(args))
     forecast.run_forecast(games, baseball.NEXT_SEASON_HITS, args.output, **_model_options(args))
 
 
@@ -93,6 +99,21 @@ def _run(args: Namespace) -> None:
     end_to_end.forecast_from_files(spark, _delivery(args), args.output, **_model_options(args))
 
 
+def _score(args: Namespace) -> None:
+    """From prepared plays, save a forest and predict hits for the season not yet played."""
+    games = baseball.game_totals(_prepared(args))
+    forecast.score_upcoming_period(games, baseball.NEXT_SEASON_HITS, args.output, _forest(args))
+
+
+def _seasons(args: Namespace) -> None:
+    """Store the labelled batter-seasons of prepared plays, or add one season to that table."""
+    prepared = baseball.dated(_prepared(args))
+    if args.add is None:
+        updates.store_seasons(prepared, args.table)
+    else:
+        updates.add_season(KeyedTable.open(prepared.sparkSession, args.table), prepared, args.add)
+
+
 def _correct(args: Namespace) -> None:
     """Merge the scorers' corrections into stored plays."""
     spark = build_session(args.master)
@@ -107,14 +128,26 @@ def _watch(args: Namespace) -> None:
     spark = build_session(args.master)
     stream = watch_folder(spark, args.inbox, PLAY_COLUMNS)
     glossary = read_glossary(spark, args.glossary)
-    LIVE_TABLES[args.table](stream, glossary, args.output, StreamSettings(args.interval)).finish()
+    LIVE_TABLES[args.kind](stream, glossary, args.output, StreamSettings(args.interval)).finish()
+
+
+def _ingest(args: Namespace) -> None:
+    """Prepare the play files that land in a folder, appending each good line exactly once."""
+    spark = build_session(args.master)
+    live.prepared_plays(
+        watch_lines(spark, args.inbox),
+        field_names(read_listing(spark, args.listing)),
+        read_glossary(spark, args.glossary),
+        args.output,
+        StreamSettings(args.interval),
+    ).finish()
 
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     result = named_queries()[args.name](build_session(args.master), args.data)
-    if args.output:
-        write_table(result, args.output, args.format)
+    if args.write_to:
+        write_table(result, args.write_to, args.format)
     else:
         result.show()
 
@@ -125,77 +158,72 @@ def _list(_args: Namespace) -> None:
         print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _shared_options() -> tuple[ArgumentParser, ...]:
-    job, delivery, model, table = (ArgumentParser(add_help=False) for _ in range(4))
-    job.add_argument("--output", required=True, help="folder for all outputs")
-    job.add_argument("--strict", action="store_true", help="fail on rows that cannot be used")
-
-    delivery.add_argument("--files", required=True, help="path with {year}, as in in/all{year}.csv")
-    delivery.add_argument("--first-year", type=int, required=True)
-    delivery.add_argument("--last-year", type=int, required=True)
-    delivery.add_argument("--listing", required=True, help="CSV with a Description of each field")
-    delivery.add_argument("--glossary", required=True, help="CSV with the event of each code")
-
-    model.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.ENTITY)
-    model.add_argument("--seed", type=int, default=ForestSettings.seed)
-    model.add_argument("--trees", type=int, default=ForestSettings.trees)
-    model.add_argument("--max-depth", type=int, default=ForestSettings.max_depth)
+OPTIONS = {
+    "--files": {"required": True, "help": "path with {year}, as in in/all{year}.csv"},
+    "--first-year": {"required": True, "type": int},
+    "--last-year": {"required": True, "type": int},
+    "--listing": {"required": True, "help": "CSV with a Description of each field"},
+    "--glossary": {"required": True, "help": "CSV with the event of each code"},
+    "--prepared": {"required": True, "help": "the prepared/ folder of an earlier job"},
+    "--output": {"required": True, "help": "folder for all outputs"},
+    "--format": {"choices": FORMATS, "default": "csv"},
+    "--strict": {"action": "store_true", "help": "fail on rows that cannot be used"},
+    "--sample-game": {"help": "id of a game to write out for inspection"},
+    "--report": {"choices": batting.LEVELS, "help": "write the hit distribution at this level"},
+    "--min-hits": {"type": int, "help": "hits that a row of the report needs"},
+    "--mode": {"choices": [mode.value for mode in Mode], "default": Mode.ENTITY},
+    "--seed": {"type": int, "default": ForestSettings.seed},
+    "--trees": {"type": int, "default": ForestSettings.trees},
+    "--max-depth": {"type": int, "default": ForestSettings.max_depth},
+    "--table": {"required": True, "help": "folder of the stored table"},
+    "--add": {"type": int, "metavar": "SEASON", "help": "add or replace only this season"},
+    "--corrections": {"required": True, "help": "Parquet table of corrections"},
+    "--start-from": {"help": "Parquet table of plays to store first"},
+    "kind": {"choices": LIVE_TABLES},
+    "--inbox": {"required": True, "help": "folder in which files land"},
+    "--interval": {"help": "as in '1 minute'; without it, catch up and stop"},
+    "name": {"choices": named_queries(), "metavar": "NAME", "help": "see 'list'"},
+    "--data": {"required": True, "help": "folder of <table>.parquet"},
+    "--write-to": {"help": "folder for the result; without it, the first rows are shown"},
+}
 
-    table.add_argument("--format", choices=FORMATS, default="csv")
-    return job, delivery, model, table
+_DELIVERY = "--files --first-year --last-year --listing --glossary --output --strict"
+_FOREST = "--seed --trees --max-depth"
+
+COMMANDS = {
+    "prepare": (_prepare, f"{_DELIVERY} --format --sample-game --report --min-hits"),
+    "forecast": (_forecast, f"--prepared --format --output --mode --strict {_FOREST}"),
+    "run": (_run, f"{_DELIVERY} --mode {_FOREST}"),
+    "score": (_score, f"--prepared --format --output {_FOREST}"),
+    "seasons": (_seasons, "--prepared --format --table --add"),
+    "correct": (_correct, "--table --corrections --start-from"),
+    "watch": (_watch, "kind --inbox --glossary --output --interval"),
+    "ingest": (_ingest, "--inbox --listing --glossary --output --interval"),
+    "query": (_query, "name --data --write-to --format"),
+    "list": (_list, ""),
+}
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="slumpcast", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit gives one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    job, delivery, model, table = _shared_options()
-
-    def command(name: str, action: Callable, *parents: ArgumentParser) -> ArgumentParser:
-        about = action.__doc__
-        options = commands.add_parser(name, parents=parents, help=about, description=about)
-        options.set_defaults(action=action)
-        return options
-
-    options = command("prepare", _prepare, delivery, job, table)
-    options.add_argument("--sample-game", help="id of a game to write out for inspection")
-    options.add_argument("--report", choices=batting.LEVELS, help="write the hit distribution")
-    options.add_argument("--min-hits", type=int, help="hits that a row of the report needs")
-
-    options = command("forecast", _forecast, job, model, table)
-    options.add_argument("--prepared", required=True, help="the prepared/ folder of 'prepare'")
-
-    command("run", _run, delivery, job, model)
-
-    options = command("correct", _correct)
-    options.add_argument("--table", required=True, help="folder of the stored plays")
-    options.add_argument("--corrections", required=True, help="Parquet table of corrections")
-    options.add_argument("--start-from", help="Parquet table of plays to store first")
-
-    options = command("watch", _watch)
-    options.add_argument("table", choices=LIVE_TABLES)
-    options.add_argument("--inbox", required=True, help="folder in which plays land")
-    options.add_argument("--glossary", required=True, help="CSV with the event of each code")
-    options.add_argument("--output", required=True, help="folder for the table and its progress")
-    options.add_argument("--interval", help="as in '1 minute'; without it, catch up and stop")
-
-    options = command("query", _query, table)
-    options.add_argument("name", choices=named_queries(), metavar="NAME", help="see 'list'")
-    options.add_argument("--data", required=True, help="folder of <table>.parquet")
-    options.add_argument("--output", help="where to write the result; without it, show its start")
-
-    command("list", _list)
+    for name, (action, options) in COMMANDS.items():
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        for option in options.split():
+            command.add_argument(option, **OPTIONS[option])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data is at fault."""
+    """Run one command. The exit status is 1 if the data or an output path is at fault."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("slumpcast").setLevel(logging.INFO)
     try:
         args.action(args)
-    except DataError as error:
+    except (DataError, FileExistsError) as error:
         print(f"slumpcast: {error}", file=sys.stderr)
         return 1
     return 0

@@ -17,11 +17,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from slumpcast.errors import DeliveryError
-from slumpcast.operators.shape import select_key
+from slumpcast.operators.shape import repacked, select_key
 from slumpcast.panels import baseball, batting
 from slumpcast.parallel import side_by_side
 from slumpcast.sources import yearly
-from slumpcast.sources.quarantine import set_aside
+from slumpcast.sources.quarantine import require_none, set_aside
 from slumpcast.sources.sidecars import field_names, read_glossary, read_listing
 from slumpcast.sources.tables import publish, read_csv_text, read_table, write_by_period, write_csv
 from slumpcast.sources.yearly import FILE_YEAR, YearlyFiles
@@ -66,17 +66,18 @@ def combine_years(
 
 def write_sample(prepared: DataFrame, game_id: str, output: str) -> DataFrame:
     """Write one game's plays, in order of play, to ``sample/`` and return them."""
-    sample = materialize(select_key(prepared, "game_id", game_id))
-    write_csv(sample.orderBy("event_number"), f"{output}/sample")
+    sample = materialize(repacked(select_key(prepared, "game_id", game_id)))
+    write_csv(sample.sortWithinPartitions("event_number"), f"{output}/sample")
     return sample
 
 
 def write_report(
     plays: DataFrame, level: str, output: str, min_hits: int | None = None
 ) -> DataFrame:
-    """Write the hit distribution by ``"player"`` or ``"game"`` to ``report/`` and return it."""
+    """Write the hit distribution by player or by game, sorted, to ``report/`` and return it."""
     report = materialize(batting.hit_distribution(plays, level, min_hits))
-    write_csv(report, f"{output}/report")
+    in_order = report.orderBy(baseball.SEASON, batting.report_level(level).column)
+    write_csv(in_order, f"{output}/report")
     return report
 
 
@@ -128,7 +129,10 @@ def prepare_table(
     Plays without a real date are set aside or, if ``strict``, fail the job.
     """
     prepared = baseball.prepare(baseball.dated(plays), glossary, name_hits)
-    set_aside(baseball.undated(plays), f"{output}/quarantine", strict)
+    quarantine = f"{output}/quarantine"
+    rejected = set_aside(baseball.undated(plays), quarantine)
+    if strict:
+        require_none(rejected, quarantine)
     return publish(prepared, f"{output}/prepared", file_format)
 
 

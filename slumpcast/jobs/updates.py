@@ -14,7 +14,7 @@ from slumpcast.operators.aggregate import distinct_keys, period_totals, session_
 from slumpcast.operators.joins import latest_per_key
 from slumpcast.operators.labels import next_period_label
 from slumpcast.operators.shape import stack
-from slumpcast.operators.skew import lookup
+from slumpcast.operators.skew import fits_broadcast, lookup
 from slumpcast.operators.slumps import slump_features
 from slumpcast.panels import baseball
 from slumpcast.panels.baseball import BATTER_SLUMPS, BATTERS, PLAY_KEY, SEASON
@@ -47,9 +47,11 @@ def record_rulings(plays: KeyedTable, corrections: DataFrame) -> DataFrame:
     """Take in a delivery of corrections; return the ruling now in force for each play it names.
 
     Rulings are remembered with the plays, under ``rulings/``, so that an older one that comes in
-    a later delivery does not win. Corrections that name no play go to ``quarantine/``.
+    a later delivery does not win. Corrections that name no play go to ``quarantine/``, in a
+    folder per delivery.
     """
-    set_aside(corrections.where(any_missing(PLAY_KEY)), f"{plays.path}/quarantine")
+    quarantine = f"{plays.path}/quarantine/delivery={plays.latest_version() + 1}"
+    set_aside(corrections.where(any_missing(PLAY_KEY)), quarantine)
     rulings = KeyedTable(plays.spark, f"{plays.path}/rulings", corrections.schema, PLAY_KEY)
     rivals = rulings.read().join(distinct_keys(corrections, PLAY_KEY), PLAY_KEY, "left_semi")
     winners = materialize(rulings_in_force(stack([corrections, rivals])))
@@ -98,7 +100,8 @@ def refresh_features(
     needed = corrections.select(*PLAY_KEY, *RULING_ORDER, *RULING_OUTCOME)
     rulings = materialize(rulings_in_force(needed))
     plays = baseball.with_flags(plays, glossary)
-    lost = lookup(plays, rulings.select(*PLAY_KEY), PLAY_KEY, "left_semi")
+    ruled_on = rulings.select(*PLAY_KEY)
+    lost = lookup(plays, ruled_on, PLAY_KEY, "left_semi", small=fits_broadcast(ruled_on))
     gained = baseball.with_flags(rulings.where(~_is_delete()), glossary)
     differences = materialize(_add_up_games(_contributions(lost, -1), _contributions(gained, 1)))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ ROWS_PER_TRAINING_PARTITION = 200_000
 # From fewer rows, MLlib may draw an empty sample for a tree, which then always predicts 0.
 MIN_ROWS_TO_RESAMPLE = 20
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -53,6 +56,7 @@ def fit_forest(
     """Fit on the rows that have every feature and a label; ``None`` if there are none."""
     complete = train.where(all_present([*features, label]))
     count = complete.count()
+    log.info("fitting %s on %d rows", settings, count)
     if count == 0:
         return None
     assembler = VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,8 @@ SPLIT = "split"
 TRAIN = "train"
 TEST = "test"
 
+log = logging.getLogger(__name__)
+
 
 def next_period_label(totals: DataFrame, panel: Panel, metric: str) -> DataFrame:
     """Add the entity's ``metric`` in the very next period; null if it is absent then.
@@ -41,6 +44,7 @@ def split_by_period(
     """
     kept = periods(labelled, period)[:-1]
     held_out = list(kept[-1:] if test_periods is None else test_periods)
+    log.info("of the periods %s, holding out %s", kept, held_out)
     split = F.when(F.col(period).isin(held_out), TEST).otherwise(TRAIN)
     return labelled.where(F.col(period).isin(kept)).withColumn(SPLIT, split)
 

@@ -43,6 +43,14 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def repacked(df: DataFrame) -> DataFrame:
+    """Gather what a sharp filter has left into partitions of a useful size, however many rows.
+
+    Otherwise each task of a large scan would write a file of its own for its few rows.
+    """
+    return df.hint("rebalance")
+
+
 def chronological(sessions: DataFrame, panel: Panel) -> DataFrame:
     """Sort sessions for reading: by period, entity and time."""
     return sessions.orderBy(*panel.keys)

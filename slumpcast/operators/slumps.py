@@ -1,7 +1,7 @@
 """Slumps and streaks: runs of sessions whose running mean is in a tail of its own series.
 
-Every function takes one row per entity and session, with no nulls, as
-:func:`~slumpcast.operators.aggregate.session_totals` makes them.
+Every function takes one row per entity and session, with no null keys, as
+:func:`~slumpcast.operators.aggregate.session_totals` makes them. A missing metric counts as 0.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def over_means(
     """Add running means to every series, however long, and go on with ``steps``."""
     if unknown := sorted(set(metrics) - (set(sessions.columns) - set(panel.keys))):
         raise ValueError(f"unknown metrics {unknown}; the table has {sessions.columns}")
-    sessions = sessions.select(*panel.keys, *metrics)
+    sessions = sessions.select(*panel.keys, *metrics).fillna(0, subset=list(metrics))
     # With one session a day, the calendar keeps every series short.
     all_short = panel.session is None
     if mode is Mode.LITERAL or not all_short:

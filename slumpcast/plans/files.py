@@ -9,7 +9,7 @@ from slumpcast.jobs.end_to_end import forecast_from_files
 from slumpcast.plans.inputs import EXPECTED_FILES, listed_fields
 from slumpcast.sources import records, yearly
 from slumpcast.sources.catalog import load
-from slumpcast.sources.tables import publish
+from slumpcast.sources.quarantine import set_aside
 from slumpcast.workspace import new_folder
 
 
@@ -51,7 +51,7 @@ def rejected_play_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = yearly.expected_lines(load(spark, data_dir, "play_lines"), EXPECTED_FILES)
     parsed = records.parse_plays(lines, listed_fields(spark, data_dir))
     rejected = records.bad_lines(parsed, origin=["line_id", "file_name"])
-    return publish(rejected, new_folder(spark, "quarantine"))
+    return set_aside(rejected, new_folder(spark, "quarantine"))
 
 
 def yearly_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

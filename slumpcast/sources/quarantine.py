@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from slumpcast.errors import RejectedRowsError
+from slumpcast.operators.shape import repacked
 from slumpcast.sources.tables import publish
 
 
+def set_aside(rejected: DataFrame, path: str) -> DataFrame:
+    """Write rejected rows to a quarantine folder and return them as stored."""
+    return publish(repacked(rejected), path)
+
+
 def require_none(rejected: DataFrame, path: str) -> None:
     """Raise :class:`RejectedRowsError` if the quarantine stored at ``path`` has any rows."""
     if count := rejected.count():
         raise RejectedRowsError(f"{count} rows were rejected; they are in {path}")
-
-
-def set_aside(rejected: DataFrame, path: str, strict: bool = False) -> None:
-    """Write rejected rows to a quarantine folder; if ``strict``, then fail on any."""
-    stored = publish(rejected, path)
-    if strict:
-        require_none(stored, path)

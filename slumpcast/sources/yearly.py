@@ -13,9 +13,9 @@ from slumpcast.operators.aggregate import period_figures
 from slumpcast.operators.shape import front_columns, stack
 from slumpcast.sources import filesystem, records
 from slumpcast.sources.inference import infer_types
-from slumpcast.sources.quarantine import require_none
+from slumpcast.sources.quarantine import require_none, set_aside
 from slumpcast.sources.records import LINE, REASON
-from slumpcast.sources.tables import publish, replacing
+from slumpcast.sources.tables import replacing
 
 FILE_NAME = "file_name"
 FILE_YEAR = "file_year"
@@ -100,7 +100,7 @@ def load_plays(
         *(F.count_if(F.col(FILE_YEAR) == year).alias(str(year)) for year in files.paths),
     )
     bad = records.bad_lines(records.parse_plays(counted, names), origin=[FILE_YEAR])
-    rejected = publish(bad, quarantine)
+    rejected = set_aside(bad, quarantine)
     _require_listed_width(rejected, line_counts, len(names))
     if strict:
         require_none(rejected, quarantine)

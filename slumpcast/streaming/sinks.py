@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from slumpcast.sources import filesystem
 from slumpcast.sources.keyed import KeyedTable
 
 # State that never expires outgrows the heap, so it is kept in RocksDB, which spills to disk.
@@ -83,10 +84,15 @@ def _state_layout(spark: SparkSession, settings: StreamSettings) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def _progress_folder(path: str) -> str:
+    return f"{path}_progress"
+
+
 def _writer(stream: DataFrame, path: str, settings: StreamSettings) -> DataStreamWriter:
     """A writer that records its progress beside the table at ``path``."""
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    return stream.writeStream.trigger(**trigger).option("checkpointLocation", f"{path}_progress")
+    writer = stream.writeStream.trigger(**trigger)
+    return writer.option("checkpointLocation", _progress_folder(path))
 
 
 def append_to(
@@ -108,16 +114,16 @@ def upsert_into(
     ``to_changes`` turns a batch and its number into rows of the table. When it is called, the
     table holds all earlier batches and nothing of this one.
     """
+    progress = _progress_folder(table.path)
+    if table.latest_version() >= 0 and not filesystem.exists(table.spark, progress):
+        raise FileExistsError(f"{table.path} has rows, but without {progress} it cannot go on")
 
     def store(batch: DataFrame, number: int) -> None:
-        stored = table.latest_version()
-        if stored < number:
-            table.merge(to_changes(batch, number), version=number)
-        elif stored == number:
+        if table.latest_version() == number:
             # The rows are there, but the batch must still run for Spark to save its state.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            raise RuntimeError(f"{table.path} is ahead of the stream's recorded progress")
+            table.merge(to_changes(batch, number), version=number)
 
     with _STARTING, _state_layout(updates.sparkSession, settings):
         writer = _writer(updates, table.path, settings).outputMode("update")

@@ -6,7 +6,8 @@ from slumpcast import cli
 from slumpcast.plans.streams_sql import WEEKLY_TEAM_RATES
 from slumpcast.plans.upkeep_sql import CORRECTED_PLAYS
 from slumpcast.sources.keyed import KeyedTable
-from tests.support import assert_matches_sql, csv_rows
+from slumpcast.sources.tables import read_table
+from tests.support import assert_matches_sql, csv_rows, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -39,6 +40,25 @@ def test_preparing_and_then_forecasting_equals_doing_both_at_once(source, tmp_pa
     assert apart == together != {}
 
 
+def test_ingested_files_feed_the_season_table_and_the_upcoming_forecast(spark, source, tmp_path):
+    sidecars = {name: source[name] for name in ("listing", "glossary")}
+    inbox = source["files"].replace("{year}", "201[0-3]")
+    assert run("ingest", **sidecars, inbox=inbox, output=tmp_path / "live") == 0
+    quarantine = read_table(spark, f"{tmp_path}/live/quarantine")
+    assert set(tuples(quarantine, "file_name")) == {("all2012.csv",)}
+
+    plays = {"prepared": tmp_path / "live/prepared", "format": "parquet"}
+    assert run("seasons", **plays, table=tmp_path / "seasons") == 0
+    seasons = KeyedTable.open(spark, f"{tmp_path}/seasons")
+    built = tuples(seasons.read())
+    assert run("seasons", **plays, table=tmp_path / "seasons", add=2013) == 0
+    assert tuples(seasons.read()) == built
+
+    assert run("score", **plays, max_depth=3, output=tmp_path / "next") == 0
+    targets = [row["target_period"] for row in csv_rows(tmp_path / "next/forecasts")]
+    assert targets == ["2014"] * sum(season == 2013 for season, *_ in built) != []
+
+
 def test_bad_data_gives_a_message_and_a_failing_status(source, tmp_path, capsys):
     assert run("prepare", "--strict", **source, output=tmp_path / "out") == 1
     assert run("forecast", prepared=source["glossary"], output=tmp_path / "out") == 1
@@ -69,5 +89,5 @@ def test_a_watched_folder_is_caught_up_with(spark, odd_data, source, tmp_path):
 def test_queries_are_listed_and_run_by_name(odd_data, tmp_path, capsys):
     assert run("list") == 0
     assert "season_inventory" in capsys.readouterr().out
-    assert run("query", "season_inventory", data=odd_data, output=tmp_path / "out") == 0
+    assert run("query", "season_inventory", data=odd_data, write_to=tmp_path / "out") == 0
     assert len(csv_rows(tmp_path / "out")) == 6

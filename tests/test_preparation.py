@@ -79,7 +79,9 @@ def test_the_job_writes_every_output_and_a_rerun_replaces_them(spark, delivery,
     assert stored_periods(spark, f"{output}/combined", "file_year") == [2010, 2011, 2012, 2013]
     assert len(csv_rows(f"{output}/prepared")) == plays.count()
     assert {row["game_id"] for row in csv_rows(f"{output}/sample")} == {"ZZZ201004050"}
-    assert len({row["mlb_season"] for row in csv_rows(f"{output}/report")}) == 4
+    report = [(row["mlb_season"], row["batter"]) for row in csv_rows(f"{output}/report")]
+    assert report == sorted(report)
+    assert {season for season, _ in report} == {"2010", "2011", "2012", "2013"}
 
     clean_year = with_years(delivery, 2013, 2013)
     preparation.prepare_delivery(spark, clean_year, output, strict=True, **options)

@@ -158,6 +158,12 @@ def test_a_constant_series_is_one_long_slump(spark):
     assert tuples(features) == [(2010, "A", 21, 42, 1, 21, 21.0, 1, 21, 21.0)]
 
 
+def test_a_missing_metric_counts_as_zero(spark):
+    gappy = games(spark, {(2010, "A"): [(None, 0), (3, 0)], (2010, "B"): [(None, 0)]})
+    detail = slumps.slump_detail(gappy, BATTERS, BATTER_SLUMPS, Mode.LITERAL)
+    assert in_order(detail, "hits_stdt") == [0, 1.5, 1]
+
+
 def test_profiles_are_rates_per_session(two_batters):
     assert tuples(slumps.rate_profiles(two_batters, BATTERS, BATTER_SLUMPS)) == [
         (2010, "A", 5, 1.0, 0.6, 0.2, 0.4),

@@ -32,7 +32,9 @@ def test_a_merge_can_be_stopped_midway_and_run_again_and_again(
         updates.merge_corrections(stored_plays, corrections)
         assert_matches_sql(stored_plays.read(), odd_data, CORRECTED_PLAYS)
     keyless = corrections.where("game_id IS NULL OR event_number IS NULL")
-    assert tuples(read_table(spark, f"{stored_plays.path}/quarantine")) == tuples(keyless) != []
+    for delivery in (1, 2):
+        set_aside = read_table(spark, f"{stored_plays.path}/quarantine/delivery={delivery}")
+        assert tuples(set_aside) == tuples(keyless) != []
 
 
 def test_older_rulings_in_a_later_delivery_do_not_win(odd_data, stored_plays, corrections):
@@ -51,6 +53,19 @@ def test_a_second_refresh_changes_nothing(spark, odd_data, corrections, tmp_path
         assert_matches_sql(features.read(), odd_data, CORRECTED_FEATURES)
 
 
+def test_features_keep_in_step_with_stored_plays_over_several_deliveries(
+    spark, odd_data, stored_plays, corrections, tmp_path
+):
+    glossary = load(spark, odd_data, "event_glossary")
+    features = updates.store_features(stored_plays.read(), glossary, f"{tmp_path}/features")
+    for part in ("correction_id >= 75", "correction_id < 75"):
+        delivery = corrections.where(part)
+        rulings = updates.record_rulings(stored_plays, delivery)
+        updates.refresh_features(features, stored_plays.read(), rulings, glossary)
+        updates.merge_corrections(stored_plays, delivery)
+    assert_matches_sql(features.read(), odd_data, CORRECTED_FEATURES)
+
+
 def test_a_refresh_rewrites_only_the_batter_seasons_that_lose_or_gain_a_play(
     spark, odd_data, corrections, tmp_path
 ):

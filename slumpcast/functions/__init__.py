@@ -3,7 +3,13 @@
 from slumpcast.functions.arithmetic import absolute_error, ratio
 from slumpcast.functions.codes import flag_above, flag_equals, flag_where, map_codes
 from slumpcast.functions.columns import ColumnOrName, column, evaluated_once
-from slumpcast.functions.dates import date_from_id, period_of, week_start
+from slumpcast.functions.dates import (
+    date_digits,
+    date_from_digits,
+    date_from_id,
+    period_of,
+    week_start,
+)
 from slumpcast.functions.missing import MISSING_TOKENS, all_present, any_missing, null_if_token
 
 __all__ = [
@@ -13,6 +19,8 @@ __all__ = [
     "all_present",
     "any_missing",
     "column",
+    "date_digits",
+    "date_from_digits",
     "date_from_id",
     "evaluated_once",
     "flag_above",

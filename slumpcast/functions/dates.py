@@ -1,4 +1,7 @@
-"""Calendar values. None depends on the session's time zone."""
+"""Calendar values. None depends on the session's time zone.
+
+Dates are read by arithmetic, which is many times faster than a date pattern and never raises.
+"""
 
 from __future__ import annotations
 
@@ -8,16 +11,28 @@ from pyspark.sql import functions as F
 from slumpcast.functions.columns import ColumnOrName, column
 
 
-def date_from_id(identifier: ColumnOrName, start: int = 4) -> Column:
-    """The ``yyyyMMdd`` date that begins at character ``start`` (from 1) of an id.
+def date_digits(identifier: ColumnOrName, start: int = 4) -> Column:
+    """The eight characters from ``start`` (from 1) of an id, as a number.
 
-    Null unless those are eight ASCII digits that name a calendar day.
+    Unless they are eight ASCII digits, the result is null or negative.
     """
-    text = column(identifier)
-    year, month, day = text.substr(start, 4), text.substr(start + 4, 2), text.substr(start + 6, 2)
-    # A cast is several times faster than a pattern, but lets a one-digit day and year 0 through.
-    well_formed = text.substr(start + 7, 1).between("0", "9") & (year != "0000")
-    return F.when(well_formed, F.concat_ws("-", year, month, day).try_cast("date"))
+    # With a digit added at each end, the cast accepts no sign or space and a short text shows.
+    padded = F.concat(F.lit("1"), column(identifier).substr(start, 8), F.lit("0")).try_cast("int")
+    return ((padded - 1_000_000_000) / 10).cast("int")
+
+
+def date_from_digits(digits: ColumnOrName) -> Column:
+    """The day that a number of the form ``yyyyMMdd`` names; null if there is no such day."""
+    number = column(digits)
+    year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
+    # This cannot fail as a direct make_date would; a day that does not exist ends in another month.
+    date = F.date_add(F.make_date(year, F.pmod(month - 1, 12) + 1, F.lit(1)), day - 1)
+    return F.when((year > 0) & (F.month(date) == month), date)
+
+
+def date_from_id(identifier: ColumnOrName, start: int = 4) -> Column:
+    """The ``yyyyMMdd`` date inside an id; null unless eight ASCII digits name a calendar day."""
+    return date_from_digits(date_digits(identifier, start))
 
 
 def period_of(date: ColumnOrName) -> Column:

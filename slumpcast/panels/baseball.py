@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slumpcast.functions import (
-    date_from_id,
+    date_digits,
+    date_from_digits,
     evaluated_once,
     flag_above,
     flag_equals,
@@ -15,7 +16,7 @@ from slumpcast.functions import (
 )
 from slumpcast.operators.aggregate import aggregate
 from slumpcast.operators.joins import decode
-from slumpcast.operators.shape import front_columns
+from slumpcast.operators.shape import front_columns, project
 from slumpcast.spec import Panel, Rule, Study
 
 SEASON = "mlb_season"
@@ -62,16 +63,21 @@ def hit_flag() -> Column:
     return flag_above("hit_value", 0)
 
 
+def with_game_date(df: DataFrame) -> DataFrame:
+    """Add the ``game_date`` in ``game_id`` and its season; both are null without a real date."""
+    digits = df.withColumn("_digits", evaluated_once(date_digits("game_id")))
+    with_date = digits.withColumn("game_date", evaluated_once(date_from_digits("_digits")))
+    return with_date.withColumn(SEASON, period_of("game_date")).drop("_digits")
+
+
 def dated(df: DataFrame) -> DataFrame:
-    """The rows whose ``game_id`` holds a real date, with that ``game_date`` and its season."""
-    with_date = df.withColumn("game_date", evaluated_once(date_from_id("game_id")))
-    real = with_date.where(F.col("game_date").isNotNull())
-    return real.withColumn(SEASON, period_of("game_date"))
+    """The rows that have a real date, with that date and its season."""
+    return with_game_date(df).where(F.col("game_date").isNotNull())
 
 
 def undated(df: DataFrame) -> DataFrame:
-    """The rows that :func:`dated` leaves out."""
-    return df.where(date_from_id("game_id").isNull())
+    """The rows that :func:`dated` leaves out, as they are."""
+    return project(with_game_date(df).where(F.col("game_date").isNull()), df.columns)
 
 
 def with_hit_flag(plays: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slumpcast.errors import DeliveryError
-from slumpcast.functions import column, date_from_id, evaluated_once, null_if_token, period_of
-from slumpcast.panels.baseball import SEASON
+from slumpcast.functions import column, evaluated_once, null_if_token
+from slumpcast.panels.baseball import with_game_date
 from slumpcast.sources.tables import CSV_DIALECT
 
 LINE = "line_text"
@@ -73,10 +73,7 @@ def parse_plays(lines: DataFrame, names: Sequence[str]) -> DataFrame:
         F.when(reduce(operator.or_, not_integers, F.lit(False)), "integer"),
         F.when(F.col("game_date").isNull(), "date"),
     )
-    with_date = split_fields(lines, names).withColumn(
-        "game_date", evaluated_once(date_from_id("game_id"))
-    )
-    return with_date.withColumns({REASON: reason, SEASON: period_of("game_date"), **integers})
+    return with_game_date(split_fields(lines, names)).withColumns({REASON: reason, **integers})
 
 
 def good_lines(parsed: DataFrame) -> DataFrame:

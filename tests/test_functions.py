@@ -24,6 +24,7 @@ def calendar_day(text):
 
 def test_date_from_id_takes_eight_digits_of_a_calendar_day_and_nothing_else(spark):
     texts = ["20120229", "20110229", "19000229", "00000101", "00010101", "99991231", "15821010"]
+    texts += [f"{year}{day:04}" for year in (1900, 2000) for day in range(1400)]
     texts += ["20101105"[:length] for length in range(8)]
     for places in itertools.combinations(range(8), 2):
         for characters in itertools.product("039 -+T:.\t\nZ٣", repeat=2):

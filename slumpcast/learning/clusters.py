@@ -19,8 +19,10 @@ TOLERANCE = 1e-4
 def assign_clusters(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1``, iterating until the centres stop moving."""
     rows = materialize(rows)
-    count = rows.count()
-    if count == 0:
+    point = F.struct(*features)
+    count, points_differ = rows.agg(F.count("*"), F.min(point) < F.max(point)).first()
+    if not points_differ:
+        # There is nothing to tell apart, and MLlib fails when it finds only one centre.
         return rows.withColumn("cluster", F.lit(0))
     assembler = VectorAssembler(inputCols=list(features), outputCol="_vector")
     k_means = KMeans(
@@ -30,6 +32,8 @@ def assign_clusters(rows: DataFrame, features: Sequence[str], k: int, seed: int
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
         seed=seed,
+        # The block solver fails when there are fewer distinct points than clusters.
+        solver="row",
     )
     model = k_means.fit(assembler.transform(in_repeatable_layout(rows, count)))
     return model.transform(assembler.transform(rows)).drop("_vector")

@@ -24,6 +24,7 @@ from slumpcast.workspace import materialize
 
 LOOK_BACK_BLOCK_ROWS = 8_192
 
+Amounts = Mapping[str, Column]
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
@@ -68,11 +69,7 @@ class Groups(ABC):
 
     @abstractmethod
     def running_totals(
-        self,
-        df: DataFrame,
-        order: Sequence[str],
-        to_date: Mapping[str, Column],
-        overall: Mapping[str, Column] | None = None,
+        self, df: DataFrame, order: Sequence[str], to_date: Amounts, overall: Amounts | None = None
     ) -> DataFrame:
         """Add sums: those in ``to_date`` up to and including the row, ``overall`` of its group."""
 
@@ -97,7 +94,9 @@ class Groups(ABC):
 class SmallGroups(Groups):
     """Groups that each fit one task. Any number of operations share a single shuffle."""
 
-    def running_totals(self, df, order, to_date, overall=None):
+    def running_totals(
+        self, df: DataFrame, order: Sequence[str], to_date: Amounts, overall: Amounts | None = None
+    ) -> DataFrame:
         ordered = Window.partitionBy(*self.by).orderBy(*order)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -106,10 +105,12 @@ class SmallGroups(Groups):
             | {name: F.sum(amount).over(whole) for name, amount in (overall or {}).items()}
         )
 
-    def look_back(self, df, position, reach, columns):
+    def look_back(
+        self, df: DataFrame, position: str, reach: int, columns: WindowColumns
+    ) -> DataFrame:
         return df.withColumns(dict(columns(Window.partitionBy(*self.by).orderBy(position))))
 
-    def with_percentiles(self, df, wanted):
+    def with_percentiles(self, df: DataFrame, wanted: Mapping[str, Percentile]) -> DataFrame:
         group = Window.partitionBy(*self.by)
         ranks = {}
         for source in dict.fromkeys(percentile.source for percentile in wanted.values()):
@@ -126,7 +127,7 @@ class SmallGroups(Groups):
         found = {name: located(percentile) for name, percentile in wanted.items()}
         return df.withColumns(ranks).withColumns(found).drop(*ranks)
 
-    def join(self, df, per_group):
+    def join(self, df: DataFrame, per_group: DataFrame) -> DataFrame:
         return df.join(per_group, self.by, "left")
 
 
@@ -136,7 +137,9 @@ class LargeGroups(Groups):
     With no ``by`` columns, running totals and look-backs cover the whole table.
     """
 
-    def running_totals(self, df, order, to_date, overall=None):
+    def running_totals(
+        self, df: DataFrame, order: Sequence[str], to_date: Amounts, overall: Amounts | None = None
+    ) -> DataFrame:
         """Sum within each block, and add what the blocks before it carry in."""
         overall = overall or {}
         # Range bounds are sampled anew for each plan, so block numbers are stored before use.
@@ -166,7 +169,9 @@ class LargeGroups(Groups):
         within = block.running_totals(block.join(blocks, carries), order, to_date)
         return within.select(*df.columns, *(total(name).alias(name) for name in to_date), *overall)
 
-    def look_back(self, df, position, reach, columns):
+    def look_back(
+        self, df: DataFrame, position: str, reach: int, columns: WindowColumns
+    ) -> DataFrame:
         """Lend each block the last rows before it, and drop the loans afterwards."""
 
         def block_of(place: Column) -> Column:
@@ -197,11 +202,11 @@ class LargeGroups(Groups):
             *(located(percentile).alias(name) for name, percentile in wanted.items())
         )
 
-    def with_percentiles(self, df, wanted):
+    def with_percentiles(self, df: DataFrame, wanted: Mapping[str, Percentile]) -> DataFrame:
         stored = materialize(df)
         return lookup(stored, self.percentiles(stored, wanted), self.by)
 
-    def join(self, df, per_group):
+    def join(self, df: DataFrame, per_group: DataFrame) -> DataFrame:
         """Large groups are few, so their rows of ``per_group`` can usually be broadcast."""
         needed = per_group.join(df.select(*self.by).distinct(), self.by, "left_semi")
         return lookup(df, needed, self.by)

@@ -30,8 +30,9 @@ def prepare_predecoded_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared plays as a later job gets them through CSV: all but missing-value tokens."""
-    prepared = inputs.prepared_plays(spark, data_dir)
-    return tables.publish(prepared, new_folder(spark, "handoff"), "csv")
+    prepared, path = inputs.prepared_plays(spark, data_dir), new_folder(spark, "handoff")
+    tables.write_csv(prepared, path)
+    return tables.read_csv(spark, path, prepared.schema)
 
 
 def one_game_sample(spark: SparkSession, data_dir: str, game_id: str = "A0A201403310") -> DataFrame:

@@ -73,19 +73,24 @@ def read_csv_text(
         reader = reader.option("lineSep", "\n")
     if "" not in missing:
         # With another null marker than the empty string, a quoted empty string is kept.
-        reader = reader.option("nullValue", "\0")
+        reader = reader.option("nullValue", "\0null\0")
     schema = StructType([StructField(name, StringType()) for name in names])
     text = reader.csv(path, schema, header=True)
     return text.select(*(null_if_token(name, missing).alias(name) for name in names))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    missing: Sequence[str] = MISSING_TOKENS,
+) -> DataFrame:
     """Read CSV with a header. Without a schema, one extra pass infers the numeric columns.
 
     Raises:
         DeliveryError: if the header is not that of ``schema``.
     """
-    text = read_csv_text(spark, path)
+    text = read_csv_text(spark, path, missing)
     names = text.columns
     if schema is None:
         found = infer_types(text, names).take(len(names))
@@ -116,8 +121,10 @@ def read_table(
 
 
 def publish(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write a table and return it as read back, so that later steps do not compute it again."""
+    """Write a table and read it back unchanged, so that later steps do not compute it again."""
     write_table(df, path, file_format)
+    if file_format == "csv":
+        return read_csv(df.sparkSession, path, df.schema, missing=())
     return read_table(df.sparkSession, path, file_format, df.schema)
 
 

@@ -45,6 +45,8 @@ GLOSSARY = [
     (10, 6, None),
     (7, 7, "cs"),
     (8, 20, 'hit, "clean"'),
+    (11, 21, "NA"),
+    (12, 22, ""),
 ]
 
 # The last two sort one way by code point and the other way as UTF-16.
@@ -83,7 +85,7 @@ def _play(rng, game_id, notes):
         rng.choice(["G", "", None]),
         rng.choice([0, 5, None]),
         rng.choice(["7", "8XD", "N/A", None]),
-        rng.choice([2, 3, 3, 4, 5, 6, 7, 7, 20, 99, None]),
+        rng.choice([2, 3, 3, 4, 5, 6, 7, 7, 20, 21, 22, 99, None]),
         rng.choice([0, 0, 0, 1, 1, 2, 3, 4, 5, -1, None]),
         rng.choice([1, 2, None]),
         rng.choice(["AAA", "aaa", None]),
@@ -158,9 +160,9 @@ def _order_lines(rng):
     ]
 
 
-def build():
+def build(seed=7):
     """Rows for every table. No play is from 2012, and one batter has over a third of them."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     plays = [play for year in (2010, 2011, 2013, 2014, 2015) for play in _season(rng, year, NOTES)]
     plays += [_play(rng, game, NOTES) for game in [*UNDATED_IDS, "A0A201403310", "A0A20140331"] * 3]
     plays += [_play(rng, "A0A201403310", [LONG_NOTE]), *plays[::25], *plays[:1] * 30]

@@ -9,10 +9,9 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins that are too large to broadcast count on Spark splitting their hot partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark clear away a checkpoint once nothing reads it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Play files compress to a few bytes a row, so even small ones are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",

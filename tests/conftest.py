@@ -53,6 +53,13 @@ def odd_data(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def learnable_data(tmp_path_factory):
+    """The odd tables, and among their rows a pattern that a forecast should find."""
+    tables = odd_tables.with_regulars(odd_tables.build())
+    return odd_tables.write(tmp_path_factory.mktemp("learnable"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     """Tables with no rows, but for the column listing."""

@@ -1,6 +1,7 @@
 """Small tables of awkward rows. Everything in them, the corrupt lines too, is made up for tests."""
 
 import datetime as dt
+import itertools
 import random
 
 import pyarrow as pa
@@ -193,6 +194,21 @@ def build(seed=7):
     }
 
 
+def with_regulars(tables):
+    """Add batters and suppliers whose volume is steady from year to year, for models to learn."""
+    rng, plays, lines = random.Random(11), [], []
+    for year, regular in itertools.product(range(2010, 2017), range(60)):
+        for game in range(5 + regular // 2 + rng.randint(0, 3)):
+            day = dt.datetime(year, 4, 1) + dt.timedelta(game)
+            for _ in range(1 + regular // 20):
+                game_id, number, _, *rest = _play(rng, f"REG{day:%Y%m%d}0", ONE_LINE_NOTES)
+                plays.append((game_id, number, f"regular {regular}", *rest))
+                lines.append((None, 100 + regular, rng.choice("AAR"), day))
+    filed = [(-n, f"all{play[0][3:7]}.csv", csv_line(play)) for n, play in enumerate(plays, 1)]
+    added = {"plays": plays, "play_lines": filed, "lineitem": lines}
+    return {name: rows + added.get(name, []) for name, rows in tables.items()}
+
+
 def arrow_table(name, rows):
     """The rows as an Arrow table with the declared columns of the table ``name``."""
     fields = (field.split() for field in SCHEMAS[name].split(","))

@@ -21,10 +21,15 @@ from tests.support import assert_matches_sql, csv_rows, frame, run_sql, tuples
 SHALLOW = ForestSettings(max_depth=3)
 
 
+@pytest.fixture(scope="module", params=["sample_data", "learnable_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def known(sample_data):
-    """The labelled batter-seasons of the sample tables."""
-    return run_sql(sample_data, TRAINING_TABLE).to_pandas().dropna()
+def known(data_dir):
+    """The labelled batter-seasons."""
+    return run_sql(data_dir, TRAINING_TABLE).to_pandas().dropna()
 
 
 def assert_sound(predicted, actual, training_labels, beats_mean_by):
@@ -39,51 +44,54 @@ def assert_forecast(forecast, data_dir, table_sql, label=STUDY.label, beats_mean
     assert_matches_sql(forecast.drop("predicted_value", "residual"), data_dir, test_rows)
     train = run_sql(data_dir, table_sql).to_pandas().query("split == 'train'").dropna()
     rows = forecast.toPandas()
-    assert_sound(rows.predicted_value, rows[label], train[label], beats_mean_by)
+    has_features = rows[train.columns.drop([label, "split"])].notna().all(axis=1)
+    assert rows.predicted_value.notna().equals(has_features)
+    scored = rows[has_features]
+    assert_sound(scored.predicted_value, scored[label], train[label], beats_mean_by)
     np.testing.assert_array_equal(rows.residual, (rows.predicted_value - rows[label]).abs())
 
 
-def test_the_forest_beats_the_mean(spark, sample_data):
-    forecast = forecasts.forecast_next_season(spark, sample_data)
-    assert_forecast(forecast, sample_data, TRAINING_TABLE, beats_mean_by=0.8)
+def test_the_forest_beats_the_mean(spark, data_dir):
+    forecast = forecasts.forecast_next_season(spark, data_dir)
+    assert_forecast(forecast, data_dir, TRAINING_TABLE, beats_mean_by=0.8)
 
 
 def test_the_forest_copes_with_odd_rows(spark, odd_data):
     assert_forecast(forecasts.forecast_next_season(spark, odd_data), odd_data, TRAINING_TABLE)
 
 
-def test_the_literal_forest_beats_the_mean(spark, sample_data):
-    forecast = forecasts.forecast_next_season_literal(spark, sample_data)
-    assert_forecast(forecast, sample_data, FILLED_SETS, beats_mean_by=1)
+def test_the_literal_forest_beats_the_mean(spark, data_dir):
+    forecast = forecasts.forecast_next_season_literal(spark, data_dir)
+    assert_forecast(forecast, data_dir, FILLED_SETS, beats_mean_by=1)
 
 
-def test_the_forecast_from_files(spark, sample_data):
+def test_the_forecast_from_files(spark, data_dir):
     runs = inputs_sql.numbered(inputs_sql.games(PREPARED_LINES), BATTER_RULES)
     table = split(labelled(inputs_sql.summarised(runs, BATTER_RULES)))
-    assert_forecast(files.files_to_forecast(spark, sample_data), sample_data, table)
+    assert_forecast(files.files_to_forecast(spark, data_dir), data_dir, table, beats_mean_by=0.8)
 
 
-def test_the_supplier_forest_is_not_misled_by_noise(spark, sample_data):
+def test_the_supplier_forest_is_not_misled_by_noise(spark, data_dir):
     table = split(labelled(SUPPLIER_FEATURES, "ship_year", "l_suppkey", "accepted"), "ship_year")
-    forecast = supply.supplier_forecast(spark, sample_data)
-    assert_forecast(forecast, sample_data, table, "next_year_accepted", beats_mean_by=1.5)
+    forecast = supply.supplier_forecast(spark, data_dir)
+    assert_forecast(forecast, data_dir, table, "next_year_accepted", beats_mean_by=1.5)
 
 
-def test_the_upcoming_season_is_scored_by_a_forest_that_saw_all_labels(spark, sample_data, known):
-    scored = forecasts.score_upcoming_season(spark, sample_data)
+def test_the_upcoming_season_is_scored_by_a_forest_that_saw_all_labels(spark, data_dir, known):
+    scored = forecasts.score_upcoming_season(spark, data_dir)
     latest = f"""
         SELECT mlb_season, batter, mlb_season + 1 AS target_season, hits,
                {len(known)}::BIGINT AS train_rows
         FROM ({SEASON_TOTALS}) QUALIFY mlb_season = max(mlb_season) OVER ()
     """
-    assert_matches_sql(scored.drop("predicted_value"), sample_data, latest)
+    assert_matches_sql(scored.drop("predicted_value"), data_dir, latest)
     rows = scored.toPandas()
     assert_sound(rows.predicted_value, None, known.next_year_hits, beats_mean_by=None)
     assert rows.hits.rank().corr(rows.predicted_value.rank()) > 0.6
 
 
-def test_the_backtest_beats_each_seasons_earlier_mean(spark, sample_data, known):
-    rows = forecasts.forecast_backtest(spark, sample_data).toPandas()
+def test_the_backtest_beats_each_seasons_earlier_mean(spark, data_dir, known):
+    rows = forecasts.forecast_backtest(spark, data_dir).toPandas()
     earlier = {year: known.next_year_hits[known.mlb_season < year] for year in set(rows.mlb_season)}
     naive = rows.mlb_season.map(lambda season: earlier[season].mean())
 
@@ -92,8 +100,8 @@ def test_the_backtest_beats_each_seasons_earlier_mean(spark, sample_data, known)
     assert rows.residual.median() < 0.8 * (rows.next_year_hits - naive).abs().median()
 
 
-def test_both_sides_of_the_ablation_beat_the_mean(spark, sample_data, known):
-    rows = forecasts.slump_feature_ablation(spark, sample_data).toPandas()
+def test_both_sides_of_the_ablation_beat_the_mean(spark, data_dir, known):
+    rows = forecasts.slump_feature_ablation(spark, data_dir).toPandas()
     assert sorted(rows.batter) == sorted(known.batter[known.split == "test"])
     assert not rows.predicted_full.equals(rows.predicted_totals)
     for predicted in (rows.predicted_full, rows.predicted_totals):
@@ -101,8 +109,8 @@ def test_both_sides_of_the_ablation_beat_the_mean(spark, sample_data, known):
         assert_sound(predicted, rows.next_year_hits, training_labels, beats_mean_by=0.8)
 
 
-def test_the_search_chooses_the_lowest_validation_error(spark, sample_data, known):
-    rows = forecasts.forest_settings_search(spark, sample_data).toPandas()
+def test_the_search_chooses_the_lowest_validation_error(spark, data_dir, known):
+    rows = forecasts.forest_settings_search(spark, data_dir).toPandas()
     season = known.mlb_season.max() - 1
     train = known.next_year_hits[known.mlb_season < season]
     validation = known.next_year_hits[known.mlb_season == season]
@@ -113,15 +121,15 @@ def test_the_search_chooses_the_lowest_validation_error(spark, sample_data, know
     assert list(rows.median_error[rows.chosen]) == [rows.median_error.min()]
 
 
-def test_the_scorecard_agrees_with_each_forecast_on_its_own(spark, sample_data, known):
+def test_the_scorecard_agrees_with_each_forecast_on_its_own(spark, data_dir, known):
     train, test = (known[known.split == name] for name in ("train", "test"))
     misses = {
-        "forest": forecasts.forecast_next_season(spark, sample_data).toPandas().residual.dropna(),
-        "ridge": forecasts.linear_forecast(spark, sample_data).toPandas().residual.dropna(),
+        "forest": forecasts.forecast_next_season(spark, data_dir).toPandas().residual.dropna(),
+        "ridge": forecasts.linear_forecast(spark, data_dir).toPandas().residual.dropna(),
         "same_hits": (test.next_year_hits - test.hits).abs(),
         "earlier_mean": (test.next_year_hits - train.next_year_hits.mean()).abs(),
     }
-    scorecard = tuples(forecasts.forecast_scorecard(spark, sample_data))
+    scorecard = tuples(forecasts.forecast_scorecard(spark, data_dir))
 
     assert [method for method, *_ in scorecard] == sorted(misses)
     for method, *errors in scorecard:
@@ -130,16 +138,14 @@ def test_the_scorecard_agrees_with_each_forecast_on_its_own(spark, sample_data,
         assert errors == pytest.approx(expected)
 
 
-def test_importances_cover_every_feature(spark, sample_data):
-    rows = forecasts.forest_feature_importance(spark, sample_data).toPandas().set_index("feature")
+def test_importances_cover_every_feature(spark, data_dir):
+    rows = forecasts.forest_feature_importance(spark, data_dir).toPandas().set_index("feature")
     assert sorted(rows.index) == sorted(STUDY.features)
     assert rows.importance.sum() == pytest.approx(1)
     assert rows.error_increase["hits"] > 0
 
 
-@pytest.mark.parametrize("tables", ["sample_data", "odd_data"])
-def test_the_linear_forecast_equals_a_direct_least_squares_fit(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_the_linear_forecast_equals_a_direct_least_squares_fit(spark, data_dir):
     table = run_sql(data_dir, TRAINING_TABLE).to_pandas().assign(one=1.0)
     terms = ["one", *STUDY.features]
     train, test = table.query("split == 'train'").dropna(), table.query("split == 'test'")
@@ -153,15 +159,15 @@ def test_the_linear_forecast_equals_a_direct_least_squares_fit(spark, request, t
     assert predicted == pytest.approx(dict(zip(test.batter, test[terms] @ weights)), rel=1e-9)
 
 
-def test_profile_clusters_have_converged(spark, sample_data):
-    clustered = forecasts.batter_profile_clusters(spark, sample_data)
+def test_profile_clusters_have_converged(spark, data_dir):
+    clustered = forecasts.batter_profile_clusters(spark, data_dir)
     rates = f"""
         SELECT mlb_season, batter, hits / games AS hits_rate, strikeouts / games AS strikeouts_rate,
                hits_slump_count / games AS hits_slump_rate,
                strikeouts_slump_count / games AS strikeouts_slump_rate
         FROM ({BATTER_FEATURES}) NATURAL JOIN ({SEASON_TOTALS}) WHERE games >= 10
     """
-    assert_matches_sql(clustered.drop("cluster"), sample_data, rates)
+    assert_matches_sql(clustered.drop("cluster"), data_dir, rates)
 
     rows = clustered.toPandas()
     points = rows.filter(like="_rate")

@@ -9,6 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,64 +28,66 @@ from slumpcast.workspace import materialize
 ROWS_PER_SHUFFLED_POOL = 10_000
 
 
-def _with_label(rows: DataFrame, study: Study) -> DataFrame:
+def _labelled_only(rows: DataFrame, study: Study) -> DataFrame:
     return rows.where(F.col(study.label).isNotNull())
 
 
 def train_and_test(labelled: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
     """The labelled rows of the training periods, and those of the test period."""
-    table = _with_label(split_by_period(labelled, study.panel.period), study)
+    table = _labelled_only(split_by_period(labelled, study.panel.period), study)
     return rows_of_split(table, TRAIN), rows_of_split(table, TEST)
 
 
-def _forecast_period(
-    labelled: DataFrame, study: Study, period: int | None, train_rows: int, settings: ForestSettings
-) -> DataFrame:
+class _Trial(NamedTuple):
+    """A period to score, the number of labelled rows before it, and the forest to grow on them."""
+
+    period: int | None
+    train_rows: int
+    settings: ForestSettings
+
+
+def _trials(labelled: DataFrame, study: Study, settings: ForestSettings) -> list[_Trial]:
+    """A trial for every period that can have labels, earliest first; the last is the test."""
+    figures = period_figures(labelled, study.panel.period, labels=F.count(study.label))
+    labels_before = accumulate((row.labels for row in figures.values()), initial=0)
+    return [_Trial(period, rows, settings) for period, rows in zip(figures, labels_before)][:-1]
+
+
+def _run_trial(labelled: DataFrame, study: Study, trial: _Trial) -> DataFrame:
     """The labelled rows of one period, scored by a forest that knows only earlier ones."""
-    rows, when = _with_label(labelled, study), F.col(study.panel.period)
-    model = fit_forest(rows.where(when < period), study.features, study.label, settings)
-    scored = with_residual(predict(model, rows.where(when == period)), study.label)
-    return scored.withColumns(
+    rows, period = _labelled_only(labelled, study), F.col(study.panel.period)
+    earlier, own = rows.where(period < trial.period), rows.where(period == trial.period)
+    model = fit_forest(earlier, study.features, study.label, trial.settings)
+    return with_residual(predict(model, own), study.label).withColumns(
         {
-            "trees": F.lit(settings.trees),
-            "max_depth": F.lit(settings.max_depth),
-            "train_rows": F.lit(train_rows).cast("long"),
+            "trees": F.lit(trial.settings.trees),
+            "max_depth": F.lit(trial.settings.max_depth),
+            "train_rows": F.lit(trial.train_rows).cast("long"),
         }
     )
 
 
-def _labels_before(labelled: DataFrame, study: Study) -> dict[int, int]:
-    """For every period, the number of labelled rows in earlier ones."""
-    figures = period_figures(labelled, study.panel.period, labels=F.count(study.label))
-    return dict(zip(figures, accumulate((row.labels for row in figures.values()), initial=0)))
-
-
-def _run_trials(
-    labelled: DataFrame, study: Study, trials: Sequence[tuple[int, int, ForestSettings]]
-) -> DataFrame:
-    """Run :func:`_forecast_period` for each trial that has rows to train on, and append them."""
-    jobs = [
-        partial(_forecast_period, labelled, study, period, train_rows, settings)
-        for period, train_rows, settings in trials
-        if train_rows
-    ]
-    if not jobs:
-        return _forecast_period(labelled, study, None, 0, ForestSettings())
+def _run_trials(labelled: DataFrame, study: Study, trials: Sequence[_Trial]) -> DataFrame:
+    """Run the trials that have rows to train on, and append their results."""
+    runnable = [trial for trial in trials if trial.train_rows]
+    if not runnable:
+        # A trial of no period has the right columns and no rows.
+        return _run_trial(labelled, study, _Trial(None, 0, ForestSettings()))
+    jobs = [partial(_run_trial, labelled, study, trial) for trial in runnable]
     return stack(side_by_side(labelled.sparkSession, jobs))
 
 
 def backtest(labelled: DataFrame, study: Study, settings: ForestSettings) -> DataFrame:
     """Replay the forecast period by period, with a new forest each time."""
-    scorable = list(_labels_before(labelled, study).items())[:-1]
-    return _run_trials(labelled, study, [(*period, settings) for period in scorable])
+    return _run_trials(labelled, study, _trials(labelled, study, settings))
 
 
 def validate_settings(
     labelled: DataFrame, study: Study, candidates: Sequence[ForestSettings]
 ) -> DataFrame:
     """Each candidate's predictions for the period before the test period."""
-    validation = list(_labels_before(labelled, study).items())[-3:-2]
-    trials = [(*period, settings) for period in validation for settings in candidates]
+    validation = _trials(labelled, study, ForestSettings())[-2:-1]
+    trials = [trial._replace(settings=settings) for trial in validation for settings in candidates]
     return _run_trials(labelled, study, trials)
 
 

@@ -27,7 +27,7 @@ def over_means(
     panel: Panel,
     metrics: Sequence[str],
     steps: SeriesSteps,
-    mode: Mode = Mode.ENTITY,
+    mode: Mode | str = Mode.ENTITY,
 ) -> DataFrame:
     """Add running means to every series, however long, and go on with ``steps``."""
     if unknown := sorted(set(metrics) - (set(sessions.columns) - set(panel.keys))):
@@ -35,9 +35,10 @@ def over_means(
     sessions = sessions.select(*panel.keys, *metrics).fillna(0, subset=list(metrics))
     # With one session a day, the calendar keeps every series short.
     all_short = panel.session is None
-    if mode is Mode.LITERAL or not all_short:
+    table_wide = Mode(mode) is Mode.LITERAL
+    if table_wide or not all_short:
         sessions = materialize(sessions)
-    before = runs.totals_before(sessions, panel, metrics) if mode is Mode.LITERAL else None
+    before = runs.totals_before(sessions, panel, metrics) if table_wide else None
 
     def compute(rows: DataFrame, series: Groups) -> DataFrame:
         return steps(runs.expanding_means(rows, series, panel.order, metrics, before), series)
@@ -63,12 +64,12 @@ def _flagged(
 
 
 def numbered_runs(
-    sessions: DataFrame, panel: Panel, rules: Sequence[Rule], mode: Mode
+    sessions: DataFrame, panel: Panel, rules: Sequence[Rule], mode: Mode | str
 ) -> DataFrame:
     """Every session with all columns that the steps of the runs module add."""
-    if mode is Mode.LITERAL:
-        return runs.literal_run_ids(_flagged(sessions, panel, rules, mode), rules)
-    return _flagged(sessions, panel, rules, mode, runs.run_starts, runs.run_ids)
+    if Mode(mode) is Mode.LITERAL:
+        return runs.literal_run_ids(_flagged(sessions, panel, rules, Mode.LITERAL), rules)
+    return _flagged(sessions, panel, rules, Mode.ENTITY, runs.run_starts, runs.run_ids)
 
 
 def slump_detail(
@@ -76,7 +77,7 @@ def slump_detail(
 ) -> DataFrame:
     """Every session with its position and, per rule, metric, mean, threshold, flag and run id."""
     shown = [name for r in rules for name in (r.metric, r.mean, r.threshold, r.flag, r.run_id)]
-    numbered = numbered_runs(sessions, panel, rules, Mode(mode))
+    numbered = numbered_runs(sessions, panel, rules, mode)
     return numbered.select(*panel.keys, POSITION, *dict.fromkeys(shown))
 
 

@@ -36,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing has used yet; it is logged, to be found later."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/slumpcast/{purpose}-{uuid.uuid4().hex}"
     log.info("writing to %s", folder)
     return folder
 

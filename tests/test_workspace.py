@@ -26,7 +26,7 @@ def session(master, settings):
 
 def test_a_cluster_uses_the_folder_that_it_names():
     cluster = session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert workspace.new_folder(cluster, "report").startswith("hdfs:///shared/report-")
+    assert workspace.new_folder(cluster, "report").startswith("hdfs:///shared/slumpcast/report-")
     assert cluster.sparkContext.folder == "hdfs:///shared/"
 
 

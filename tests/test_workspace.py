@@ -5,6 +5,9 @@ import pytest
 
 from slumpcast import workspace
 from slumpcast.parallel import side_by_side
+from slumpcast.plans.form import slump_detail_literal
+from slumpcast.plans.form_sql import LITERAL_SLUMP_DETAIL
+from tests.support import assert_matches_sql
 
 
 class StandInContext:
@@ -49,6 +52,18 @@ def test_materialized_rows_are_read_from_shared_storage(spark):
     assert stored.count() == 5
 
 
+def test_a_result_outlives_everything_that_executors_hold(spark, odd_data, as_if_huge):
+    detail = slump_detail_literal(spark, odd_data)
+
+    context = spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+    assert_matches_sql(detail, odd_data, LITERAL_SLUMP_DETAIL)
+
+
 def test_jobs_side_by_side_keep_their_order_and_their_failures(spark):
     assert side_by_side(spark, [spark.range(n).count for n in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):

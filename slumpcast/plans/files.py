@@ -49,8 +49,7 @@ def files_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_play_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that would fail a strict load, with the reason: width, integer or date."""
     lines = yearly.expected_lines(load(spark, data_dir, "play_lines"), EXPECTED_FILES)
-    parsed = records.parse_plays(lines, listed_fields(spark, data_dir))
-    rejected = records.bad_lines(parsed, origin=["line_id", "file_name"])
+    rejected = records.bad_lines(lines, listed_fields(spark, data_dir))
     return set_aside(rejected, new_folder(spark, "quarantine"))
 
 

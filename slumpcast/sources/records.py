@@ -30,6 +30,10 @@ _QUOTED = r'(?:"[^"]*+")++'
 _FIELD = rf'(?>{_QUOTED}|[^",]*+)'
 _INTEGER = r"\A-?[0-9]++\z"
 
+# Values that need no closer look: up to nine digits, and an id dated up to a month's 28th.
+_PLAIN_INTEGER = r"[0-9]{0,9}+"
+_PLAIN_ID = r"\w{3}[12][0-9]{3}(?:0[1-9]|1[0-2])(?:0[1-9]|1[0-9]|2[0-8])\w*+"
+
 
 def field_count(line: Column) -> Column:
     """The number of fields on a line: one more than its commas outside quotes."""
@@ -76,9 +80,9 @@ def parse_plays(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return with_game_date(split_fields(lines, names)).withColumns({REASON: reason, **integers})
 
 
-def good_lines(parsed: DataFrame) -> DataFrame:
-    """The plays of the good lines."""
-    return parsed.where(F.col(REASON).isNull()).drop(LINE, REASON)
+def good_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The good lines, with their typed fields, date and season in place of their text."""
+    return parse_plays(lines, names).where(F.col(REASON).isNull()).drop(LINE, REASON)
 
 
 def is_bad() -> Column:
@@ -86,6 +90,18 @@ def is_bad() -> Column:
     return F.col(REASON) != "empty"
 
 
-def bad_lines(parsed: DataFrame, origin: Sequence[str]) -> DataFrame:
-    """The bad lines: the ``origin`` columns that say where each came from, reason and text."""
-    return parsed.where(is_bad()).select(*origin, REASON, LINE)
+def _is_plainly_good(names: Sequence[str]) -> Column:
+    """A quick test that most good lines pass and no bad one does."""
+    patterns = dict.fromkeys(INTEGER_FIELDS, _PLAIN_INTEGER)
+    patterns["game_id"] = f'(?:"{_PLAIN_ID}"|{_PLAIN_ID})'
+    record = ",".join(patterns.get(name, _FIELD) for name in names)
+    return F.col(LINE).rlike(rf"\A{record}\z")
+
+
+def bad_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lines that are neither good nor empty, with their ``reason`` before their text.
+
+    Only the few lines that are not plainly good are split into fields.
+    """
+    doubtful = parse_plays(lines.where(~_is_plainly_good(names)), names)
+    return doubtful.where(is_bad()).select(*lines.drop(LINE).columns, REASON, LINE)

@@ -99,12 +99,11 @@ def load_plays(
         line_counts,
         *(F.count_if(F.col(FILE_YEAR) == year).alias(str(year)) for year in files.paths),
     )
-    bad = records.bad_lines(records.parse_plays(counted, names), origin=[FILE_YEAR])
-    rejected = set_aside(bad, quarantine)
+    rejected = set_aside(records.bad_lines(counted, names), quarantine)
     _require_listed_width(rejected, line_counts, len(names))
     if strict:
         require_none(rejected, quarantine)
-    plays = records.good_lines(records.parse_plays(lines, names))
+    plays = records.good_lines(lines, names)
     return front_columns(plays, [name for name in plays.columns if name != FILE_YEAR])
 
 

@@ -41,17 +41,32 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark):
         "AAA201013310,1,a": "date",
         "NA,1,a": "date",
     }
-    parsed = records.parse_plays(lines(spark, reasons), NAMES)
+    delivered = lines(spark, reasons)
+    parsed = records.parse_plays(delivered, NAMES)
 
     assert [reason for _, reason in tuples(parsed, "n", "reason")] == list(reasons.values())
-    assert records.bad_lines(parsed, ["n"]).count() == 11
-    assert tuples(records.good_lines(parsed)) == [
+    assert records.bad_lines(delivered, NAMES).count() == 11
+    assert tuples(records.good_lines(delivered, NAMES)) == [
         (0, "AAA201004050", 1, 'a, "b" \\', dt.date(2010, 4, 5), 2010),
         (1, "AAA201004050", -(2**31), None, dt.date(2010, 4, 5), 2010),
         (2, "AAA201004050", None, "x", dt.date(2010, 4, 5), 2010),
     ]
 
 
+def test_the_quick_test_for_good_lines_lets_no_bad_one_through(spark):
+    good = '"AAA201104050",123456789,"a"'
+    texts = [f"AAA{year}{day:04}0,1," for year in ("0000", "2011") for day in range(1400)]
+    texts += [
+        good[:place] + character + good[place + replaced :]
+        for place in range(len(good) + 1)
+        for character in ["", *'",9- x٣']
+        for replaced in (0, 1)
+    ]
+    delivered = lines(spark, texts)
+    fully_checked = records.parse_plays(delivered, NAMES).where(records.is_bad())
+    assert tuples(records.bad_lines(delivered, NAMES), "n") == tuples(fully_checked, "n")
+
+
 @given(st.lists(st.tuples(*[st.text('",\\ #NA\0é')] * 3), min_size=30))
 def test_fields_come_back_as_the_text_they_stand_for(spark, rows):
     fields = records.split_fields(lines(spark, map(csv_line, rows)), ["a", "b", "c"])

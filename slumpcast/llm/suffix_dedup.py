@@ -181,7 +181,8 @@ def _sample_splitters(texts: DataFrame, length: int, bucket_bytes: int) -> np.nd
     chosen = texts.where(first < windows).select(F.explode(sampled).alias("text"))
     sample = materialize(map_texts(chosen, anchored, "leading binary"))
     ordered = sample.repartitionByRange(math.ceil(n_buckets / BUCKETS_PER_SAMPLE_TASK), "leading")
-    place = F.monotonically_increasing_id() % SAMPLES_PER_BUCKET
+    # Each range counts from another number, so that even short ranges yield their share.
+    place = (F.monotonically_increasing_id() + F.spark_partition_id()) % SAMPLES_PER_BUCKET
     splitters = ordered.sortWithinPartitions("leading").where(place == SAMPLES_PER_BUCKET - 1)
     return np.sort(np.array(splitters.toArrow()["leading"].to_pylist(), f"S{LEADING_BYTES}"))
 

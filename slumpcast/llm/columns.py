@@ -93,6 +93,14 @@ def merged_spans(starts: Column, ends: Column, size: Column) -> Column:
     return let(gaps, lambda gap: gaps_between(gap["start"], gap["end"], size))
 
 
+def union_by_row(spans: DataFrame, *aggregates: Column) -> DataFrame:
+    """From rows with ``start`` and ``end``, the merged ``spans`` of each ``ROW_KEY``."""
+    distinct = F.collect_set(F.struct("start", "end")).alias("spans")
+    starts, ends = F.col("spans.start"), F.col("spans.end")
+    gathered = spans.groupBy(*ROW_KEY).agg(distinct, *aggregates)
+    return gathered.withColumn("spans", merged_spans(starts, ends, F.array_max(ends)))
+
+
 def total_length(spans: Column) -> Column:
     """The summed length of spans that do not overlap."""
     zero = F.lit(0).cast("long")

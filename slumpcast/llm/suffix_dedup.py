@@ -34,8 +34,8 @@ from slumpcast.llm.columns import (
     gaps_between,
     keyed_rows,
     let,
-    merged_spans,
     row_key,
+    union_by_row,
     utf8,
 )
 from slumpcast.llm.suffix_sort import LEADING_BYTES, anchor_runs, equal_windows
@@ -105,14 +105,11 @@ def remove_repeats(
 def _with_repeats(docs: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     if not LEADING_BYTES <= length <= MAX_LENGTH:
         raise ValueError(f"length must be from {LEADING_BYTES} to {MAX_LENGTH}, not {length}")
-    spans = _repeated_spans(docs, length, bucket_bytes)
-    by_document = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("all"))
-    found = F.coalesce("all", F.array())
-    size = F.octet_length(utf8("row.text")).cast("long")
+    by_document = union_by_row(_repeated_spans(docs, length, bucket_bytes))
     rows = lookup(keyed_rows(docs, "text"), by_document, ROW_KEY).select(
         "row",
-        size.alias("n_bytes"),
-        merged_spans(found["start"], found["end"], size).alias("removed"),
+        F.octet_length(utf8("row.text")).cast("long").alias("n_bytes"),
+        F.coalesce("spans", F.array()).alias("removed"),
     )
 
     def pieces(data: Column) -> Column:

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from slumpcast.learning.forest import in_repeatable_layout
 from slumpcast.workspace import materialize
 
-MAX_ITERATIONS = 300
+MAX_ITERATIONS = 5_000
 TOLERANCE = 1e-4
 
 
 def assign_clusters(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
-    """Add a ``cluster`` from 0 to ``k - 1``, iterating until the centres stop moving."""
+    """Add a ``cluster`` from 0 to ``k - 1``, iterating until the centres stop moving.
+
+    Raises:
+        RuntimeError: if that takes ``MAX_ITERATIONS`` or more.
+    """
     rows = materialize(rows)
     point = F.struct(*features)
     count, points_differ = rows.agg(F.count("*"), F.min(point) < F.max(point)).first()
@@ -36,4 +40,6 @@ def assign_clusters(rows: DataFrame, features: Sequence[str], k: int, seed: int
         solver="row",
     )
     model = k_means.fit(assembler.transform(in_repeatable_layout(rows, count)))
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"k-means did not converge in under {MAX_ITERATIONS} iterations")
     return model.transform(assembler.transform(rows)).drop("_vector")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from slumpcast.learning import PREDICTION
 
 MIN_TRAINING_PARTITIONS = 4
 ROWS_PER_TRAINING_PARTITION = 200_000
-# From fewer rows, MLlib may draw an empty sample for a tree, which then always predicts 0.
-MIN_ROWS_TO_RESAMPLE = 20
+# Where in each feature's range a tree can always split, however few rows lie above.
+TAIL_EDGES = (1 / 2, 1 / 16)
 
 log = logging.getLogger(__name__)
 
@@ -53,35 +54,75 @@ def in_repeatable_layout(rows: DataFrame, count: int) -> DataFrame:
 def fit_forest(
     train: DataFrame, features: Sequence[str], label: str, settings: ForestSettings
 ) -> PipelineModel | None:
-    """Fit on the rows that have every feature and a label; ``None`` if there are none."""
+    """Fit on the rows that have every feature and a label; ``None`` if there are none.
+
+    Predictions are held within the range of the training labels. That matters only with very few
+    rows, where MLlib may draw an empty sample for a tree, which then always predicts 0.
+    """
     complete = train.where(all_present([*features, label]))
-    count = complete.count()
+    extremes = (F.array(F.min(name), F.max(name)) for name in [label, *features])
+    count, (lowest, highest), *ranges = complete.agg(F.count("*"), *extremes).first()
     log.info("fitting %s on %d rows", settings, count)
     if count == 0:
         return None
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_vector", handleInvalid="keep")
+    edges = _tail_edges(features, ranges)
+    tails = Bucketizer(
+        inputCols=[_feature_of(flag) for flag in edges],
+        outputCols=list(edges),
+        splitsArray=[[-math.inf, edge, math.inf] for edge in edges.values()],
+        handleInvalid="keep",
+    )
+    inputs = [*edges, *features]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="_vector", handleInvalid="keep")
     forest = RandomForestRegressor(
         featuresCol="_vector",
         labelCol=label,
-        predictionCol="_prediction",
+        predictionCol="_mean_of_trees",
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         featureSubsetStrategy="all",
-        bootstrap=count >= MIN_ROWS_TO_RESAMPLE,
         seed=settings.seed,
     )
-    return Pipeline(stages=[assembler, forest]).fit(in_repeatable_layout(complete, count))
+    held = f"least(greatest(_mean_of_trees, double('{lowest}')), double('{highest}'))"
+    in_range = SQLTransformer(statement=f"SELECT *, {held} AS _prediction FROM __THIS__")
+    stages = [assembler, forest, in_range]
+    pipeline = Pipeline(stages=[tails, *stages] if edges else stages)
+    return pipeline.fit(in_repeatable_layout(complete, count))
+
+
+def _tail_edges(features: Sequence[str], ranges: Sequence[Sequence[float]]) -> dict[str, float]:
+    """The ``TAIL_EDGES`` of the features that vary, under the names of flags for passing them.
+
+    MLlib splits numbers only at quantiles of a sample, so an entity far larger than the rest would
+    share a leaf, and its label, with the largest ordinary ones. Flags are categories, which it
+    always tries. Of equally good splits it takes the first, so the furthest edges come first.
+    """
+    return {
+        f"_tail{number}_{name}": float(low) + share * float(high - low)
+        for number, share in enumerate(TAIL_EDGES)
+        for name, (low, high) in zip(features, ranges)
+        if low < high
+    }
+
+
+def _feature_of(name: str) -> str:
+    return re.sub(r"^_tail\d_", "", name)
 
 
 def feature_names(model: PipelineModel) -> list[str]:
     """The features that a fitted or reloaded forest expects."""
-    return model.stages[0].getInputCols()
+    *_, assembler, _, _ = model.stages
+    return [name for name in assembler.getInputCols() if name == _feature_of(name)]
 
 
 def split_importances(model: PipelineModel) -> dict[str, float]:
-    """Each feature's share of the variance that the forest's splits remove."""
-    return dict(zip(feature_names(model), model.stages[-1].featureImportances.toArray().tolist()))
+    """Each feature's share of the variance that splits on it, or on its flags, remove."""
+    *_, assembler, forest, _ = model.stages
+    shares = dict.fromkeys(feature_names(model), 0.0)
+    for name, share in zip(assembler.getInputCols(), forest.featureImportances.toArray().tolist()):
+        shares[_feature_of(name)] += share
+    return shares
 
 
 def predict(model: PipelineModel | None, rows: DataFrame, into: str = PREDICTION) -> DataFrame:

@@ -23,6 +23,8 @@ from slumpcast.operators.skew import hot_keys, lookup
 from slumpcast.workspace import materialize
 
 LOOK_BACK_BLOCK_ROWS = 8_192
+# Blocks reach tasks by hash, which is even only if there are many more blocks than tasks.
+TOTALS_BLOCK_ROWS = 2**16
 
 Amounts = Mapping[str, Column]
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -143,16 +145,16 @@ class LargeGroups(Groups):
         """Sum within each block, and add what the blocks before it carry in."""
         overall = overall or {}
         # Range bounds are sampled anew for each plan, so block numbers are stored before use.
-        ranges = df.repartitionByRange(*self.by, *order)
-        numbered = ranges.withColumns({"_block": F.spark_partition_id(), "_all": F.lit(0)})
-        blocks = materialize(numbered)
+        ranges = df.repartitionByRange(*self.by, *order).sortWithinPartitions(*self.by, *order)
+        number = F.expr(f"monotonically_increasing_id() div {TOTALS_BLOCK_ROWS}")
+        blocks = materialize(ranges.withColumns({"_block": number, "_all": F.lit(0)}))
         group = self.by or ["_all"]
         block = SmallGroups([*group, "_block"])
 
         block_sums = blocks.groupBy(*block.by).agg(
             *(F.sum(amount).alias(name) for name, amount in {**to_date, **overall}.items())
         )
-        # This window sees one row per block: no more than there are shuffle partitions.
+        # This window sees only one row per block.
         chain = Window.partitionBy(*group).orderBy("_block")
         earlier = chain.rowsBetween(Window.unboundedPreceding, -1)
         whole = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,7 +1,8 @@
 """Slumps and streaks: runs of sessions whose running mean is in a tail of its own series.
 
-Every function takes one row per entity and session, with no null keys, as
-:func:`~slumpcast.operators.aggregate.session_totals` makes them. A missing metric counts as 0.
+Every function first sums the rows of each entity and session, and drops those with a null key.
+A missing metric counts as 0. Totals that come straight from an aggregation are not shuffled for
+that; for stored ones, ``summed=True`` vouches that there is nothing to do.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from slumpcast.functions import map_codes, ratio
 from slumpcast.operators import runs
+from slumpcast.operators.aggregate import session_totals
 from slumpcast.operators.groups import Groups, SmallGroups, apply_by_size
 from slumpcast.operators.runs import IS_LAST, POSITION
 from slumpcast.spec import Mode, Panel, Rule, mean_column, metrics_of
@@ -28,10 +30,13 @@ def over_means(
     metrics: Sequence[str],
     steps: SeriesSteps,
     mode: Mode | str = Mode.ENTITY,
+    summed: bool = False,
 ) -> DataFrame:
     """Add running means to every series, however long, and go on with ``steps``."""
     if unknown := sorted(set(metrics) - (set(sessions.columns) - set(panel.keys))):
         raise ValueError(f"unknown metrics {unknown}; the table has {sessions.columns}")
+    if not summed:
+        sessions = session_totals(sessions, panel, {name: {name: "sum"} for name in metrics})
     sessions = sessions.select(*panel.keys, *metrics).fillna(0, subset=list(metrics))
     # With one session a day, the calendar keeps every series short.
     all_short = panel.session is None
@@ -49,7 +54,12 @@ def over_means(
 
 
 def _flagged(
-    sessions: DataFrame, panel: Panel, rules: Sequence[Rule], mode: Mode, *further: Callable
+    sessions: DataFrame,
+    panel: Panel,
+    rules: Sequence[Rule],
+    mode: Mode,
+    *further: Callable,
+    summed: bool = False,
 ) -> DataFrame:
     """Flag the sessions by ``rules`` and apply ``further`` steps from the runs module."""
     if not rules or len({rule.name for rule in rules}) < len(rules):
@@ -60,16 +70,18 @@ def _flagged(
             rows = step(rows, series, rules)
         return rows
 
-    return over_means(sessions, panel, metrics_of(rules), steps, mode)
+    return over_means(sessions, panel, metrics_of(rules), steps, mode, summed)
 
 
 def numbered_runs(
-    sessions: DataFrame, panel: Panel, rules: Sequence[Rule], mode: Mode | str
+    sessions: DataFrame, panel: Panel, rules: Sequence[Rule], mode: Mode | str, summed: bool = False
 ) -> DataFrame:
     """Every session with all columns that the steps of the runs module add."""
     if Mode(mode) is Mode.LITERAL:
-        return runs.literal_run_ids(_flagged(sessions, panel, rules, Mode.LITERAL), rules)
-    return _flagged(sessions, panel, rules, Mode.ENTITY, runs.run_starts, runs.run_ids)
+        flagged = _flagged(sessions, panel, rules, Mode.LITERAL, summed=summed)
+        return runs.literal_run_ids(flagged, rules)
+    steps = (runs.run_starts, runs.run_ids)
+    return _flagged(sessions, panel, rules, Mode.ENTITY, *steps, summed=summed)
 
 
 def slump_detail(
@@ -82,19 +94,24 @@ def slump_detail(
 
 
 def slump_features(
-    sessions: DataFrame, panel: Panel, rules: Sequence[Rule], mode: Mode | str = Mode.ENTITY
+    sessions: DataFrame,
+    panel: Panel,
+    rules: Sequence[Rule],
+    mode: Mode | str = Mode.ENTITY,
+    summed: bool = False,
 ) -> DataFrame:
     """One row per series: metric totals and, per rule, the count, days and mean length of runs."""
     if Mode(mode) is Mode.LITERAL:
-        marked = numbered_runs(sessions, panel, rules, Mode.LITERAL)
+        marked = numbered_runs(sessions, panel, rules, Mode.LITERAL, summed)
     else:
-        marked = _flagged(sessions, panel, rules, Mode.ENTITY, runs.run_starts)
+        marked = _flagged(sessions, panel, rules, Mode.ENTITY, runs.run_starts, summed=summed)
     return runs.run_summary(marked, panel.series, rules)
 
 
 def mode_comparison(sessions: DataFrame, panel: Panel, rules: Sequence[Rule]) -> DataFrame:
     """Per period and metric: the runs and days of each mode, and the series that they agree on."""
-    stored = materialize(sessions)
+    sums = {name: {name: "sum"} for name in metrics_of(rules)}
+    stored = materialize(session_totals(sessions, panel, sums))
 
     def counts(mode: Mode) -> DataFrame:
         def entry(rule: Rule) -> Column:
@@ -102,7 +119,7 @@ def mode_comparison(sessions: DataFrame, panel: Panel, rules: Sequence[Rule]) ->
             metric = F.lit(rule.metric).alias("metric")
             return F.struct(metric, count.alias(f"{mode}_count"), days.alias(f"{mode}_days"))
 
-        features = slump_features(stored, panel, rules, mode)
+        features = slump_features(stored, panel, rules, mode, summed=True)
         return features.select(*panel.series, F.inline(F.array(*map(entry, rules))))
 
     both = counts(Mode.ENTITY).join(counts(Mode.LITERAL), [*panel.series, "metric"])
@@ -191,7 +208,9 @@ def threshold_sweep(
     )
 
 
-def current_slumps(sessions: DataFrame, panel: Panel, rules: Sequence[Rule]) -> DataFrame:
+def current_slumps(
+    sessions: DataFrame, panel: Panel, rules: Sequence[Rule], summed: bool = False
+) -> DataFrame:
     """Where each series stands after its last session.
 
     Per rule: the mean, the threshold and the length of the run still going on, 0 if none is.
@@ -205,7 +224,8 @@ def current_slumps(sessions: DataFrame, panel: Panel, rules: Sequence[Rule]) ->
             F.max(rule.threshold).alias(f"{rule.metric}_threshold"),
             (length - last_unflagged).alias(f"{rule.name}_sessions"),
         ]
-    return _flagged(sessions, panel, rules, Mode.ENTITY).groupBy(*panel.series).agg(*measures)
+    flagged = _flagged(sessions, panel, rules, Mode.ENTITY, summed=summed)
+    return flagged.groupBy(*panel.series).agg(*measures)
 
 
 def rolling_form(sessions: DataFrame, panel: Panel, metrics: Sequence[str], span: int) -> DataFrame:

@@ -11,6 +11,7 @@ from slumpcast.operators import groups, joins, skew
 from slumpcast.session import build_session
 from slumpcast.sources.yearly import YearlyFiles
 from tests import odd_tables
+from tests.support import plan_of
 
 settings.register_profile(
     "spark",
@@ -99,12 +100,29 @@ def session_setting(spark):
     before = {}
 
     def change(key, value):
-        before.setdefault(key, spark.conf.get(key))
+        before.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans of all tables that a test checkpoints, which later plans no longer show."""
+    plans, frames = [], type(spark.range(0))
+    checkpoint = frames.checkpoint
+
+    def recording(df):
+        plans.append(plan_of(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frames, "checkpoint", recording)
+    return plans
 
 
 @pytest.fixture
@@ -113,6 +131,7 @@ def as_if_huge(monkeypatch, session_setting):
     monkeypatch.setattr(skew, "MAX_ROWS_PER_KEY", 4)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(groups, "LOOK_BACK_BLOCK_ROWS", 3)
+    monkeypatch.setattr(groups, "TOTALS_BLOCK_ROWS", 4)
     monkeypatch.setattr(joins, "MAX_INLINE_ENTRIES", 0)
     session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")

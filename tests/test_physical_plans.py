@@ -33,9 +33,11 @@ def game_distribution(spark, data_dir):
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_single_partition_cross_join_or_python(spark, odd_data, at_any_size, query):
-    plan = plan_of(query(spark, odd_data))
-    assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python|Pandas", plan)
+def test_no_single_partition_cross_join_or_python(
+    spark, odd_data, at_any_size, checkpointed_plans, query
+):
+    for plan in [plan_of(query(spark, odd_data)), *checkpointed_plans]:
+        assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python|Pandas", plan)
 
 
 def test_preparing_plays_neither_shuffles_nor_joins(spark, odd_data):
@@ -54,9 +56,14 @@ def test_game_totals_read_four_columns_and_date_only_the_totals(spark, odd_data)
     assert plan.rindex("make_date") < plan.index("Exchange")
 
 
-def test_all_slump_steps_of_all_metrics_share_one_shuffle(spark, odd_data):
-    assert shuffles(plan_of(form.slump_features(spark, odd_data))) == 1
-    assert shuffles(plan_of(form.slump_spells(spark, odd_data))) == 1
+@pytest.mark.parametrize("query", [form.slump_features, form.slump_spells])
+def test_after_the_game_totals_all_slump_steps_of_all_metrics_share_one_shuffle(
+    spark, odd_data, checkpointed_plans, query
+):
+    last_steps = plan_of(query(spark, odd_data))
+    game_totals, hot_key_search = checkpointed_plans
+    assert "Sample" in hot_key_search
+    assert shuffles(game_totals) == shuffles(last_steps) == 1
 
 
 def test_the_longest_slumps_are_cut_down_before_they_are_shuffled(spark, odd_data):

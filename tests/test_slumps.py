@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from slumpcast import Mode, Rule, Study
 from slumpcast.operators import runs, slumps
@@ -164,6 +165,16 @@ def test_a_missing_metric_counts_as_zero(spark):
     assert in_order(detail, "hits_stdt") == [0, 1.5, 1]
 
 
+@pytest.mark.parametrize("mode", Mode)
+def test_games_in_several_rows_and_rows_with_null_keys_change_nothing(two_batters, mode):
+    rows = two_batters.withColumn("hits", F.lit(None))
+    rows = rows.union(two_batters.withColumn("strikeouts", F.lit(0)))
+    for key in BATTERS.keys:
+        rows = rows.union(two_batters.withColumn(key, F.lit(None)))
+    expected = tuples(slumps.slump_features(two_batters, BATTERS, BATTER_SLUMPS, mode, summed=True))
+    assert tuples(slumps.slump_features(rows, BATTERS, BATTER_SLUMPS, mode)) == expected
+
+
 def test_profiles_are_rates_per_session(two_batters):
     assert tuples(slumps.rate_profiles(two_batters, BATTERS, BATTER_SLUMPS)) == [
         (2010, "A", 5, 1.0, 0.6, 0.2, 0.4),

@@ -4,13 +4,14 @@ Within a period, an event's outcome is modelled as the period's mean plus an eff
 plus an effect of the opponent, with a penalty on the squares of all effects. Given the
 opponents' effects, each entity's follows directly. Substituting that leaves a symmetric,
 positive definite system in the opponents' effects alone, which conjugate gradients solve in a
-handful of steps. A step is two joins with the table of matchups, and all periods take it
-together; only a few sums per period leave the cluster.
+handful of steps. A step is two joins with the table of matchups, which stays where it is. All
+periods take it together, and only a few sums per period leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from slumpcast.functions import map_codes
 from slumpcast.operators.aggregate import aggregate, period_figures
 from slumpcast.operators.shape import project, stack
-from slumpcast.operators.skew import fits_broadcast, lookup
+from slumpcast.operators.skew import fits_broadcast, repeated_lookups
 from slumpcast.workspace import materialize
 
 TOLERANCE = 1e-9
@@ -27,17 +28,19 @@ MAX_STEPS = 200
 
 
 class _Side(NamedTuple):
-    """The entities, or the opponents: their key, their totals, and whether those are small."""
+    """The entities, or the opponents: their key, their totals, and a join to their matchups."""
 
     key: list[str]
     totals: DataFrame
-    small: bool
+    with_matchups: Callable[[DataFrame], DataFrame]
 
 
-def _side(matchups: DataFrame, role: str) -> _Side:
+@contextmanager
+def _side(matchups: DataFrame, role: str) -> Iterator[_Side]:
     key = ["period", role]
     totals = materialize(_sum_by(matchups.select(*key, "events", "successes"), key))
-    return _Side(key, totals, fits_broadcast(totals))
+    with repeated_lookups(matchups, key, fits_broadcast(totals)) as join:
+        yield _Side(key, totals, join)
 
 
 def _sum_by(df: DataFrame, key: list[str]) -> DataFrame:
@@ -49,13 +52,11 @@ def _by_period(values: Mapping[int, float]) -> Column:
     return map_codes("period", values, "double")
 
 
-def _meet(
-    matchups: DataFrame, side: _Side, members: DataFrame, value: Column, others: DataFrame
-) -> DataFrame:
+def _meet(side: _Side, members: DataFrame, value: Column, others: DataFrame) -> DataFrame:
     """``others`` with ``met``: the ``value`` of the member met, summed over all their events."""
     key = [name for name in ("period", "entity", "opponent") if name in others.columns]
     values = members.select(*side.key, value.alias("value"))
-    shares = lookup(matchups, values, side.key, "inner", side.small)
+    shares = side.with_matchups(values)
     met = shares.select(*key, (F.col("events") * F.col("value")).alias("met"))
     return _sum_by(stack([others, met]), key)
 
@@ -70,7 +71,7 @@ def _step_and_turn(sums: Row) -> tuple[float, float]:
 
 
 def _opponent_effects(
-    matchups: DataFrame, entities: _Side, opponents: _Side, excess: Column, penalty: float
+    entities: _Side, opponents: _Side, excess: Column, penalty: float
 ) -> DataFrame:
     """Solve for each opponent's ``effect``, scaling each equation by its events plus penalty."""
     weight, met = F.col("events") + penalty, F.col("met")
@@ -89,11 +90,11 @@ def _opponent_effects(
         values = {"effect": new_effect, "residual": left, "direction": left / weight + kept}
         return rows.select(*opponents.key, "events", *(v.alias(n) for n, v in values.items()))
 
-    start = _meet(matchups, entities, entities.totals, excess / weight, opponents.totals)
+    start = _meet(entities, entities.totals, excess / weight, opponents.totals)
     state = advance(materialize(start), F.lit(0.0), excess - met, F.lit(0.0))
     for _ in range(MAX_STEPS):
-        echo = _meet(matchups, opponents, state, direction, entities.totals)
-        state = materialize(_meet(matchups, entities, echo, met / weight, state))
+        echo = _meet(opponents, state, direction, entities.totals)
+        state = materialize(_meet(entities, echo, met / weight, state))
         sums = period_figures(state, "period", **progress)
         steps, turns = zip(*map(_step_and_turn, sums.values()))
         step, turn = _by_period(dict(zip(sums, steps))), _by_period(dict(zip(sums, turns)))
@@ -118,16 +119,16 @@ def opponent_adjusted_rates(
     counts = {outcome: {"events": "count", "successes": "sum"}}
     pairs = aggregate(events, list(roles), counts)
     matchups = materialize(project(pairs, pairs.columns, roles))
-    entities, opponents = _side(matchups, "entity"), _side(matchups, "opponent")
-    overall = period_figures(entities.totals, "period", rate=F.sum("successes") / F.sum("events"))
-
-    rated, adjusted = entities.totals, F.lit(None).cast("double")
-    if overall:
-        mean = _by_period({value: row.rate for value, row in overall.items()})
-        excess = F.col("successes") - mean * F.col("events")
-        effects = _opponent_effects(matchups, entities, opponents, excess, penalty)
-        rated = _meet(matchups, opponents, effects, F.col("effect"), entities.totals)
-        adjusted = mean + (excess - F.col("met")) / (F.col("events") + penalty)
+    with _side(matchups, "entity") as entities, _side(matchups, "opponent") as opponents:
+        rate = F.sum("successes") / F.sum("events")
+        overall = period_figures(entities.totals, "period", rate=rate)
+        rated, adjusted = entities.totals, F.lit(None).cast("double")
+        if overall:
+            mean = _by_period({value: row.rate for value, row in overall.items()})
+            excess = F.col("successes") - mean * F.col("events")
+            effects = _opponent_effects(entities, opponents, excess, penalty)
+            rated = materialize(_meet(opponents, effects, F.col("effect"), entities.totals))
+            adjusted = mean + (excess - F.col("met")) / (F.col("events") + penalty)
     rates = {"raw_rate": F.col("successes") / F.col("events"), "adjusted_rate": adjusted}
     shown = ["period", "entity", "events", *rates]
     return project(rated.withColumns(rates), shown, {"period": period, "entity": entity})

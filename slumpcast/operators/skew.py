@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,17 +68,53 @@ def lookup(
     hot = None if left.isStreaming else hot_keys(left, keys)
     if hot is None:
         return left.join(right, keys, how)
+    return _spread(left, hot).join(_copied(right, hot), [*keys, "_salt"], how).drop("_salt")
 
+
+@contextmanager
+def repeated_lookups(
+    left: DataFrame, on: Sequence[str], small: bool
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins a stored ``left`` to one table after another, like :func:`lookup`.
+
+    Unless those tables are ``small``, ``left`` is salted and partitioned once, and cached for the
+    length of the block, so that only they move. A lost part is made again from storage.
+    """
+    keys = list(on)
+    if small:
+        yield lambda right: left.join(F.broadcast(right), keys)
+        return
+    hot = hot_keys(left, keys)
+    if hot is not None:
+        left, keys = _spread(left, hot), [*keys, "_salt"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = left.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+
+    def join(right: DataFrame) -> DataFrame:
+        return dealt.join(right if hot is None else _copied(right, hot), keys).drop("_salt")
+
+    try:
+        # Only once the cache is filled does Spark know how it is partitioned.
+        dealt.count()
+        yield join
+    finally:
+        dealt.unpersist()
+
+
+def _salted(side: DataFrame, hot: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+    keys = hot.drop("_pieces").columns
     hot_names = [f"_hot_{key}" for key in keys]
     is_hot = [column(key).eqNullSafe(column(name)) for key, name in zip(keys, hot_names)]
+    sized = side.join(hot.toDF(*hot_names, "_pieces"), is_hot, "left")
     pieces = F.coalesce("_pieces", F.lit(1))
+    return sized.withColumn("_salt", salt(pieces)).drop(*hot_names, "_pieces")
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.join(hot.toDF(*hot_names, "_pieces"), is_hot, "left")
-        return sized.withColumn("_salt", salt).drop(*hot_names, "_pieces")
 
+def _spread(side: DataFrame, hot: DataFrame) -> DataFrame:
     # Unlike a hash of the row, its partition also parts exact copies; unlike a random number, it
     # is the same when a lost task is run again.
-    spread = salted(left, F.spark_partition_id() % pieces)
-    copies = salted(right, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return _salted(side, hot, lambda pieces: F.spark_partition_id() % pieces)
+
+
+def _copied(side: DataFrame, hot: DataFrame) -> DataFrame:
+    return _salted(side, hot, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))

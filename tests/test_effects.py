@@ -1,5 +1,7 @@
 """The iterative solution must equal a direct solve of the whole least-squares problem."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -40,8 +42,10 @@ def test_adjusted_hit_rates(spark, request, tables):
     assert_solves(opponent_adjusted_hit_rates(spark, data_dir), plays, penalty=100)
 
 
-def test_separate_leagues_a_hot_batter_and_a_season_without_hits(spark, as_if_huge):
-    rows = [(2010, "hot", f"p{i % 3}", int(i % (2 + i % 3) == 0)) for i in range(600)]
+def test_separate_leagues_a_hot_batter_and_a_season_without_hits(
+    spark, as_if_huge, checkpointed_plans
+):
+    rows = [(2010, "hot", f"p{i % 6}", int(i % (2 + i % 3) == 0)) for i in range(600)]
     rows += [(2010, f"b{i % 4}", f"q{i % 3}", int(i % 5 == 0)) for i in range(90)]
     rows += [(2010, "p0", "p0", 1), (2011, "hot", "p0", 0), (2011, "b0", "p1", 0)]
     plays = frame(spark, "mlb_season int, batter string, pitcher string, hit_flag int", rows)
@@ -49,6 +53,10 @@ def test_separate_leagues_a_hot_batter_and_a_season_without_hits(spark, as_if_hu
     rates = opponent_adjusted_rates(plays, *COLUMNS, penalty=0.5)
 
     assert_solves(rates, pd.DataFrame(rows, columns=COLUMNS), penalty=0.5)
+    assert sum("Sample" in plan for plan in checkpointed_plans) == 2
+    steps = [plan for plan in checkpointed_plans if "InMemoryTableScan" in plan]
+    moved = r"Exchange .*\n(.*(Filter|Project) .*\n)*.*InMemoryTableScan"
+    assert len(steps) > 2 and not any(re.search(moved, plan) for plan in steps)
 
 
 def test_the_penalty_must_be_positive(spark):

@@ -60,21 +60,27 @@ def read_lines(spark: SparkSession, files: YearlyFiles) -> DataFrame:
 
 
 def _require_listed_width(rejected: DataFrame, line_counts: Observation, width: int) -> None:
-    """Raise if, in some file, another width is more common than the listed one.
+    """Raise if, in every file that has lines, another width is more common than the listed one.
 
-    Copies of a bad line count once here: a flood of them says nothing about the listing.
+    One file that bears the listing out is enough: the others are then damaged, not the listing.
+    Copies of a bad line count once here, as a flood of them says nothing about the listing.
     """
-    misfits = (
-        rejected.where(F.col(REASON) == "width")
-        .groupBy(FILE_YEAR, records.field_count(F.col(LINE)).alias("width"))
-        .agg(F.count("*").alias("lines"), F.count_distinct(LINE).alias("votes"))
+    misfits = rejected.where(F.col(REASON) == "width")
+    unfit = {year: file.rows for year, file in period_figures(misfits, FILE_YEAR).items()}
+    if not unfit:
+        return
+    lines = {int(year): count for year, count in line_counts.get.items() if count}
+    fitting = {year: count - unfit.get(year, 0) for year, count in lines.items()}
+    if any(2 * fitting[year] >= count for year, count in lines.items()):
+        return
+    widths = misfits.groupBy(FILE_YEAR, records.field_count(F.col(LINE)).alias("width")).agg(
+        F.count_distinct(F.xxhash64(LINE)).alias("votes")
     )
     rival = F.max(F.when(F.col("width") != width, F.struct("votes", "width")))
-    per_file = period_figures(misfits, FILE_YEAR, misfits=F.sum("lines"), rival=rival)
-    for year, file in per_file.items():
-        if file.rival and file.rival.votes > line_counts.get[str(year)] - file.misfits:
-            found = f"the file of {year} has {file.rival.width}"
-            raise DeliveryError(f"the listing has {width} fields, {found}")
+    files = period_figures(widths, FILE_YEAR, rival=rival)
+    if all(file.rival and file.rival.votes > fitting[year] for year, file in files.items()):
+        found = ", ".join(f"the file of {year} has {f.rival.width}" for year, f in files.items())
+        raise DeliveryError(f"the listing has {width} fields, {found}")
 
 
 def load_plays(
@@ -90,7 +96,7 @@ def load_plays(
     anything is returned. A delivery that fails therefore never replaces a good table.
 
     Raises:
-        DeliveryError: if a year is missing, or ``names`` is not as wide as a file.
+        DeliveryError: if a year is missing, or ``names`` is not as wide as any file.
         RejectedRowsError: if ``strict`` and there is a bad line.
     """
     lines = read_lines(spark, files).where(F.col(LINE) != "")

@@ -36,6 +36,7 @@ from slumpcast.spec import Mode
 from slumpcast.streaming import live
 from slumpcast.streaming.feeds import watch_folder, watch_lines
 from slumpcast.streaming.sinks import StreamSettings
+from slumpcast.workspace import OUTPUT_SETTING
 
 LIVE_TABLES = {
     "game-totals": live.game_totals,
@@ -107,7 +108,9 @@ def _score(args: Namespace) -> None:
 
 def _seasons(args: Namespace) -> None:
     """Store the labelled batter-seasons of prepared plays, or add one season to that table."""
-    prepared = baseball.dated(_prepared(args))
+    prepared = _prepared(args)
+    if baseball.SEASON not in prepared.columns:
+        prepared = baseball.dated(prepared)
     if args.add is None:
         updates.store_seasons(prepared, args.table)
     else:
@@ -145,7 +148,10 @@ def _ingest(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = named_queries()[args.name](build_session(args.master), args.data)
+    spark = build_session(args.master)
+    if args.keep_outputs:
+        spark.conf.set(OUTPUT_SETTING, args.keep_outputs)
+    result = named_queries()[args.name](spark, args.data)
     if args.write_to:
         write_table(result, args.write_to, args.format)
     else:
@@ -185,6 +191,7 @@ OPTIONS = {
     "name": {"choices": named_queries(), "metavar": "NAME", "help": "see 'list'"},
     "--data": {"required": True, "help": "folder of <table>.parquet"},
     "--write-to": {"help": "folder for the result; without it, the first rows are shown"},
+    "--keep-outputs": {"help": "folder for the reports, models and tables that the query writes"},
 }
 
 _DELIVERY = "--files --first-year --last-year --listing --glossary --output --strict"
@@ -199,7 +206,7 @@ COMMANDS = {
     "correct": (_correct, "--table --corrections --start-from"),
     "watch": (_watch, "kind --inbox --glossary --output --interval"),
     "ingest": (_ingest, "--inbox --listing --glossary --output --interval"),
-    "query": (_query, "name --data --write-to --format"),
+    "query": (_query, "name --data --write-to --format --keep-outputs"),
     "list": (_list, ""),
 }
 

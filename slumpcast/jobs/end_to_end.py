@@ -8,12 +8,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from slumpcast.jobs.forecast import run_forecast
-from slumpcast.jobs.preparation import Delivery
+from slumpcast.jobs.preparation import Delivery, write_prepared
 from slumpcast.learning.forest import ForestSettings
 from slumpcast.panels import baseball
 from slumpcast.sources import filesystem, yearly
 from slumpcast.sources.sidecars import field_names, read_glossary, read_listing
-from slumpcast.sources.tables import read_table, write_table
+from slumpcast.sources.tables import read_table, retire
 from slumpcast.spec import Mode
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,8 @@ def stored_plays(
         names = field_names(read_listing(spark, delivery.listing))
         glossary = read_glossary(spark, delivery.glossary)
         plays = yearly.load_plays(spark, delivery.files, names, f"{output}/quarantine", strict)
-        write_table(baseball.prepare(plays.drop(yearly.FILE_YEAR), glossary), folder)
+        retire(spark, output, ["combined", "sample", "report"])
+        write_prepared(baseball.prepare(plays.drop(yearly.FILE_YEAR), glossary), output)
         filesystem.write_text(spark, receipt, inputs)
     return read_table(spark, folder)
 

@@ -1,6 +1,6 @@
 """The model job: from session totals to a forecast for the held-out period, on any panel.
 
-Outputs, each CSV with a header and replaced when it is written again:
+Outputs are CSV with a header. A rerun replaces them, or moves them to ``retired/``:
 
     train/, test/             the rows that the forest is fitted on and scored on
     predictions/              the test rows with prediction and residual
@@ -29,7 +29,7 @@ from slumpcast.operators.impute import filling_report, impute_from_incomplete
 from slumpcast.operators.labels import SPLIT, TEST, TRAIN, rows_of_split
 from slumpcast.operators.shape import preview, select_key
 from slumpcast.parallel import side_by_side
-from slumpcast.sources.tables import write_csv
+from slumpcast.sources.tables import require_replaceable, retire, write_csv
 from slumpcast.spec import Mode, Panel, Rule, Study, metrics_of
 from slumpcast.workspace import materialize
 
@@ -111,6 +111,7 @@ def run_forecast(
             _require_complete(table, study)
     else:
         table = labels.training_table(sessions, study)
+        retire(sessions.sparkSession, output, ["slump_detail", "null_counts"])
 
     fit = partial(fit_forest, rows_of_split(table, TRAIN), study.features, study.label, settings)
     model, _ = side_by_side(table.sparkSession, [fit, partial(write_model_sets, table, output)])
@@ -126,7 +127,9 @@ def run_linear_forecast(
     """Like :func:`run_forecast` with ridge regression, whose terms go to ``coefficients/``."""
     table = labels.training_table(sessions, study)
     model = fit_ridge(rows_of_split(table, TRAIN), study.features, study.label, penalty)
-    if model is not None:
+    if model is None:
+        retire(sessions.sparkSession, output, ["coefficients"])
+    else:
         write_csv(model.coefficients(sessions.sparkSession), f"{output}/coefficients")
     predicted = rows_of_split(table, TEST).withColumn(PREDICTION, linear_prediction(model))
     return with_residual(predicted, study.label)
@@ -144,7 +147,10 @@ def score_upcoming_period(
     labelled = labels.labelled_features(sessions, study)
     figures = period_figures(labelled, period, labels=F.count(study.label))
     model = fit_forest(labelled, study.features, study.label, settings)
-    if model is not None:
+    if model is None:
+        retire(sessions.sparkSession, output, ["model"])
+    else:
+        require_replaceable(sessions.sparkSession, f"{output}/model", nested=True)
         model.write().overwrite().save(f"{output}/model")
         model = PipelineModel.load(f"{output}/model")
 

@@ -1,10 +1,10 @@
 """The preparation job: from raw plays to a table of dated, decoded and flagged ones.
 
-Outputs, each replaced when it is written again:
+A rerun replaces these outputs, and moves those that it was not asked for to ``retired/``:
 
     quarantine/   lines or rows that could not be used
     combined/     all years before preparation, as Parquet with a folder per file year
-    prepared/     the prepared plays
+    prepared/     the prepared plays; as Parquet, with a folder per season
     sample/       the prepared plays of one game, as CSV, on request
     report/       the hit distribution, as CSV, on request
 """
@@ -23,7 +23,14 @@ from slumpcast.parallel import side_by_side
 from slumpcast.sources import yearly
 from slumpcast.sources.quarantine import require_none, set_aside
 from slumpcast.sources.sidecars import field_names, read_glossary, read_listing
-from slumpcast.sources.tables import publish, read_csv_text, read_table, write_by_period, write_csv
+from slumpcast.sources.tables import (
+    publish,
+    read_csv_text,
+    read_table,
+    retire,
+    write_by_period,
+    write_csv,
+)
 from slumpcast.sources.yearly import FILE_YEAR, YearlyFiles
 from slumpcast.workspace import materialize
 
@@ -64,6 +71,13 @@ def combine_years(
     return write_by_period(plays, f"{output}/combined", FILE_YEAR)
 
 
+def write_prepared(prepared: DataFrame, output: str, file_format: str = "parquet") -> DataFrame:
+    """Write prepared plays to ``prepared/`` and return them as stored."""
+    if file_format == "parquet":
+        return write_by_period(prepared, f"{output}/prepared", baseball.SEASON)
+    return publish(prepared, f"{output}/prepared", file_format)
+
+
 def write_sample(prepared: DataFrame, game_id: str, output: str) -> DataFrame:
     """Write one game's plays, in order of play, to ``sample/`` and return them."""
     sample = materialize(repacked(select_key(prepared, "game_id", game_id)))
@@ -107,7 +121,9 @@ def prepare_delivery(
     combined = combine_years(delivery.files, read_listing(spark, delivery.listing), output, strict)
     prepared = baseball.prepare(combined.drop(FILE_YEAR), glossary)
 
-    writes = [partial(publish, prepared, f"{output}/prepared", file_format)]
+    requests = {"sample": sample_game, "report": report_level}
+    retire(spark, output, [name for name, request in requests.items() if request is None])
+    writes = [partial(write_prepared, prepared, output, file_format)]
     if sample_game is not None:
         writes.append(partial(write_sample, prepared, sample_game, output))
     if report_level is not None:
@@ -130,19 +146,23 @@ def prepare_table(
     """
     prepared = baseball.prepare(baseball.dated(plays), glossary, name_hits)
     quarantine = f"{output}/quarantine"
-    rejected = set_aside(baseball.undated(plays), quarantine)
+    reject = partial(set_aside, baseball.undated(plays), quarantine)
+    write = partial(write_prepared, prepared, output, file_format)
     if strict:
-        require_none(rejected, quarantine)
-    return publish(prepared, f"{output}/prepared", file_format)
+        require_none(reject(), quarantine)
+        return write()
+    return side_by_side(plays.sparkSession, [write, reject])[0]
 
 
 def read_prepared(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """The columns of stored prepared plays that the model job needs, with their types.
 
-    Whatever other fields the listing brought along are not parsed.
+    Whatever other fields the listing brought along are not parsed. A stored season is kept, so
+    that a filter on it skips the folders of the others.
     """
     read = read_csv_text if file_format == "csv" else partial(read_table, file_format=file_format)
     plays = read(spark, path)
     if absent := [name for name in MODEL_INPUT if name not in plays.columns]:
         raise DeliveryError(f"{path} does not hold prepared plays: it lacks {absent}")
-    return plays.select(*(plays[name].cast(kind) for name, kind in MODEL_INPUT.items()))
+    types = MODEL_INPUT | {baseball.SEASON: "int"}
+    return plays.select(*(plays[name].cast(types[name]) for name in types if name in plays.columns))

@@ -24,11 +24,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def names_at(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder, or a file's own name; none if there is nothing at ``path``."""
+def entries_at(spark: SparkSession, path: str) -> dict[str, bool]:
+    """The names in a folder, or a file's own name, each with whether it is a folder."""
     files, location = _locate(spark, path)
     found = files.listStatus(location) if files.exists(location) else []
-    return [status.getPath().getName() for status in found]
+    return {status.getPath().getName(): status.isDirectory() for status in found}
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file or folder to a path that is free."""
+    (files, source), (_, destination) = _locate(spark, path), _locate(spark, target)
+    files.mkdirs(destination.getParent())
+    if files.exists(destination) or not files.rename(source, destination):
+        raise OSError(f"could not move {path} to {target}")
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

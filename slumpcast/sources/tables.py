@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -27,25 +28,50 @@ CSV_DIALECT = {
 # A CSV file whose values may hold line breaks is read by one task, so none may grow large.
 CSV_ROWS_PER_FILE = 1_000_000
 
-# Part files, markers, checksums and partition folders.
-_WRITTEN_BY_SPARK = re.compile(r"part-|_|\..*\.crc$|\.spark-staging-|\w+=")
+# Part files, markers, summaries, the preparation's receipt, and checksums.
+_OWN_FILE = re.compile(r"part-\d.*|_SUCCESS|(_common)?_metadata|_prepared_from\.json|\..*\.crc")
+_PARTITION_FOLDER = re.compile(r"\w+=.*")
+_UNFINISHED_FOLDER = re.compile(r"_temporary|\.spark-staging-.*")
 
 
-def replacing(df: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the table at ``path``, but nothing else that may be there.
+def _foreign_paths(spark: SparkSession, path: str, nested: bool) -> Iterator[str]:
+    for name, is_folder in filesystem.entries_at(spark, path).items():
+        if is_folder and _UNFINISHED_FOLDER.fullmatch(name):
+            continue
+        if is_folder and (nested or _PARTITION_FOLDER.fullmatch(name)):
+            yield from (f"{name}/{s}" for s in _foreign_paths(spark, f"{path}/{name}", nested))
+        elif is_folder or not _OWN_FILE.fullmatch(name):
+            yield name
+
+
+def require_replaceable(spark: SparkSession, path: str, nested: bool = False) -> None:
+    """Check that ``path`` is free or holds just one table or, if ``nested``, folders of tables.
 
     Raises:
-        FileExistsError: if ``path`` is a file, or a folder with anything in it that Spark would
-            not have written.
+        FileExistsError: if it is a file, or has anything in it that Spark would not have written.
     """
-    spark = df.sparkSession
-    if not filesystem.exists(spark, f"{path}/_SUCCESS"):
-        for name in filesystem.names_at(spark, path):
-            if not _WRITTEN_BY_SPARK.match(name):
-                raise FileExistsError(f"{path} holds {name}, so it is not a table to replace")
+    if foreign := next(_foreign_paths(spark, path, nested), None):
+        raise FileExistsError(f"{path} holds {foreign}, so it is not a table to replace")
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path``, but nothing else that may be there."""
+    require_replaceable(df.sparkSession, path)
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def retire(spark: SparkSession, output: str, names: Collection[str]) -> None:
+    """Move outputs that only an earlier run wrote to ``retired/``, lest they pass for current.
+
+    Nothing is deleted, and a folder without a finished table in it is not the job's to move.
+    """
+    now = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+    for name in names:
+        markers = (f"{output}/{name}/{marker}" for marker in ("_SUCCESS", "*/_SUCCESS"))
+        if any(filesystem.matching(spark, marker) for marker in markers):
+            filesystem.move(spark, f"{output}/{name}", f"{output}/retired/{now}/{name}")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, in place of an earlier one."""
     writer = replacing(df, path).options(**CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
@@ -134,6 +160,9 @@ def write_by_period(df: DataFrame, path: str, period: str) -> DataFrame:
     Rows are not gathered by period first: each task writes its own share of every period.
     """
     replacing(df, path).parquet(path, partitionBy=period)
+    if not any(filesystem.entries_at(df.sparkSession, path).values()):
+        # Without rows there are no folders, and so no file to tell later readers the columns.
+        write_table(df.limit(0), path)
     return read_table(df.sparkSession, path, schema=df.schema)
 
 

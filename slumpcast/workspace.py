@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.slumpcast.output.dir"
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +36,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used yet; it is logged, to be found later."""
-    folder = f"{shared_folder(spark)}/slumpcast/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet; it is logged, to be found later.
+
+    It lies under the folder named by ``OUTPUT_SETTING``, or else under the shared one.
+    """
+    parent = spark.conf.get(OUTPUT_SETTING, None) or f"{shared_folder(spark)}/slumpcast"
+    folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     log.info("writing to %s", folder)
     return folder
 

@@ -3,11 +3,12 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from slumpcast.errors import DataError
-from slumpcast.jobs.forecast import run_forecast
+from slumpcast.jobs.forecast import run_forecast, run_linear_forecast, score_upcoming_period
 from slumpcast.learning.forest import ForestSettings
 from slumpcast.panels.baseball import NEXT_SEASON_HITS as STUDY
 from slumpcast.plans import files, forecasts, inputs, inputs_sql, supply
@@ -16,6 +17,7 @@ from slumpcast.plans.files_sql import PREPARED_LINES
 from slumpcast.plans.inputs_sql import BATTER_FEATURES, BATTER_RULES, labelled, split
 from slumpcast.plans.reports_sql import SEASON_TOTALS
 from slumpcast.plans.supply_sql import SUPPLIER_FEATURES
+from slumpcast.workspace import OUTPUT_SETTING
 from tests.support import assert_matches_sql, csv_rows, frame, run_sql, tuples
 
 SHALLOW = ForestSettings(max_depth=3)
@@ -32,6 +34,13 @@ def known(data_dir):
     return run_sql(data_dir, TRAINING_TABLE).to_pandas().dropna()
 
 
+@pytest.fixture
+def written(tmp_path, session_setting):
+    """A CSV table, by name, that the test's query has written beside its result."""
+    session_setting(OUTPUT_SETTING, str(tmp_path))
+    return lambda name: pd.concat(map(pd.read_csv, tmp_path.glob(f"*/{name}/part-*")))
+
+
 def assert_sound(predicted, actual, training_labels, beats_mean_by):
     assert predicted.between(training_labels.min(), training_labels.max()).all()
     if beats_mean_by:
@@ -100,16 +109,19 @@ def test_the_backtest_beats_each_seasons_earlier_mean(spark, data_dir, known):
     assert rows.residual.median() < 0.8 * (rows.next_year_hits - naive).abs().median()
 
 
-def test_both_sides_of_the_ablation_beat_the_mean(spark, data_dir, known):
+def test_both_sides_of_the_ablation_beat_the_mean(spark, data_dir, known, written):
     rows = forecasts.slump_feature_ablation(spark, data_dir).toPandas()
     assert sorted(rows.batter) == sorted(known.batter[known.split == "test"])
     assert not rows.predicted_full.equals(rows.predicted_totals)
     for predicted in (rows.predicted_full, rows.predicted_totals):
         training_labels = known.next_year_hits[known.split == "train"]
         assert_sound(predicted, rows.next_year_hits, training_labels, beats_mean_by=0.8)
+        error = (predicted - rows.next_year_hits).abs().mean()
+        reported = written("errors").set_index("method").mean_error
+        assert reported[predicted.name] == pytest.approx(error)
 
 
-def test_the_search_chooses_the_lowest_validation_error(spark, data_dir, known):
+def test_the_search_chooses_the_lowest_validation_error(spark, data_dir, known, written):
     rows = forecasts.forest_settings_search(spark, data_dir).toPandas()
     season = known.mlb_season.max() - 1
     train = known.next_year_hits[known.mlb_season < season]
@@ -119,6 +131,10 @@ def test_the_search_chooses_the_lowest_validation_error(spark, data_dir, known):
     assert set(zip(rows.train_rows, rows.validation_rows)) == {(len(train), len(validation))}
     assert rows.median_error.max() < (validation - train.mean()).abs().median()
     assert list(rows.median_error[rows.chosen]) == [rows.median_error.min()]
+    misses = written("validation").groupby(["trees", "max_depth"]).residual
+    assert set(misses.size()) == {len(validation)}
+    medians = rows.set_index(["trees", "max_depth"]).median_error
+    assert dict(misses.median()) == pytest.approx(dict(medians))
 
 
 def test_the_scorecard_agrees_with_each_forecast_on_its_own(spark, data_dir, known):
@@ -145,7 +161,7 @@ def test_importances_cover_every_feature(spark, data_dir):
     assert rows.error_increase["hits"] > 0
 
 
-def test_the_linear_forecast_equals_a_direct_least_squares_fit(spark, data_dir):
+def test_the_linear_forecast_equals_a_direct_least_squares_fit(spark, data_dir, written):
     table = run_sql(data_dir, TRAINING_TABLE).to_pandas().assign(one=1.0)
     terms = ["one", *STUDY.features]
     train, test = table.query("split == 'train'").dropna(), table.query("split == 'test'")
@@ -157,6 +173,8 @@ def test_the_linear_forecast_equals_a_direct_least_squares_fit(spark, data_dir):
     predicted = dict(tuples(forecast, "batter", "predicted_value"))
 
     assert predicted == pytest.approx(dict(zip(test.batter, test[terms] @ weights)), rel=1e-9)
+    reported = dict(written("coefficients").itertuples(index=False))
+    assert reported == pytest.approx(dict(zip(["intercept", *STUDY.features], weights)), abs=1e-7)
 
 
 def test_profile_clusters_have_converged(spark, data_dir):
@@ -224,6 +242,28 @@ def test_with_nothing_to_train_on_predictions_are_null(spark, tmp_path):
     assert tuples(forecast, "next_year_hits", "predicted_value", "residual") == [(1.0, None, None)]
 
 
+def test_a_rerun_leaves_no_output_that_it_did_not_write(spark, tmp_path):
+    def run_all(years, mode):
+        games = one_game_seasons(spark, years)
+        run_forecast(games, STUDY, str(tmp_path), mode=mode)
+        run_linear_forecast(games, STUDY, str(tmp_path))
+        score_upcoming_period(games, STUDY, str(tmp_path))
+        return {path.name for path in tmp_path.iterdir()}
+
+    first, second = run_all([2010, 2011, 2012], "literal"), run_all([2010], "entity")
+    assert first - second == {"slump_detail", "null_counts", "coefficients", "model"}
+    assert {path.name for path in tmp_path.glob("retired/*/*")} == first - second
+
+
+def test_a_saved_model_is_replaced_but_not_with_a_users_file_in_it(spark, tmp_path):
+    games = one_game_seasons(spark, [2010, 2011])
+    for _ in range(2):
+        score_upcoming_period(games, STUDY, str(tmp_path))
+    (tmp_path / "model/stages/notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        score_upcoming_period(games, STUDY, str(tmp_path))
+
+
 def test_a_single_training_row_is_enough(spark, tmp_path):
     forecast = run_forecast(one_game_seasons(spark, [2010, 2011, 2012]), STUDY, str(tmp_path))
     assert tuples(forecast, "next_year_hits", "predicted_value", "residual") == [(1.0, 1.0, 0.0)]

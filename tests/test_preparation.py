@@ -92,6 +92,22 @@ def test_the_job_writes_every_output_and_a_rerun_replaces_them(spark, delivery,
     for table in ("prepared", "report"):
         assert {row["mlb_season"] for row in csv_rows(f"{output}/{table}")} == {"2013"}
 
+    preparation.prepare_delivery(spark, clean_year, output)
+
+    assert not any(Path(output, name).exists() for name in ("sample", "report"))
+    assert {path.name for path in Path(output).glob("retired/*/*")} == {"sample", "report"}
+
+
+def test_a_damaged_year_is_quarantined_and_not_held_against_the_listing(
+    spark, delivery, odd_data, tmp_path
+):
+    # Lines cut short on purpose, and more of them than the year has good ones.
+    with open(delivery.files.paths[2011], "a") as file:
+        file.writelines(f"AAA201104050,{number}\n" for number in range(5000))
+    plays = preparation.prepare_delivery(spark, delivery, f"{tmp_path}/out")
+    assert_matches_sql(plays, odd_data, PREPARED_TO_2013)
+    assert read_table(spark, f"{tmp_path}/out/quarantine").where("file_year = 2011").count() == 5000
+
 
 def test_a_year_without_lines_is_not_a_missing_one(spark, delivery, tmp_path):
     Path(delivery.files.paths[2010]).write_text("")
@@ -131,7 +147,7 @@ def test_a_restart_redoes_an_unfinished_preparation_and_reuses_a_finished_one(
         return tuples(end_to_end.forecast_from_files(spark, delivery, f"{tmp_path}/{output}"))
 
     def stored_files():
-        return set((tmp_path / "stopped/prepared").glob("part-*"))
+        return set((tmp_path / "stopped/prepared").glob("*/part-*"))
 
     unbroken = run("unbroken")
     stop_at(monkeypatch, filesystem, "write_text", call=1)
@@ -144,7 +160,7 @@ def test_a_restart_redoes_an_unfinished_preparation_and_reuses_a_finished_one(
 
     assert run("stopped") == unbroken
     assert attempts[0].isdisjoint(attempts[1])
-    assert stored_files() == attempts[1]
+    assert stored_files() == attempts[1] != set()
 
 
 def test_stored_plays_are_not_reused_once_a_file_has_changed(spark, delivery, tmp_path):

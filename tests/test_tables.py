@@ -64,6 +64,16 @@ def test_what_is_not_a_table_is_never_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+@pytest.mark.parametrize("note", ["my_notes.txt", "_notes.txt", "year=2010/notes.txt"])
+def test_a_users_file_in_a_finished_table_is_never_deleted(spark, tmp_path, note):
+    rows = frame(spark, "year int, v string", [(2010, "a")])
+    tables.write_by_period(rows, str(tmp_path), "year")
+    (tmp_path / note).write_text("keep me")
+    with pytest.raises(FileExistsError, match=note):
+        tables.write_by_period(rows, str(tmp_path), "year")
+    assert (tmp_path / note).read_text() == "keep me"
+
+
 def test_a_period_is_replaced_and_read_without_touching_the_others(spark, tmp_path):
     path, columns = str(tmp_path / "t"), "year int, v string"
     stored = tables.write_by_period(frame(spark, columns, [(2010, "a"), (2011, "b")]), path, "year")

@@ -1,6 +1,6 @@
 """Keeping stored tables current: scorers' corrections, and the arrival of a new season.
 
-Every update ends in one merge into a :class:`~slumpcast.sources.keyed.KeyedTable`, and merging
+Every update ends in a merge into a :class:`~slumpcast.sources.keyed.KeyedTable`, and merging
 the same rows again changes nothing. An update that stopped anywhere can simply be run again.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slumpcast.functions import all_present, any_missing
-from slumpcast.operators.aggregate import distinct_keys, period_totals, session_totals
+from slumpcast.operators.aggregate import aggregate, distinct_keys, period_totals
 from slumpcast.operators.joins import latest_per_key
 from slumpcast.operators.labels import next_period_label
 from slumpcast.operators.shape import stack
@@ -26,6 +26,11 @@ from slumpcast.workspace import materialize
 RULING_ORDER = ["issued_at", "correction_id"]
 # What a ruling says about the result of its play.
 RULING_OUTCOME = ["change_kind", "batter", "event_type", "hit_value"]
+# Tables of plays have a folder for the year in the game id, whether or not its date is real.
+BY_GAME_YEAR = {
+    "partition_by": ["game_year"],
+    "derived": {"game_year": "coalesce(try_cast(substring(game_id, 4, 4) AS int), 0)"},
+}
 
 
 def _is_delete() -> Column:
@@ -40,7 +45,7 @@ def rulings_in_force(corrections: DataFrame) -> DataFrame:
 def store_plays(plays: DataFrame, path: str) -> KeyedTable:
     """Store plays for correcting. ``correction_id`` will tell which ruling put a row there."""
     rows = plays.withColumn("correction_id", F.lit(None).cast("long"))
-    return KeyedTable.create(rows, path, PLAY_KEY)
+    return KeyedTable.create(rows, path, PLAY_KEY, **BY_GAME_YEAR)
 
 
 def record_rulings(plays: KeyedTable, corrections: DataFrame) -> DataFrame:
@@ -52,37 +57,56 @@ def record_rulings(plays: KeyedTable, corrections: DataFrame) -> DataFrame:
     """
     quarantine = f"{plays.path}/quarantine/delivery={plays.latest_version() + 1}"
     set_aside(corrections.where(any_missing(PLAY_KEY)), quarantine)
-    rulings = KeyedTable(plays.spark, f"{plays.path}/rulings", corrections.schema, PLAY_KEY)
-    rivals = rulings.read().join(distinct_keys(corrections, PLAY_KEY), PLAY_KEY, "left_semi")
+    path = f"{plays.path}/rulings"
+    rulings = KeyedTable(plays.spark, path, corrections.schema, PLAY_KEY, **BY_GAME_YEAR)
+    nearby = rulings.read(rulings.partitions_of(corrections))
+    rivals = nearby.join(distinct_keys(corrections, PLAY_KEY), PLAY_KEY, "left_semi")
     winners = materialize(rulings_in_force(stack([corrections, rivals])))
     rulings.merge(winners)
     return winners
 
 
 def merge_corrections(plays: KeyedTable, corrections: DataFrame) -> None:
-    """Apply a delivery of corrections: each play's ruling replaces, adds or deletes it."""
+    """Apply a delivery of corrections: each play's ruling replaces, adds or deletes it.
+
+    The years that it touches are rewritten at once, so that reading the plays is a plain scan.
+    """
     plays.merge(record_rulings(plays, corrections), deleted=_is_delete())
+    plays.compact()
 
 
 def store_features(plays: DataFrame, glossary: DataFrame, path: str) -> KeyedTable:
-    """Store the totals and slump features of every batter-season."""
-    games = baseball.game_totals(baseball.with_flags(plays, glossary))
-    return KeyedTable.create(slump_features(games, BATTERS, BATTER_SLUMPS), path, BATTERS.series)
-
-
-def _contributions(flagged: DataFrame, sign: int) -> DataFrame:
-    """What each play adds to its batter's game or, with a ``sign`` of -1, takes from it."""
-    return baseball.dated(flagged).select(
-        *BATTERS.keys,
-        F.lit(sign).alias("plays"),
-        (sign * F.col("hit_flag")).alias("hits"),
-        (sign * F.col("strikeout_flag")).alias("strikeouts"),
-    )
-
-
-def _add_up_games(*contributions: DataFrame) -> DataFrame:
-    sums = {name: {name: "sum"} for name in ("plays", "hits", "strikeouts")}
-    return session_totals(stack(contributions), BATTERS, sums)
+    """Store every batter-season's totals and slump features, and under ``games/`` its games."""
+    totals = baseball.game_totals(baseball.with_flags(plays, glossary)).drop("batting_avg")
+    games = KeyedTable.create(totals, f"{path}/games", BATTERS.keys, [SEASON])
+    features = slump_features(games.read(), BATTERS, BATTER_SLUMPS, summed=True)
+    return KeyedTable.create(features, path, BATTERS.series, [SEASON])
+
+
+def _revised_games(plays: DataFrame, rulings: DataFrame, glossary: DataFrame) -> DataFrame:
+    """The new ``plays``, hits and strikeouts of each batter's game that loses or gains a play."""
+
+    def shares(rows: DataFrame, counts: Column, changed: Column) -> DataFrame:
+        return baseball.with_flags(rows, glossary).select(
+            "game_id",
+            "batter",
+            changed.alias("changed"),
+            counts.alias("plays"),
+            (counts * F.col("hit_flag")).alias("hits"),
+            (counts * F.col("strikeout_flag")).alias("strikeouts"),
+        )
+
+    ruled = rulings.select(*PLAY_KEY, F.lit(1).alias("_ruled"))
+    # With a stored side, Spark itself splits a hot game, which spares a pass to look for one.
+    named = materialize(distinct_keys(rulings, ["game_id"]))
+    needed = plays.select(*PLAY_KEY, "batter", "event_type", "hit_value")
+    in_games = materialize(needed.join(named, "game_id", "left_semi"))
+    marked = lookup(in_games, ruled, PLAY_KEY, small=fits_broadcast(ruled))
+    lost, one = F.zeroifnull("_ruled"), F.lit(1)
+    both = [shares(marked, one - lost, lost), shares(rulings.where(~_is_delete()), one, one)]
+    sums = {name: {name: "sum"} for name in ("changed", "plays", "hits", "strikeouts")}
+    totals = aggregate(stack(both), ["game_id", "batter"], sums)
+    return baseball.dated(totals.where(F.col("changed") > 0))
 
 
 def refresh_features(
@@ -90,26 +114,23 @@ def refresh_features(
 ) -> None:
     """Recompute the batter-seasons that lose or gain a play when ``plays`` are corrected.
 
-    The corrections are first reduced to a difference per batter and game. Plays of untouched
-    batter-seasons are filtered out before they are aggregated, and their stored features are not
-    rewritten. A batter-season that is left without plays is deleted.
+    The plays are read once, to total the corrected games anew. The other games of those
+    batter-seasons come from the stored totals, and other batter-seasons are not rewritten.
+    A batter-season that is left without plays is deleted.
 
     To keep features in step with stored plays, pass the result of :func:`record_rulings` here
     before merging the corrections there.
     """
     needed = corrections.select(*PLAY_KEY, *RULING_ORDER, *RULING_OUTCOME)
-    rulings = materialize(rulings_in_force(needed))
-    plays = baseball.with_flags(plays, glossary)
-    ruled_on = rulings.select(*PLAY_KEY)
-    lost = lookup(plays, ruled_on, PLAY_KEY, "left_semi", small=fits_broadcast(ruled_on))
-    gained = baseball.with_flags(rulings.where(~_is_delete()), glossary)
-    differences = materialize(_add_up_games(_contributions(lost, -1), _contributions(gained, 1)))
+    revised = materialize(_revised_games(plays, materialize(rulings_in_force(needed)), glossary))
+    games = KeyedTable.open(features.spark, f"{features.path}/games")
+    games.merge(revised, deleted=F.col("plays") == 0)
 
-    touched = distinct_keys(differences, BATTERS.series)
-    before = lookup(_contributions(plays, 1), touched, BATTERS.series, "left_semi")
-    games = _add_up_games(before, differences).where(F.col("plays") > 0)
-    changes = touched.join(slump_features(games, BATTERS, BATTER_SLUMPS), BATTERS.series, "left")
-    features.merge(changes, deleted=F.col("hits").isNull())
+    touched = distinct_keys(revised, BATTERS.series)
+    seasons = games.read(games.partitions_of(revised))
+    affected = lookup(seasons, touched, BATTERS.series, "left_semi")
+    renewed = slump_features(affected, BATTERS, BATTER_SLUMPS, summed=True)
+    features.merge(touched.join(renewed, BATTERS.series, "left"), deleted=F.col("hits").isNull())
 
 
 def _season_totals(prepared: DataFrame) -> DataFrame:
@@ -128,7 +149,7 @@ def add_season(seasons: KeyedTable, prepared: DataFrame, season: int) -> None:
     Only that season's plays are read, and only its neighbours in the stored table.
     """
     year = F.col(SEASON)
-    nearby = seasons.read().where(year.between(season - 1, season + 1))
+    nearby = seasons.read(year.between(season - 1, season + 1))
     totals = materialize(_season_totals(prepared.where(year == season)))
     neighbours = nearby.where(year != season).select(*totals.columns)
     labelled = next_period_label(stack([totals, neighbours]), BATTERS, "hits").where(year <= season)

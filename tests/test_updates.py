@@ -7,7 +7,7 @@ from slumpcast.plans.upkeep_sql import CORRECTED_FEATURES, CORRECTED_PLAYS, UPDA
 from slumpcast.sources.catalog import load
 from slumpcast.sources.keyed import KeyedTable
 from slumpcast.sources.tables import read_table, stored_periods
-from tests.support import Stop, assert_matches_sql, stop_at, tuples
+from tests.support import Stop, assert_matches_sql, plan_of, stop_at, tuples
 
 
 @pytest.fixture
@@ -31,6 +31,7 @@ def test_a_merge_can_be_stopped_midway_and_run_again_and_again(
     for _ in range(2):
         updates.merge_corrections(stored_plays, corrections)
         assert_matches_sql(stored_plays.read(), odd_data, CORRECTED_PLAYS)
+    assert "Join" not in plan_of(stored_plays.read())
     keyless = corrections.where("game_id IS NULL OR event_number IS NULL")
     for delivery in (1, 2):
         set_aside = read_table(spark, f"{stored_plays.path}/quarantine/delivery={delivery}")
@@ -53,6 +54,17 @@ def test_a_second_refresh_changes_nothing(spark, odd_data, corrections, tmp_path
         assert_matches_sql(features.read(), odd_data, CORRECTED_FEATURES)
 
 
+def test_a_refresh_reads_the_plays_once(
+    spark, odd_data, corrections, tmp_path, as_if_huge, session_setting, checkpointed_plans
+):
+    session_setting("spark.sql.maxMetadataStringLength", "1000")
+    plays, glossary = inputs.plays_and_glossary(spark, odd_data)
+    features = updates.store_features(plays, glossary, f"{tmp_path}/features")
+    checkpointed_plans.clear()
+    updates.refresh_features(features, plays, corrections, glossary)
+    assert sum(plan.count("/plays.parquet") for plan in checkpointed_plans) == 1
+
+
 def test_features_keep_in_step_with_stored_plays_over_several_deliveries(
     spark, odd_data, stored_plays, corrections, tmp_path
 ):

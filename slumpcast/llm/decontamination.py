@@ -19,11 +19,11 @@ from slumpcast.llm.columns import (
     ascii_lower,
     keyed_rows,
     let,
-    merged_spans,
     row_key,
     sliding,
     split_words,
     text_or_empty,
+    union_by_row,
 )
 from slumpcast.operators.skew import lookup
 
@@ -46,18 +46,10 @@ def find_contamination(
     the sorted ``item_ids``. ``gram`` changes only the cost: fewer fingerprints or fewer false hits.
     """
     hits = _hits(docs, benchmark, window, gram)
-    by_document = hits.groupBy(*ROW_KEY).agg(
-        F.collect_set(F.struct("start", "end")).alias("hits"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
+    by_document = union_by_row(hits, F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     sized = docs.select("doc_id", *row_key("text"), F.size(_words()).cast("long").alias("n_words"))
-    found = F.coalesce("hits", F.array())
-    return lookup(sized, by_document, ROW_KEY).select(
-        "doc_id",
-        "n_words",
-        merged_spans(found["start"], found["end"], F.col("n_words")).alias("spans"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-    )
+    found = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
+    return lookup(sized, by_document, ROW_KEY).select("doc_id", "n_words", *found)
 
 
 def drop_contaminated(

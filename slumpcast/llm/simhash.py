@@ -55,7 +55,8 @@ def near_duplicate_groups(
     Repeated rows come back repeated, and an empty table gives an empty result.
     """
     rooted = materialize(_rooted(docs, shingle_words, max_distance))
-    groups = lookup(rooted, _firsts(rooted), ["root"], small=False)
+    # With both sides stored, Spark can also split groups that are too small to be salted.
+    groups = lookup(rooted, materialize(_firsts(rooted)), ["root"], small=False)
     return groups.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 

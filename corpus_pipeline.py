@@ -7,7 +7,6 @@ written as Parquet to the shared folder and read back, so a lost executor costs
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slumpcast.llm.decontamination import drop_contaminated
 from slumpcast.llm.packing import pack_pieces

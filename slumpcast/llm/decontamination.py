@@ -9,6 +9,7 @@ directions, so the result is exact whatever the hashes do. No Python runs on exe
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +21,19 @@ from slumpcast.llm.columns import (
     keyed_rows,
     let,
     row_key,
-    sliding,
     split_words,
     text_or_empty,
     union_by_row,
 )
 from slumpcast.operators.skew import lookup
 
-# Texts are winnowed in overlapping blocks. A fingerprint's low bits are its place in the block.
-PLACE_BITS = 12
+# Texts are winnowed in overlapping blocks.
+BLOCK_WORDS = 4096
+# A longer window is represented by a fingerprint of its first words, which misses nothing and
+# keeps the generated code short.
+MAX_WINNOWED_WORDS = 15
+# While the lowest hash is chosen, its low bits hold its place in the window.
+PLACE_BITS = 4
 
 
 def find_contamination(
@@ -66,19 +71,20 @@ def _words() -> Column:
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     """``ROW_KEY``, ``item_id``, ``start`` and ``end`` of spans that cover all shared windows."""
-    if not (1 <= window <= 2**PLACE_BITS // 2 and gram >= 1):
-        raise ValueError(f"window must be from 1 to {2**PLACE_BITS // 2}, and gram at least 1")
-    gram = min(gram, window)
-    reach = window - gram
+    if not (1 <= window <= BLOCK_WORDS // 2 and gram >= 1):
+        raise ValueError(f"window must be from 1 to {BLOCK_WORDS // 2}, and gram at least 1")
+    widest = min(window, MAX_WINNOWED_WORDS)
+    reach = max(widest - gram, 0)
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     items = items.withColumn("needed", F.least(F.size("words"), F.lit(window)))
     # Each length of short item is a narrower window of its own.
-    lengths = sorted(row.needed for row in items.select("needed").distinct().collect()) or [window]
+    own_width = F.least("needed", F.lit(widest))
+    widths = sorted(row[0] for row in items.select(own_width).distinct().collect()) or [widest]
 
-    tests = _fingerprints(items, lengths, window, gram, only=F.col("needed"))
+    tests = _fingerprints(items, widths, gram, window, reach, only=own_width)
     tests = tests.select("fingerprint", "item_id", "needed", F.col("context").alias("expected"))
     texts = docs.select(*row_key("text"), _words().alias("words"))
-    training = _fingerprints(texts, lengths, window, gram)
+    training = _fingerprints(texts, widths, gram, window, reach)
     met = lookup(training, tests.distinct(), ["fingerprint"], "inner")
 
     def agreeing(flags: Column) -> Column:
@@ -98,43 +104,62 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Data
 
 
 def _fingerprints(
-    texts: DataFrame, lengths: Sequence[int], window: int, gram: int, only: Column | None = None
+    texts: DataFrame,
+    widths: Sequence[int],
+    gram: int,
+    window: int,
+    reach: int,
+    only: Column | None = None,
 ) -> DataFrame:
-    """Winnow ``words`` for windows of all ``lengths``, or ``only`` for each row's own length.
+    """Winnow ``words`` for windows of all ``widths``, or ``only`` for each row's own width.
 
-    Each ``fingerprint`` comes with its ``place`` in the text and, as ``context``, all the words
-    of any window that it stands for. Nulls take the place of words before the block.
+    Each ``fingerprint`` comes with its ``place`` in the text and, as ``context``, the ``reach``
+    words before that place and ``window`` words from it on. Nulls stand for words before the block.
+
+    Every window is a row for a moment. Unlike lambdas over arrays, that compiles to one loop.
     """
     carried = [name for name in texts.columns if name != "words"]
-    size, reach = 2**PLACE_BITS, window - gram
-
-    def blocks(words: Column) -> Column:
-        firsts = F.sequence(F.lit(0), F.size(words), F.lit(size - window + 1))
-        return F.transform(
-            firsts,
-            lambda at: F.struct(at.alias("first"), F.slice(words, at + 1, size).alias("words")),
-        )
-
-    def winnowed(hashes: Column, length: int) -> Column:
-        grams = sliding(hashes, min(gram, length), F.xxhash64)
-        placed = F.transform(grams, lambda value, at: F.shiftleft(value, PLACE_BITS).bitwiseOR(at))
-        lowest = F.array_distinct(sliding(placed, length - min(gram, length) + 1, F.least))
-        return lowest if only is None else F.when(only == length, lowest).otherwise(F.array())
-
+    at, first, mark = F.col("at"), F.col("first"), F.col("mark")
+    place_mask = 2**PLACE_BITS - 1
+
+    def marked(size: int, place: int) -> Column:
+        hashes = (F.col(f"hash{word}") for word in range(place, place + size))
+        rolled = reduce(lambda so_far, new: F.shiftleft(so_far, 1).bitwiseXOR(new), hashes)
+        return rolled.bitwiseAND(~place_mask).bitwiseOR(place)
+
+    def lowest(width: int, start: int) -> Column:
+        return F.least(*(marked(gram, start + step) for step in range(width - gram + 1)))
+
+    def chosen(width: int) -> Column:
+        wanted = at + width <= F.size("hashes")
+        if only is not None:
+            wanted &= only == width
+        if width > gram:
+            wanted &= (at == 0) | (F.col(f"own{width}") != F.col(f"previous{width}"))
+        return F.when(wanted, F.col(f"own{width}"))
+
+    # Places count from the word before the window, where the previous window starts.
+    minima = {f"own{n}": lowest(n, 1) if n > gram else marked(n, 1) for n in widths}
+    minima |= {f"previous{n}": lowest(n, 0) for n in widths if n > gram}
     # Full lower-casing is faster than that of A-Z alone. It only adds hits that fail to extend.
     hashes = F.transform("words", lambda word: F.xxhash64(F.lower(word)))
-    chosen = let(hashes, lambda known: F.concat(*(winnowed(known, length) for length in lengths)))
     padded = F.concat(F.array_repeat(F.lit(None).cast("string"), reach), "words")
-    place = F.col("mark").bitwiseAND(size - 1).cast("int")
+    nearby = {f"hash{n}": F.zeroifnull(F.get("hashes", at + n - 1)) for n in range(widths[-1] + 1)}
+    firsts = F.sequence(F.lit(0), F.size("words"), F.lit(BLOCK_WORDS - window + 1))
+    place = at - 1 + mark.bitwiseAND(place_mask).cast("int")
     return (
-        texts.select(*carried, F.inline(let(F.col("words"), blocks)))
-        .select(*carried, "first", padded.alias("padded"), chosen.alias("chosen"))
-        # An inner explode would make Spark compute the array a second time, to skip empty ones.
-        .withColumn("mark", F.explode_outer("chosen"))
+        texts.withColumn("first", F.explode(firsts))
+        .withColumn("words", F.slice("words", first + 1, BLOCK_WORDS))
+        .select(*carried, "first", padded.alias("padded"), hashes.alias("hashes"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("hashes"))))
+        .withColumns(nearby)
+        .withColumns(minima)
+        .withColumn("mark", F.explode(F.array(*map(chosen, widths))))
+        .where(mark.isNotNull())
         .select(
             *carried,
-            F.shiftright("mark", PLACE_BITS).alias("fingerprint"),
-            (F.col("first") + place).alias("place"),
+            F.shiftright(mark, PLACE_BITS).alias("fingerprint"),
+            (first + place).alias("place"),
             F.slice("padded", place + 1, reach + window).alias("context"),
         )
     )

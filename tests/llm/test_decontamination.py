@@ -30,11 +30,11 @@ def test_the_query_matches_its_sql(spark, any_corpus):
     assert_same_table(queries.benchmark_overlap(spark, any_corpus).toArrow(), expected)
 
 
-@pytest.mark.parametrize(("window", "gram"), [(10, 7), (8, 2)])
+@pytest.mark.parametrize(("window", "gram"), [(10, 7), (8, 2), (16, 3)])
 def test_no_window_is_missed_among_tied_hashes_or_between_blocks(
     spark, monkeypatch, at_any_size, window, gram
 ):
-    monkeypatch.setattr(decontamination, "PLACE_BITS", 5)
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 32)
     chance = random.Random(window)
 
     def babble(n_words):
@@ -42,6 +42,7 @@ def test_no_window_is_missed_among_tied_hashes_or_between_blocks(
 
     texts = [babble(chance.randint(0, 90)) for _ in range(60)]
     item_texts = [babble(n_words) for n_words in (0, 6, window - 1, window, window + 1, 45)]
+    texts += [f"{babble(n)} {item_texts[-1][n:]} {item_texts[n % 5]}" for n in range(0, 70, 3)]
     found = find_contamination(documents(spark, texts), items(spark, item_texts), window, gram)
     actual = [
         ([word for span in row.spans for word in range(*span)], row.item_ids)

@@ -4,6 +4,9 @@ Both sides hash every ``gram`` consecutive words, and keep only the lowest of th
 each ``window`` of words (Schleimer et al., 2003). A shared window therefore yields the same
 fingerprint on both sides. Fingerprints are joined, and each hit is extended word by word in both
 directions, so the result is exact whatever the hashes do. No Python runs on executors.
+
+A benchmark's fingerprints are broadcast if they fit. Otherwise a sieve of fixed size is, and only
+the training fingerprints that pass it are shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +28,9 @@ from slumpcast.llm.columns import (
     text_or_empty,
     union_by_row,
 )
-from slumpcast.operators.skew import lookup
+from slumpcast.llm.sieve import sieved
+from slumpcast.operators.skew import fits_broadcast, lookup
+from slumpcast.workspace import materialize
 
 # Texts are winnowed in overlapping blocks.
 BLOCK_WORDS = 4096
@@ -83,9 +88,13 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Data
 
     tests = _fingerprints(items, widths, gram, window, reach, only=own_width)
     tests = tests.select("fingerprint", "item_id", "needed", F.col("context").alias("expected"))
+    tests = materialize(tests.distinct())
     texts = docs.select(*row_key("text"), _words().alias("words"))
     training = _fingerprints(texts, widths, gram, window, reach)
-    met = lookup(training, tests.distinct(), ["fingerprint"], "inner")
+    small = fits_broadcast(tests)
+    if not small:
+        training = materialize(sieved(training, tests, "fingerprint"))
+    met = lookup(training, tests, ["fingerprint"], "inner", small)
 
     def agreeing(flags: Column) -> Column:
         return F.array_position(F.array_append(flags, False), False) - 1

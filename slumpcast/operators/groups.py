@@ -18,6 +18,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from slumpcast.operators.skew import hot_keys, lookup
 from slumpcast.workspace import materialize
@@ -25,6 +26,8 @@ from slumpcast.workspace import materialize
 LOOK_BACK_BLOCK_ROWS = 8_192
 # Blocks reach tasks by hash, which is even only if there are many more blocks than tasks.
 TOTALS_BLOCK_ROWS = 2**16
+# The keys that part the blocks are in the plan. Beyond so many of them, the blocks grow.
+MAX_BLOCK_BOUNDS = 2**15
 
 Amounts = Mapping[str, Column]
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -142,13 +145,14 @@ class LargeGroups(Groups):
     def running_totals(
         self, df: DataFrame, order: Sequence[str], to_date: Amounts, overall: Amounts | None = None
     ) -> DataFrame:
-        """Sum within each block, and add what the blocks before it carry in."""
+        """Sum within each block, and add what the blocks before it carry in. Rows move once."""
         overall = overall or {}
-        # Range bounds are sampled anew for each plan, so block numbers are stored before use.
-        ranges = df.repartitionByRange(*self.by, *order).sortWithinPartitions(*self.by, *order)
-        number = F.expr(f"monotonically_increasing_id() div {TOTALS_BLOCK_ROWS}")
-        blocks = materialize(ranges.withColumns({"_block": number, "_all": F.lit(0)}))
+        stored = materialize(df.withColumn("_all", F.lit(0)))
         group = self.by or ["_all"]
+        number = _block_number(stored, [*self.by, *order])
+        if number is None:
+            return SmallGroups(group).running_totals(stored, order, to_date, overall).drop("_all")
+        blocks = stored.withColumn("_block", number)
         block = SmallGroups([*group, "_block"])
 
         block_sums = blocks.groupBy(*block.by).agg(
@@ -214,6 +218,27 @@ class LargeGroups(Groups):
         return lookup(df, needed, self.by)
 
 
+def _block_number(stored: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A number that never falls as ``keys`` rise; ``None`` if the table makes just one block.
+
+    The bounds are sampled once and found by binary search, so a row has the same number in every
+    pass and after any retry.
+    """
+    key = F.struct(*keys)
+    sampled = stored.sample(1 / TOTALS_BLOCK_ROWS, seed=0).select(key.alias("key"))
+    drawn = sampled.orderBy(F.xxhash64("key")).select(F.to_json("key")).take(MAX_BLOCK_BOUNDS)
+    if not drawn:
+        return None
+    listed = F.lit(f"[{','.join(row[0] for row in drawn)}]")
+    bounds = F.sort_array(F.from_json(listed, ArrayType(sampled.schema["key"].dataType)))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(key >= F.get(bounds, passed + step - 1), passed + step).otherwise(passed)
+
+    steps = [2**bit for bit in reversed(range(len(drawn).bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def value_ranks(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value.
 

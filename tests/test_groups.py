@@ -2,11 +2,13 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from slumpcast.operators import groups
 from slumpcast.operators.groups import (
     LargeGroups,
     Percentile,
@@ -15,7 +17,7 @@ from slumpcast.operators.groups import (
     value_ranks,
 )
 from slumpcast.operators.skew import MAX_ROWS_PER_KEY
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 RANDOM = random.Random(3)
 GROUPS = {
@@ -60,6 +62,24 @@ def test_a_running_total_over_the_whole_table(rows):
     assert tuples(counted, "g", "place", "position") == for_each_row(lambda *_: [next(positions)])
 
 
+def test_running_totals_shuffle_the_rows_once(rows, checkpointed_plans):
+    plan = plan_of(LargeGroups(["g"]).running_totals(rows, ["place"], {"so_far": F.col("v")}))
+    down_to_the_rows = plan[: plan.index("Scan ExistingRDD")]
+    assert len(re.findall(r"\bExchange ", down_to_the_rows)) == 1
+    assert "_block" in down_to_the_rows and not any("Exchange" in p for p in checkpointed_plans)
+
+
+@pytest.mark.parametrize("max_bounds", [3, 1000])
+def test_blocks_keep_the_order_of_odd_keys(spark, as_if_huge, monkeypatch, max_bounds):
+    monkeypatch.setattr(groups, "MAX_BLOCK_BOUNDS", max_bounds)
+    names = [None, "", '"', "\\", "a", "é", "\U0001f600"]
+    values = [None, -np.inf, -0.1, 1 / 3, 1e300, np.inf, np.nan]
+    table = [(place, *key) for place, key in enumerate(itertools.product(names, values), 1)]
+    keyed = frame(spark, "place long, name string, value double", table[::-1])
+    counted = LargeGroups([]).running_totals(keyed, ["name", "value"], {"position": F.lit(1)})
+    assert tuples(counted, "place", "position") == [(place, place) for place, *_ in table]
+
+
 @both_ways
 @pytest.mark.parametrize("reach", [1, 7])
 def test_look_back_sees_across_blocks(rows, way, reach):
@@ -103,8 +123,8 @@ def test_only_the_hot_group_is_cut_into_blocks(spark):
     size = 9 * MAX_ROWS_PER_KEY
     group = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
 
-    def name_the_way(part, groups):
-        return part.withColumn("way", F.lit(type(groups).__name__))
+    def name_the_way(part, way):
+        return part.withColumn("way", F.lit(type(way).__name__))
 
     routed = apply_by_size(spark.range(size).select(group.alias("g")), ["g"], name_the_way)
 

@@ -27,7 +27,7 @@ from slumpcast.operators import labels, runs, slumps
 from slumpcast.operators.aggregate import period_figures
 from slumpcast.operators.impute import filling_report, impute_from_incomplete
 from slumpcast.operators.labels import SPLIT, TEST, TRAIN, rows_of_split
-from slumpcast.operators.shape import preview, select_key
+from slumpcast.operators.shape import PREVIEW_ROWS, preview, select_key
 from slumpcast.parallel import side_by_side
 from slumpcast.sources.tables import require_replaceable, retire, write_csv
 from slumpcast.spec import Mode, Panel, Rule, Study, metrics_of
@@ -71,16 +71,17 @@ def _write_null_counts(before: DataFrame, after: DataFrame, study: Study, output
 def _literal_model_sets(sessions: DataFrame, study: Study, output: str) -> DataFrame:
     """The filled table of literal mode, with the files that show how it came about."""
     panel, rules = study.panel, study.rules
-    detail = materialize(slumps.numbered_runs(sessions, panel, rules, Mode.LITERAL))
+    alone = materialize(slumps.literal_runs_by_series(sessions, panel, rules))
 
     def fill() -> DataFrame:
-        labelled = labels.with_label(runs.run_summary(detail, panel.series, rules), study)
+        labelled = labels.with_label(runs.literal_run_summary(alone, panel.series, rules), study)
         table = labels.split_by_period(labelled, panel.period)
         filled = materialize(fill_model_sets(table, study))
         _write_null_counts(table, filled, study, output)
         return filled
 
-    previews = partial(write_detail_previews, detail, panel, rules, output)
+    leading = runs.literal_run_ids(alone.where(F.col(runs.POSITION) <= PREVIEW_ROWS), rules)
+    previews = partial(write_detail_previews, leading, panel, rules, output)
     return side_by_side(sessions.sparkSession, [fill, previews])[0]
 
 

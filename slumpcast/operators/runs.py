@@ -21,16 +21,19 @@ POSITION = "increment_index"
 # Whether a session is the first, or the last, of its series.
 IS_FIRST = "is_first_session"
 IS_LAST = "is_last_session"
+# A series' place, from 0, in the table-wide sequence.
+SERIES_NUMBER = "series_number"
 
 
 def totals_before(sessions: DataFrame, panel: Panel, metrics: Sequence[str]) -> DataFrame:
-    """For each series, the sessions and metric totals of all series that sort before it."""
+    """For each series, the number, sessions and metric totals of those that sort before it."""
     own = {"_sessions": F.count("*")} | {f"_sum_{name}": F.sum(name) for name in metrics}
     series = sessions.groupBy(*panel.series).agg(*(v.alias(name) for name, v in own.items()))
     through = {f"{name}_through": F.col(name) for name in own}
     before = [(F.col(f"{name}_through") - F.col(name)).alias(f"{name}_before") for name in own]
-    summed = LargeGroups(by=[]).running_totals(series, panel.series, through)
-    return summed.select(*panel.series, F.col("_sessions").alias("_length_alone"), *before)
+    summed = LargeGroups(by=[]).running_totals(series, panel.series, through | {"_nth": F.lit(1)})
+    number = (F.col("_nth") - 1).alias(SERIES_NUMBER)
+    return summed.select(*panel.series, number, F.col("_sessions").alias("_length_alone"), *before)
 
 
 def expanding_means(
@@ -58,6 +61,7 @@ def expanding_means(
     position = so_far("_sessions")
     return rows.select(
         *sessions.columns,
+        *([] if before is None else [SERIES_NUMBER]),
         position.alias(POSITION),
         (F.col("_sessions") == 1).alias(IS_FIRST),
         (F.col("_sessions") == F.col("_length")).alias(IS_LAST),
@@ -106,6 +110,11 @@ def literal_run_ids(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     A run starts at a flagged row right after an unflagged one, and its id is that row's position.
     The second row may belong to the next series, where it then counts as a start of its own.
     """
+    return literal_ids_within(flagged, LargeGroups(by=[]), rules)
+
+
+def literal_ids_within(flagged: DataFrame, groups: Groups, rules: Sequence[Rule]) -> DataFrame:
+    """The :func:`literal_run_ids` of runs that follow an unflagged session of their own group."""
 
     def ids(window: WindowSpec) -> dict[str, Column]:
         found = {}
@@ -118,11 +127,13 @@ def literal_run_ids(flagged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     def opens(run_id: Column) -> Column:
         return flag_where((run_id == F.col(POSITION)) | (run_id.isNotNull() & F.col(IS_FIRST)))
 
-    numbered = LargeGroups(by=[]).look_back(flagged, POSITION, 2, ids)
+    numbered = groups.look_back(flagged, POSITION, 2, ids)
     return numbered.withColumns({rule.start: opens(F.col(rule.run_id)) for rule in rules})
 
 
-def run_summary(runs: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+def run_summary(
+    runs: DataFrame, keys: Sequence[str], rules: Sequence[Rule], *further: Column
+) -> DataFrame:
     """Per series: each metric's total, and each rule's runs, their sessions and mean length.
 
     Where runs have ids, the sessions with an id count; otherwise all flagged ones do. Everything
@@ -135,4 +146,31 @@ def run_summary(runs: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) ->
         days = F.count(rule.run_id) if rule.run_id in numbered else F.sum(rule.flag)
         values = (count, days, ratio(days, count))
         measures += [value.alias(name) for value, name in zip(values, rule.features)]
-    return runs.groupBy(*keys).agg(*measures)
+    return runs.groupBy(*keys).agg(*measures, *further)
+
+
+def literal_run_summary(alone: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+    """The :func:`run_summary` of :func:`literal_run_ids`, from ids given within each series.
+
+    Those lack only the run that a series opens with. How many of its sessions count follows from
+    the latest unflagged position before it, so only one row per series has to look back.
+    """
+    position, first = F.col(POSITION), F.col("_first")
+    ends = {"_number": F.min(SERIES_NUMBER), "_first": F.min(position)}
+    for rule in rules:
+        unflagged = F.when(F.col(rule.flag) == 0, position)
+        ends[f"_opening_end_{rule.name}"] = F.coalesce(F.min(unflagged), F.max(position) + 1)
+        ends[f"_last_break_{rule.name}"] = F.max(unflagged)
+
+    def with_opening_run(window: WindowSpec) -> dict[str, Column]:
+        features = {}
+        for rule in rules:
+            latest = F.max(f"_last_break_{rule.name}").over(window.rowsBetween(-2, -1))
+            end = F.least(F.col(f"_opening_end_{rule.name}"), F.coalesce(latest + 3, first))
+            count, days, _ = map(F.col, rule.features)
+            count, days = count + flag_where(end > first), days + F.greatest(end - first, F.lit(0))
+            features |= dict(zip(rule.features, (count, days, ratio(days, count))))
+        return features
+
+    summary = run_summary(alone, keys, rules, *(end.alias(name) for name, end in ends.items()))
+    return LargeGroups(by=[]).look_back(summary, "_number", 2, with_opening_run).drop(*ends)

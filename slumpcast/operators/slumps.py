@@ -84,6 +84,13 @@ def numbered_runs(
     return _flagged(sessions, panel, rules, Mode.ENTITY, *steps, summed=summed)
 
 
+def literal_runs_by_series(
+    sessions: DataFrame, panel: Panel, rules: Sequence[Rule], summed: bool = False
+) -> DataFrame:
+    """Like literal :func:`numbered_runs`, but without ids for the run that a series opens with."""
+    return _flagged(sessions, panel, rules, Mode.LITERAL, runs.literal_ids_within, summed=summed)
+
+
 def slump_detail(
     sessions: DataFrame, panel: Panel, rules: Sequence[Rule], mode: Mode | str = Mode.ENTITY
 ) -> DataFrame:
@@ -102,9 +109,9 @@ def slump_features(
 ) -> DataFrame:
     """One row per series: metric totals and, per rule, the count, days and mean length of runs."""
     if Mode(mode) is Mode.LITERAL:
-        marked = numbered_runs(sessions, panel, rules, Mode.LITERAL, summed)
-    else:
-        marked = _flagged(sessions, panel, rules, Mode.ENTITY, runs.run_starts, summed=summed)
+        alone = literal_runs_by_series(sessions, panel, rules, summed)
+        return runs.literal_run_summary(alone, panel.series, rules)
+    marked = _flagged(sessions, panel, rules, Mode.ENTITY, runs.run_starts, summed=summed)
     return runs.run_summary(marked, panel.series, rules)
 
 

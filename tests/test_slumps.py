@@ -108,6 +108,19 @@ def test_literal_runs_count_two_games_and_pass_between_batters(given_flags, at_a
     )
 
 
+def test_one_row_per_series_carries_literal_runs_as_all_games_do(spark, at_any_size):
+    patterns = [p for length in (1, 2, 3) for p in itertools.product((0, 1), repeat=length)]
+    series = [(1, 1), *itertools.chain.from_iterable(itertools.product(patterns, repeat=3))]
+    rows = [(n, at == 0, 0, flag) for n, one in enumerate(series) for at, flag in enumerate(one)]
+    columns = f"{runs.POSITION} long, {runs.SERIES_NUMBER} long, {runs.IS_FIRST} boolean, hits int"
+    numbered = [(position, *row) for position, row in enumerate(rows, 1)]
+    flagged, keys = frame(spark, f"{columns}, {HITS.flag} int", numbered), [runs.SERIES_NUMBER]
+
+    alone = runs.literal_ids_within(flagged, SmallGroups(keys), [HITS])
+    expected = runs.run_summary(runs.literal_run_ids(flagged, [HITS]), keys, [HITS])
+    assert tuples(runs.literal_run_summary(alone, keys, [HITS])) == tuples(expected)
+
+
 def exact_flags(means, rule):
     ranked = sorted(means)
     place = (len(means) - 1) * Fraction(rule.percentile) / 100

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from slumpcast.errors import DeliveryError
-from slumpcast.operators.shape import repacked, select_key
+from slumpcast.operators.shape import project, repacked, select_key
 from slumpcast.panels import baseball, batting
 from slumpcast.parallel import side_by_side
 from slumpcast.sources import yearly
@@ -30,6 +30,7 @@ from slumpcast.sources.tables import (
     retire,
     write_by_period,
     write_csv,
+    write_known_periods,
 )
 from slumpcast.sources.yearly import FILE_YEAR, YearlyFiles
 from slumpcast.workspace import materialize
@@ -142,16 +143,23 @@ def prepare_table(
 ) -> DataFrame:
     """Prepare plays that are typed already and return them as written.
 
-    Plays without a real date are set aside or, if ``strict``, fail the job.
+    Plays without a real date are set aside or, if ``strict``, fail the job. As Parquet, both kinds
+    are written in one pass. A strict job first reads the game ids alone, so that it fails before
+    it has replaced anything.
     """
-    prepared = baseball.prepare(baseball.dated(plays), glossary, name_hits)
     quarantine = f"{output}/quarantine"
-    reject = partial(set_aside, baseball.undated(plays), quarantine)
-    write = partial(write_prepared, prepared, output, file_format)
+    if file_format == "parquet" and not strict:
+        prepared = baseball.prepare(baseball.with_game_date(plays), glossary, name_hits)
+        stored, undated = write_known_periods(prepared, f"{output}/prepared", baseball.SEASON)
+        set_aside(project(undated, plays.columns), quarantine)
+        return stored
+
+    prepared = baseball.prepare(baseball.dated(plays), glossary, name_hits)
+    all_dated = baseball.undated(plays.select("game_id")).isEmpty()
+    rejected = set_aside(baseball.undated(plays.limit(0) if all_dated else plays), quarantine)
     if strict:
-        require_none(reject(), quarantine)
-        return write()
-    return side_by_side(plays.sparkSession, [write, reject])[0]
+        require_none(rejected, quarantine)
+    return write_prepared(prepared, output, file_format)
 
 
 def read_prepared(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:

@@ -30,7 +30,9 @@ CSV_ROWS_PER_FILE = 1_000_000
 
 # Part files, markers, summaries, the preparation's receipt, and checksums.
 _OWN_FILE = re.compile(r"part-\d.*|_SUCCESS|(_common)?_metadata|_prepared_from\.json|\..*\.crc")
-_PARTITION_FOLDER = re.compile(r"\w+=.*")
+# Where rows without a period are put. Readers skip names that start with an underscore.
+_NO_PERIOD = "_no_period"
+_PARTITION_FOLDER = re.compile(rf"\w+=.*|{_NO_PERIOD}")
 _UNFINISHED_FOLDER = re.compile(r"_temporary|\.spark-staging-.*")
 
 
@@ -166,6 +168,23 @@ def write_by_period(df: DataFrame, path: str, period: str) -> DataFrame:
     return read_table(df.sparkSession, path, schema=df.schema)
 
 
+def write_known_periods(df: DataFrame, path: str, period: str) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`write_by_period`, but rows with a null period stay out of the table.
+
+    Returns the table and those rows, both from a single pass over ``df``.
+    """
+    spark = df.sparkSession
+    table = write_by_period(df, path, period)
+    nulls = f"{period}=__HIVE_DEFAULT_PARTITION__"
+    if not filesystem.exists(spark, f"{path}/{nulls}"):
+        return table, table.limit(0)
+    apart = f"{path}/{_NO_PERIOD}/{nulls}"
+    filesystem.move(spark, f"{path}/{nulls}", apart)
+    if not stored_periods(spark, path, period):
+        df.limit(0).write.parquet(path, mode="append")
+    return read_table(spark, path, schema=df.schema), read_table(spark, apart, schema=df.schema)
+
+
 def replace_periods(df: DataFrame, path: str, period: str) -> None:
     """Replace the stored periods that ``df`` has rows for, and leave the others untouched."""
     writer = df.write.option("partitionOverwriteMode", "dynamic")

@@ -3,6 +3,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from slumpcast.errors import DeliveryError, RejectedRowsError
 from slumpcast.jobs import end_to_end, preparation
@@ -53,6 +54,26 @@ def test_plays_are_dated_decoded_and_flagged(spark, typed_plays, glossary, tmp_p
     assert tuples(read_table(spark, f"{tmp_path}/quarantine")) == [(6, "AAA201013310", 20, 1)]
 
 
+def test_typed_plays_are_read_once(spark, typed_plays, glossary, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(game_id):
+        reads.add(1)
+        return game_id
+
+    watched = typed_plays.withColumn("game_id", F.udf(counted).asNondeterministic()("game_id"))
+    assert preparation.prepare_table(watched, glossary, str(tmp_path)).count() == 5
+    assert reads.value == typed_plays.count()
+
+
+def test_a_rerun_replaces_dated_and_undated_plays(spark, typed_plays, glossary, tmp_path):
+    runs = {"true": [5, 1], "event_number = 6": [0, 1], "event_number < 3": [2, 0], "false": [0, 0]}
+    for chosen, counts in runs.items():
+        preparation.prepare_table(typed_plays.where(chosen), glossary, str(tmp_path))
+        stored = (read_table(spark, f"{tmp_path}/{name}") for name in ("prepared", "quarantine"))
+        assert [table.count() for table in stored] == counts
+
+
 def test_a_strict_run_fails_on_an_undated_play_and_only_then(typed_plays, glossary, tmp_path):
     with pytest.raises(RejectedRowsError, match="1 rows"):
         preparation.prepare_table(typed_plays, glossary, str(tmp_path), strict=True)

@@ -18,7 +18,7 @@ from slumpcast.llm.sharding import SHARD_BYTES, write_shards
 from slumpcast.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from slumpcast.llm.suffix_dedup import find_repeats, remove_repeats
 from slumpcast.llm.token_counts import count_tokens, read_vocabulary
-from slumpcast.llm.warc import read_records, write_archives
+from slumpcast.llm.warc import index_archives, read_records, write_archives
 from slumpcast.session import build_session
 from slumpcast.sources import filesystem
 
@@ -87,8 +87,13 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     write_archives(spark.read.parquet(args.input), args.output)
 
 
+def _index(spark: SparkSession, args: Namespace) -> None:
+    """Index a folder of web archives, which stay where they are."""
+    index_archives(spark, args.input, args.output)
+
+
 def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Read selected records out of a folder that 'archive' wrote."""
+    """Read selected records out of a folder that 'archive' or 'index' wrote."""
     selected = spark.read.parquet(f"{args.input}/index").where(args.where)
     read_records(selected, args.input).write.parquet(args.output)
 
@@ -124,6 +129,7 @@ COMMANDS = {
     "licenses": (_licenses, ""),
     "shard": (_shard, "--max-bytes"),
     "archive": (_archive, ""),
+    "index": (_index, ""),
     "extract": (_extract, "--where"),
 }
 

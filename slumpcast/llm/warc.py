@@ -2,7 +2,8 @@
 
 Every record is a gzip member of its own, and the index has its file, offset, length, URL and
 digest. A reader selects index rows with any Spark query, and fetches only those records, with
-neighbours joined into single byte-range reads.
+neighbours joined into single byte-range reads. Archives that come without an index, as a crawler
+leaves them, are given one in a single pass.
 """
 
 from __future__ import annotations
@@ -12,16 +13,17 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -33,11 +35,14 @@ ARCHIVE_BYTES = 2**30
 RANGE_BYTES = 4 * 2**20
 MAX_GAP_BYTES = 64 * 2**10
 BATCH_BYTES = 8 * 2**20
+INFLATE_BYTES = 16 * 2**10
 
 NO_URL = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
+_BASE32_SHA1 = re.compile(r"sha1:([A-Z2-7]{32})")
+_PAGE_TYPES = ("response", "revisit")
 
 _DESCRIPTION = {
     "page_id": pa.int64(),
@@ -92,9 +97,27 @@ def write_archives(
         date=datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
         archive_bytes=archive_bytes,
     )
+    return _stored_index(described, write, folder)
+
+
+def index_archives(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Index the ``*.warc.gz`` files under ``source`` into ``index/`` in a new ``folder``.
+
+    The archives stay where they are, and the index names them by URI. It has a row for every
+    response and revisit, repeated ones included; requests and metadata hold no page. ``page_id``
+    and ``refers_to`` are null unless :func:`write_archives` wrote the record. No archives give an
+    empty index. One that is cut short, or not compressed record by record, fails the job.
+    """
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    # Spark deals the files to tasks by size. It does not load them, as no content is selected.
+    files = reader.load(source, "binaryFile").select(F.col("_metadata.file_path").alias("file"))
+    return _stored_index(files, _index_files, folder)
+
+
+def _stored_index(rows: DataFrame, entries: Callable, folder: str) -> DataFrame:
     schema = from_arrow_schema(INDEX)
-    described.mapInArrow(write, schema).write.parquet(f"{folder}/index")
-    return spark.read.schema(schema).parquet(f"{folder}/index")
+    rows.mapInArrow(entries, schema).write.parquet(f"{folder}/index")
+    return rows.sparkSession.read.schema(schema).parquet(f"{folder}/index")
 
 
 def byte_ranges(selected: DataFrame, max_gap: int = MAX_GAP_BYTES) -> DataFrame:
@@ -125,7 +148,8 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = MAX_GAP_BYTES)
     """The records that some rows of a folder's index point to, with the columns of ``RECORDS``.
 
     All values come from the archives. A revisit has the size and digest of the full payload, but
-    a null ``payload``. A record that is damaged, or does not match its digest, fails the job.
+    a null ``payload``; what it does not state is null too. A payload comes as it was sent, with
+    any HTTP encoding. A record that is damaged, or does not match its digest, fails the job.
     """
     spark = selected.sparkSession
     # A few bytes of a range stand for megabytes of work, which Spark cannot know.
@@ -149,12 +173,14 @@ def _head(first_line: str, fields: dict) -> bytes:
 
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields, by their names in lower case, and what follows them."""
     head, _, body = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), body
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in lines}, body
 
 
-def _record(page: dict, record_id: uuid.UUID, date: str) -> tuple[dict[str, str], bytes]:
-    """A page's header fields, and its whole record."""
+def _record(page: dict, record_id: uuid.UUID, date: str) -> tuple[dict, bytes]:
+    """A page's description for the index, and its whole record."""
     payload, revisits = page["payload"], page["refers_to"] is not None
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = _head("HTTP/1.1 200 OK", http) + (b"" if revisits else payload)
@@ -174,17 +200,19 @@ def _record(page: dict, record_id: uuid.UUID, date: str) -> tuple[dict[str, str]
             "Refers-To-Page-ID": page["refers_to"],
         }
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
-    return fields, _head("WARC/1.1", fields) + block + _BLANK_LINE
+    description = _describe({name.lower(): value for name, value in fields.items()})
+    return description, _head("WARC/1.1", fields) + block + _BLANK_LINE
 
 
 def _describe(fields: dict) -> dict:
-    page_id, refers_to = fields.get("Page-ID"), fields.get("Refers-To-Page-ID")
+    page_id, refers_to = fields.get("page-id"), fields.get("refers-to-page-id")
+    digest = _BASE32_SHA1.fullmatch(fields.get("warc-payload-digest", ""))
     return {
         "page_id": None if page_id is None else int(page_id),
-        "url": fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
+        "url": fields.get("warc-target-uri", NO_URL),
+        "record_type": fields["warc-type"],
         "refers_to": None if refers_to is None else int(refers_to),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
+        "payload_digest": digest[1] if digest else None,
     }
 
 
@@ -203,40 +231,88 @@ def _write_partition(
                 for page in chain([first], pages):
                     offset = archive.tell()
                     record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{folder}/{name}#{offset}")
-                    fields, record = _record(page, record_id, date)
+                    description, record = _record(page, record_id, date)
                     length = archive.write(zlib.compress(record, zlib.Z_BEST_SPEED, _GZIP))
                     place = {"file": name, "offset": offset, "length": length}
-                    yield _describe(fields) | place, length
+                    yield description | place, length
                     if offset + length >= archive_bytes:
                         break
 
     return _in_batches(entries(), INDEX)
 
 
-def _read_ranges(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    store, path = fs.FileSystem.from_uri(folder)
+def _index_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries() -> Iterator[tuple[dict, int]]:
+        for uri in (uri for batch in batches for uri in batch["file"].to_pylist()):
+            for offset, length, record in _members(uri):
+                if _split_head(record)[0].get("warc-type") in _PAGE_TYPES:
+                    entry = _parse(record) | {"file": uri, "offset": offset, "length": length}
+                    yield {name: entry[name] for name in INDEX.names}, length
 
+    return _in_batches(entries(), INDEX)
+
+
+def _members(uri: str) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and content of each gzip member. One record is held at a time."""
+    store, path = fs.FileSystem.from_uri(uri)
+    with store.open_input_stream(path, None, buffer_size=2**20) as archive:
+        end, unread = 0, b""
+        while unread := unread or archive.read(INFLATE_BYTES):
+            offset, inflater, record = end, zlib.decompressobj(_GZIP), bytearray()
+            while not inflater.eof:
+                if not (chunk := unread or archive.read(INFLATE_BYTES)):
+                    raise ValueError(f"{uri} is cut short in the record at {offset}")
+                record += inflater.decompress(chunk)
+                unread = inflater.unused_data
+                end += len(chunk) - len(unread)
+                if _overruns(record):
+                    raise ValueError(f"{uri} is not compressed record by record")
+            yield offset, end - offset, bytes(record)
+
+
+def _overruns(data: bytearray) -> bool:
+    """Whether the bytes go on after the end of the record that they start with."""
+    if (head := data.find(_BLANK_LINE)) < 0:
+        return False
+    fields, _ = _split_head(data[:head])
+    return len(data) > head + int(fields["content-length"]) + 2 * len(_BLANK_LINE)
+
+
+def _read_ranges(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     def records() -> Iterator[tuple[dict, int]]:
-        for read in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            with store.open_input_file(f"{path}/{read['file']}") as archive:
-                data = archive.read_at(read["end"] - read["start"], read["start"])
-            for place in read["records"]:
-                start = place["offset"] - read["start"]
-                record = zlib.decompress(data[start : start + place["length"]], _GZIP)
-                yield _parse(record), len(record)
+        ranges = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for file, reads in groupby(ranges, itemgetter("file")):
+            store, path = fs.FileSystem.from_uri(file if ":/" in file else f"{folder}/{file}")
+            with store.open_input_file(path) as archive:
+                for read in reads:
+                    yield from _read_range(archive, read)
 
     return _in_batches(records(), RECORDS)
 
 
+def _read_range(archive: pa.NativeFile, read: dict) -> Iterator[tuple[dict, int]]:
+    data = archive.read_at(read["end"] - read["start"], read["start"])
+    for place in read["records"]:
+        start = place["offset"] - read["start"]
+        record = zlib.decompress(data[start : start + place["length"]], _GZIP)
+        yield _parse(record), len(record)
+
+
 def _parse(record: bytes) -> dict:
     fields, rest = _split_head(record)
-    http, payload = _split_head(rest[: int(fields["Content-Length"])])
-    parsed = _describe(fields) | {"payload_bytes": int(http["Content-Length"])}
+    block = rest[: int(fields["content-length"])]
+    http, payload = _split_head(block) if block.startswith(b"HTTP/") else ({}, block)
+    parsed = _describe(fields)
+    if record.startswith(b"WARC/1.0"):
+        parsed["url"] = parsed["url"].strip("<>")
     if parsed["record_type"] == "revisit":
-        return parsed
-    if _digest(payload) != parsed["payload_digest"]:
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
-    return parsed | {"payload": payload}
+        size = http.get("content-length", "")
+        return parsed | {"payload_bytes": int(size) if size.isdecimal() else None}
+    digest = _digest(payload)
+    # Crawlers disagree on whether a digest covers the framing of a chunked payload.
+    if parsed["payload_digest"] not in (None, digest) and "transfer-encoding" not in http:
+        raise ValueError(f"the payload of {parsed['url']} does not match its digest")
+    return parsed | {"payload_digest": digest, "payload_bytes": len(payload), "payload": payload}
 
 
 def _in_batches(sized: Iterator[tuple[dict, int]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,9 @@ from slumpcast.operators.aggregate import aggregate, period_totals, rate_summary
 from slumpcast.operators.distribution import distribution_report
 from slumpcast.operators.shape import qualify, stack
 from slumpcast.operators.sketches import approx_quartiles
+from slumpcast.operators.skew import fits_broadcast
 from slumpcast.panels.baseball import BATTERS, CAUGHT_STEALING, HIT_TYPES, SEASON
+from slumpcast.workspace import materialize
 
 HIT_MEASURES = ("hits", "batting_average", "at_bats")
 HALF_INNING = ["game_id", "inning", "batting_team"]
@@ -80,28 +82,29 @@ def hit_types(plays: DataFrame) -> DataFrame:
 def adjusted_averages(plays: DataFrame) -> DataFrame:
     """Batting averages that excuse a half-inning's last play if a runner was caught stealing.
 
-    The batter's turn was cut short there through no fault of their own. Both sides of the join
-    that finds those plays are aggregated first, and it is limited to innings that end that way.
+    The batter's turn was cut short there through no fault of their own. One pass gives the totals
+    and the places where a runner was caught; a second finds out how those half-innings end.
     """
     caught = (F.col("event_descr") == CAUGHT_STEALING) & (F.col("hit_flag") == 0)
-    endings = (
-        plays.where(all_present(HALF_INNING))
-        .groupBy(*HALF_INNING)
-        .agg(
-            F.max("event_number").alias("event_number"),
-            F.max(F.when(caught, F.col("event_number"))).alias("_last_caught"),
-        )
-        .where(F.col("event_number") == F.col("_last_caught"))
-    )
     place = [*HALF_INNING, "event_number"]
-    candidates = aggregate(
-        plays.where(caught), [*place, *BATTERS.series], {"hit_flag": {"excused": "count"}}
+    tallies = materialize(
+        plays.where(all_present(BATTERS.series))
+        .groupBy(*BATTERS.series, *(F.when(caught, F.col(name)).alias(name) for name in place))
+        .agg(F.sum("hit_flag").alias("hits"), F.count("hit_flag").alias("at_bats"))
     )
+    candidates = tallies.where(all_present(place))
+    innings = candidates.select(*HALF_INNING)
+    events = plays.where(all_present(place)).select(*place)
+    # Without a broadcast, it is cheaper to shuffle a row per half-inning than to pick them first.
+    if fits_broadcast(innings):
+        events = events.join(F.broadcast(innings), HALF_INNING, "left_semi")
+    endings = events.groupBy(*HALF_INNING).agg(F.max("event_number").alias("event_number"))
     excused = candidates.join(endings, place, "left_semi")
     totals = (
-        rate_summary(plays, BATTERS.series, "hit_flag", HIT_MEASURES)
-        .join(period_totals(excused, BATTERS, {"excused": "excused"}), BATTERS.series, "left")
+        period_totals(tallies, BATTERS, {"hits": "hits", "at_bats": "at_bats"})
+        .join(period_totals(excused, BATTERS, {"excused": "at_bats"}), BATTERS.series, "left")
         .fillna({"excused": 0})
+        .withColumn("batting_average", ratio("hits", "at_bats"))
     )
     adjusted = ratio("hits", F.col("at_bats") - F.col("excused")).alias("adjusted_average")
     return totals.select(*BATTERS.series, "hits", "at_bats", "excused", "batting_average", adjusted)

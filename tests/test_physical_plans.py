@@ -6,8 +6,8 @@ import pytest
 
 from slumpcast.operators.shape import select_key
 from slumpcast.panels import batting
-from slumpcast.plans import form, inputs, reports, supply
-from tests.support import plan_of
+from slumpcast.plans import form, inputs, reports, reports_sql, supply
+from tests.support import assert_matches_sql, plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -68,3 +68,12 @@ def test_after_the_game_totals_all_slump_steps_of_all_metrics_share_one_shuffle(
 
 def test_the_longest_slumps_are_cut_down_before_they_are_shuffled(spark, odd_data):
     assert re.search("WindowGroupLimit .* Partial", plan_of(form.longest_slumps(spark, odd_data)))
+
+
+def test_adjusted_averages_read_the_plays_twice(spark, odd_data, at_any_size, checkpointed_plans):
+    plays = inputs.prepared_plays(spark, odd_data)
+    checkpointed_plans.clear()
+    averages = batting.adjusted_averages(plays)
+    plans = "\n".join([plan_of(averages), *checkpointed_plans])
+    assert len(re.findall(r"FileScan parquet .*/plays\.parquet", plans)) == 2
+    assert_matches_sql(averages, odd_data, reports_sql.ADJUSTED_AVERAGES)

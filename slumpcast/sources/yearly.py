@@ -16,6 +16,7 @@ from slumpcast.sources.inference import infer_types
 from slumpcast.sources.quarantine import require_none, set_aside
 from slumpcast.sources.records import LINE, REASON
 from slumpcast.sources.tables import replacing
+from slumpcast.workspace import materialize
 
 FILE_NAME = "file_name"
 FILE_YEAR = "file_year"
@@ -94,22 +95,26 @@ def load_plays(
 
     The whole delivery is checked, and its bad lines are written to ``quarantine``, before
     anything is returned. A delivery that fails therefore never replaces a good table.
+    The files are read and parsed once, so the plays returned are the very ones that were checked.
 
     Raises:
         DeliveryError: if a year is missing, or ``names`` is not as wide as any file.
         RejectedRowsError: if ``strict`` and there is a bad line.
     """
     lines = read_lines(spark, files).where(F.col(LINE) != "")
+    parsed = records.parse_plays(lines, names)
+    staged = materialize(parsed.withColumn(LINE, F.when(records.is_bad(), F.col(LINE))))
     line_counts = Observation()
-    counted = lines.observe(
+    counted = staged.observe(
         line_counts,
         *(F.count_if(F.col(FILE_YEAR) == year).alias(str(year)) for year in files.paths),
     )
-    rejected = set_aside(records.bad_lines(counted, names), quarantine)
+    bad = counted.where(records.is_bad()).select(FILE_YEAR, REASON, LINE)
+    rejected = set_aside(bad, quarantine)
     _require_listed_width(rejected, line_counts, len(names))
     if strict:
         require_none(rejected, quarantine)
-    plays = records.good_lines(lines, names)
+    plays = staged.where(F.col(REASON).isNull()).drop(LINE, REASON)
     return front_columns(plays, [name for name in plays.columns if name != FILE_YEAR])
 
 

@@ -11,8 +11,9 @@ from slumpcast.panels import baseball
 from slumpcast.plans.files_sql import GOOD_LINES, REJECTED_LINES
 from slumpcast.plans.inputs_sql import prepared
 from slumpcast.sources import filesystem
+from slumpcast.sources.sidecars import field_names, read_listing
 from slumpcast.sources.tables import read_table, stored_periods
-from slumpcast.sources.yearly import YearlyFiles
+from slumpcast.sources.yearly import YearlyFiles, load_plays
 from tests.odd_tables import DESCRIPTIONS
 from tests.support import Stop, assert_matches_sql, csv_rows, frame, stop_at, tuples
 
@@ -189,3 +190,12 @@ def test_stored_plays_are_not_reused_once_a_file_has_changed(spark, delivery, tm
     with open(delivery.files.paths[2010], "a") as file:
         file.write("AAA201004050" + "," * 13)
     assert end_to_end.stored_plays(spark, delivery, f"{tmp_path}/out").count() == before + 1
+
+
+def test_loaded_plays_are_those_that_were_checked(spark, delivery, tmp_path):
+    names = field_names(read_listing(spark, delivery.listing))
+    plays = load_plays(spark, delivery.files, names, f"{tmp_path}/quarantine")
+    checked = tuples(plays)
+    for path in delivery.files.paths.values():
+        Path(path).write_text("")
+    assert tuples(plays.select("*")) == checked != []

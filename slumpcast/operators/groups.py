@@ -48,6 +48,11 @@ class Percentile:
     def _share(self) -> Fraction:
         return Fraction(self.percent).limit_denominator(1_000) / 100
 
+    def rank_below(self, n: Column) -> Column:
+        """The rank of the last of ``n`` sorted values that does not lie beyond the percentile."""
+        place = (n - 1) * self._share.numerator
+        return F.call_function("div", place, F.lit(self._share.denominator))
+
     def neighbours(
         self, value: Column, first_rank: Column, last_rank: Column, n: Column
     ) -> tuple[Column, Column]:
@@ -254,6 +259,12 @@ def value_ranks(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def table_percentiles(df: DataFrame, value: str, percents: Sequence[float]) -> list[float | None]:
+    """Fetch exact percentiles of a whole column; they are ``None`` if it has only nulls."""
+    wanted = {f"p{number}": Percentile(value, percent) for number, percent in enumerate(percents)}
+    return [found.value for found in LargeGroups(by=[]).percentiles(df, wanted).first()]
+
+
 def apply_by_size(
     stored: DataFrame, by: Sequence[str], compute: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:

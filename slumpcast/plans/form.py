@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slumpcast.jobs.forecast import write_detail_previews
 from slumpcast.operators import slumps
+from slumpcast.operators.chance import chance_test
 from slumpcast.operators.shape import front_columns, project
 from slumpcast.panels.baseball import (
     BATTER_SLUMPS,
@@ -99,6 +100,12 @@ def slump_threshold_sweep(
     return slumps.threshold_sweep(games(spark, data_dir), BATTERS, BATTER_SLUMPS, tails)
 
 
+def slump_chance_test(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Each batter-season's mean slump length against that of the same games in random order."""
+    tested = chance_test(games(spark, data_dir), BATTERS, BATTER_SLUMPS, seed=seed)
+    return tested.drop("kind").withColumnsRenamed(BASEBALL_TERMS)
+
+
 def rolling_ten_game_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each game, the batter's last ten games against their season so far."""
     return slumps.rolling_form(games(spark, data_dir), BATTERS, METRICS, span=10)

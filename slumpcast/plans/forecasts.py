@@ -7,13 +7,14 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slumpcast.jobs import evaluation, forecast
+from slumpcast.jobs import evaluation, forecast, outlook
 from slumpcast.learning import PREDICTION, RESIDUAL, experiments
 from slumpcast.learning.clusters import assign_clusters
 from slumpcast.learning.evaluation import errors_by_method, naive_predictions
 from slumpcast.learning.forest import ForestSettings
+from slumpcast.learning.precedents import comparable_series
 from slumpcast.operators.aggregate import period_totals
-from slumpcast.operators.labels import with_label
+from slumpcast.operators.labels import training_table, with_label
 from slumpcast.operators.shape import qualify
 from slumpcast.operators.slumps import rate_profiles
 from slumpcast.panels.baseball import BATTER_SLUMPS, BATTERS, NEXT_SEASON_HITS, SEASON
@@ -52,6 +53,30 @@ def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*BATTERS.series, STUDY.label, PREDICTION, RESIDUAL)
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The forest's forecasts for the held-out season, each with a range that holds 80% of cases."""
+    output, settings = new_folder(spark, "ranges"), ForestSettings(seed=seed)
+    table = training_table(games(spark, data_dir), STUDY)
+    return outlook.run_range_forecast(table, STUDY, output, settings)
+
+
+def batter_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each batter of the held-out season plays at all in the next one."""
+    table = training_table(games(spark, data_dir), STUDY)
+    return outlook.run_return_forecast(table, STUDY, new_folder(spark, "returns"))
+
+
+def comparable_batters(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """For each current batter, the most similar seasons of others and the hits that followed."""
+    names = {
+        "comparable_period": "comparable_season",
+        "comparable_entity": "comparable_batter",
+        "comparable_label": "comparable_next_hits",
+    }
+    seasons = labelled_seasons(spark, data_dir)
+    return comparable_series(seasons, STUDY, places).withColumnsRenamed(names)
+
+
 def baseline_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's errors from expecting the same hits again, or the mean of earlier seasons."""
     totals = period_totals(dated_plays(spark, data_dir), BATTERS, {"hits": "hit_flag"})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from slumpcast.errors import DataError
 from slumpcast.jobs import end_to_end, forecast, preparation, updates
 from slumpcast.learning.forest import ForestSettings
+from slumpcast.operators.slumps import event_slumps
 from slumpcast.panels import baseball, batting
 from slumpcast.plans import (
+    activity,
     datasets,
     estimates,
     files,
@@ -32,7 +34,7 @@ from slumpcast.sources.keyed import KeyedTable
 from slumpcast.sources.sidecars import field_names, read_glossary, read_listing
 from slumpcast.sources.tables import FORMATS, read_table, write_table
 from slumpcast.sources.yearly import YearlyFiles
-from slumpcast.spec import Mode
+from slumpcast.spec import Mode, Panel, Rule
 from slumpcast.streaming import live
 from slumpcast.streaming.feeds import watch_folder, watch_lines
 from slumpcast.streaming.sinks import StreamSettings
@@ -48,10 +50,10 @@ LIVE_TABLES = {
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every ready-made query, under the name of its function."""
-    modules = (files, plays, reports, form, datasets, forecasts, upkeep, streams, estimates, supply)
+    on_baseball = (files, plays, reports, form, datasets, forecasts, upkeep, streams, estimates)
     return {
         name: query
-        for module in modules
+        for module in (*on_baseball, supply, activity)
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
     }
@@ -74,6 +76,14 @@ def _model_options(args: Namespace) -> dict:
     return {"settings": _forest(args), "mode": args.mode, "strict": args.strict}
 
 
+def _rule(text: str) -> Rule:
+    try:
+        metric, percentile, direction = text.rsplit(":", 2)
+        return Rule(metric, float(percentile), direction)
+    except ValueError as error:
+        raise ArgumentTypeError(f"{text!r} is not like sales:15:low ({error})") from error
+
+
 def _prepare(args: Namespace) -> None:
     """Turn yearly play files into a table of dated, decoded and flagged plays."""
     preparation.prepare_delivery(
@@ -106,6 +116,14 @@ def _score(args: Namespace) -> None:
     forecast.score_upcoming_period(games, baseball.NEXT_SEASON_HITS, args.output, _forest(args))
 
 
+def _slumps(args: Namespace) -> None:
+    """Find the slumps in any Parquet table; it may have many rows per session."""
+    events = read_table(build_session(args.master), args.events)
+    panel = Panel(args.entity, args.period, args.date, args.session)
+    found = event_slumps(events, panel, args.rule, args.mode)
+    write_table(found, f"{args.output}/slumps", args.format)
+
+
 def _seasons(args: Namespace) -> None:
     """Store the labelled batter-seasons of prepared plays, or add one season to that table."""
     prepared = _prepared(args)
@@ -181,6 +199,12 @@ OPTIONS = {
     "--seed": {"type": int, "default": ForestSettings.seed},
     "--trees": {"type": int, "default": ForestSettings.trees},
     "--max-depth": {"type": int, "default": ForestSettings.max_depth},
+    "--events": {"required": True, "help": "Parquet table with the keys and metrics"},
+    "--entity": {"required": True, "help": "column that tells who is followed"},
+    "--period": {"required": True, "help": "column with the season, year or month"},
+    "--date": {"required": True, "help": "column with the day"},
+    "--session": {"help": "column that orders the sessions of one day"},
+    "--rule": {"required": True, "action": "append", "type": _rule, "help": "as in sales:15:low"},
     "--table": {"required": True, "help": "folder of the stored table"},
     "--add": {"type": int, "metavar": "SEASON", "help": "add or replace only this season"},
     "--corrections": {"required": True, "help": "Parquet table of corrections"},
@@ -195,6 +219,7 @@ OPTIONS = {
 }
 
 _DELIVERY = "--files --first-year --last-year --listing --glossary --output --strict"
+_PANEL = "--events --entity --period --date --session"
 _FOREST = "--seed --trees --max-depth"
 
 COMMANDS = {
@@ -202,6 +227,7 @@ COMMANDS = {
     "forecast": (_forecast, f"--prepared --format --output --mode --strict {_FOREST}"),
     "run": (_run, f"{_DELIVERY} --mode {_FOREST}"),
     "score": (_score, f"--prepared --format --output {_FOREST}"),
+    "slumps": (_slumps, f"{_PANEL} --rule --mode --output --format"),
     "seasons": (_seasons, "--prepared --format --table --add"),
     "correct": (_correct, "--table --corrections --start-from"),
     "watch": (_watch, "kind --inbox --glossary --output --interval"),

@@ -149,7 +149,9 @@ def run_summary(
     return runs.groupBy(*keys).agg(*measures, *further)
 
 
-def literal_run_summary(alone: DataFrame, keys: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
+def literal_run_summary(
+    alone: DataFrame, keys: Sequence[str], rules: Sequence[Rule], *further: Column
+) -> DataFrame:
     """The :func:`run_summary` of :func:`literal_run_ids`, from ids given within each series.
 
     Those lack only the run that a series opens with. How many of its sessions count follows from
@@ -172,5 +174,6 @@ def literal_run_summary(alone: DataFrame, keys: Sequence[str], rules: Sequence[R
             features |= dict(zip(rule.features, (count, days, ratio(days, count))))
         return features
 
-    summary = run_summary(alone, keys, rules, *(end.alias(name) for name, end in ends.items()))
+    named_ends = [end.alias(name) for name, end in ends.items()]
+    summary = run_summary(alone, keys, rules, *further, *named_ends)
     return LargeGroups(by=[]).look_back(summary, "_number", 2, with_opening_run).drop(*ends)

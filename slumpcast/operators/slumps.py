@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from slumpcast.operators.runs import IS_LAST, POSITION
 from slumpcast.spec import Mode, Panel, Rule, mean_column, metrics_of
 from slumpcast.workspace import materialize
 
+SOURCE_ROWS = "source_rows"
+
 SeriesSteps = Callable[[DataFrame, Groups], DataFrame]
 
 
@@ -60,6 +63,7 @@ def _flagged(
     mode: Mode,
     *further: Callable,
     summed: bool = False,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
     """Flag the sessions by ``rules`` and apply ``further`` steps from the runs module."""
     if not rules or len({rule.name for rule in rules}) < len(rules):
@@ -70,7 +74,7 @@ def _flagged(
             rows = step(rows, series, rules)
         return rows
 
-    return over_means(sessions, panel, metrics_of(rules), steps, mode, summed)
+    return over_means(sessions, panel, [*metrics_of(rules), *totals], steps, mode, summed)
 
 
 def numbered_runs(
@@ -106,13 +110,37 @@ def slump_features(
     rules: Sequence[Rule],
     mode: Mode | str = Mode.ENTITY,
     summed: bool = False,
+    totals: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per series: metric totals and, per rule, the count, days and mean length of runs."""
+    """One row per series: metric totals and, per rule, the count, days and mean length of runs.
+
+    ``totals`` names further columns to add up, which no rule follows.
+    """
     if Mode(mode) is Mode.LITERAL:
-        alone = literal_runs_by_series(sessions, panel, rules, summed)
-        return runs.literal_run_summary(alone, panel.series, rules)
-    marked = _flagged(sessions, panel, rules, Mode.ENTITY, runs.run_starts, summed=summed)
-    return runs.run_summary(marked, panel.series, rules)
+        mark, summarise = runs.literal_ids_within, runs.literal_run_summary
+    else:
+        mark, summarise = runs.run_starts, runs.run_summary
+    marked = _flagged(sessions, panel, rules, Mode(mode), mark, summed=summed, totals=totals)
+    return summarise(marked, panel.series, rules, *(F.sum(name).alias(name) for name in totals))
+
+
+def event_slumps(
+    events: DataFrame, panel: Panel, rules: Sequence[Rule], *modes: Mode | str
+) -> DataFrame:
+    """The :func:`slump_features` of a raw table, with each series' source rows and ``sessions``.
+
+    There is a row per series and ``mode``, by default entity mode. The table is read only once.
+    """
+    sums = {name: {name: "sum"} for name in [*metrics_of(rules), SOURCE_ROWS]}
+    rolled_up = session_totals(events.withColumn(SOURCE_ROWS, F.lit(1)), panel, sums)
+    stored = materialize(rolled_up).withColumn("sessions", F.lit(1))
+
+    def features(mode: Mode | str) -> DataFrame:
+        sizes = [SOURCE_ROWS, "sessions"]
+        found = slump_features(stored, panel, rules, mode, summed=True, totals=sizes)
+        return found.select(F.lit(Mode(mode).value).alias("mode"), "*")
+
+    return reduce(DataFrame.unionByName, map(features, modes or [Mode.ENTITY]))
 
 
 def mode_comparison(sessions: DataFrame, panel: Panel, rules: Sequence[Rule]) -> DataFrame:

@@ -14,8 +14,6 @@ from slumpcast.plans.inputs_sql import (
     summarised,
 )
 
-_WHOLE_TABLE = "ORDER BY mlb_season, batter, game_date, game_id"
-
 _FIRST_GAME_ID = """
     CASE WHEN in_{m}_slump = 1 AND lag(in_{m}_slump) OVER (ORDER BY increment_index) = 0
          THEN increment_index END AS {m}_first
@@ -27,13 +25,19 @@ _SHARED_ID = """
     END AS {m}_slump_id
 """
 
-_LITERAL_RUNS = f"""
-    SELECT *, {each(_SHARED_ID, BATTER_RULES)}
-    FROM (
-        SELECT *, {each(_FIRST_GAME_ID, BATTER_RULES)}
-        FROM ({flagged(BATTER_GAMES, BATTER_RULES, "mlb_season, batter", _WHOLE_TABLE)})
-    )
-"""
+
+def literal_runs(sessions: str, rules: tuple, series: str, order: str) -> str:
+    """Sessions as one sequence, with ids on the first two of each run."""
+    return f"""
+        SELECT *, {each(_SHARED_ID, rules)}
+        FROM (
+            SELECT *, {each(_FIRST_GAME_ID, rules)}
+            FROM ({flagged(sessions, rules, series, f"ORDER BY {series}, {order}")})
+        )
+    """
+
+
+_LITERAL_RUNS = literal_runs(BATTER_GAMES, BATTER_RULES, "mlb_season, batter", "game_date, game_id")
 
 _DETAIL_COLUMNS = f"""
     mlb_season, batter, game_date, game_id, increment_index,

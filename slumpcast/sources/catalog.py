@@ -26,6 +26,7 @@ SCHEMAS = {
         roster_id bigint, mlb_season int, player string, team string, bats string, player_age int
     """,
     "lineitem": "l_partkey bigint, l_suppkey bigint, l_returnflag string, l_shipdate timestamp_ntz",
+    "events": "user_id bigint, ts timestamp_ntz, value double",
 }
 
 

@@ -14,7 +14,7 @@ class Panel:
 
     Attributes:
         entity: who is followed, such as a batter or a supplier.
-        period: the calendar year, such as a season.
+        period: what a series spans, such as a season or a month. Forecasts need years.
         date: the day of a session.
         session: tells apart and orders the sessions of one day, such as the games of a
             double-header. Leave it out when the day itself is the session.

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from slumpcast.sources.catalog import SCHEMAS
 
 ARROW_TYPES = {
+    "double": pa.float64(),
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -161,6 +162,22 @@ def _order_lines(rng):
     ]
 
 
+def _user_events(rng):
+    def logged():
+        year, month = rng.choice([(2023, 12), (2024, 1), (2024, 2)])
+        return dt.datetime(year, month, rng.randint(1, 29), rng.choice([0, 23]), 59)
+
+    values = [None, float("nan"), float("inf"), float("-inf"), 0.0, 0.1, 0.2, 0.3, 0.004, -1.999]
+    return [
+        (
+            rng.choice([None, -1, 2, 10, 10, 10, rng.randrange(100)]),
+            logged() if rng.random() < 0.95 else None,
+            rng.choice(values),
+        )
+        for _ in range(600)
+    ]
+
+
 def build(seed=7):
     """Rows for every table. No play is from 2012, and one batter has over a third of them."""
     rng = random.Random(seed)
@@ -191,6 +208,7 @@ def build(seed=7):
         "play_corrections": _corrections(rng, plays),
         "rosters": [(number, *entry) for number, entry in enumerate(roster_entries)][::-1],
         "lineitem": _order_lines(rng),
+        "events": _user_events(rng),
     }
 
 

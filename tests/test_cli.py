@@ -9,7 +9,7 @@ from slumpcast.plans.upkeep_sql import CORRECTED_PLAYS
 from slumpcast.sources.keyed import KeyedTable
 from slumpcast.sources.tables import read_table
 from slumpcast.workspace import OUTPUT_SETTING
-from tests.support import assert_matches_sql, csv_rows, tuples
+from tests.support import assert_matches_sql, csv_rows, frame, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -113,3 +113,17 @@ def test_a_query_can_keep_what_it_writes(odd_data, tmp_path, session_setting):
     assert run("query", "linear_forecast", data=odd_data, keep_outputs=tmp_path) == 0
     [coefficients] = tmp_path.glob("*/coefficients")
     assert len(csv_rows(coefficients)) == 9
+
+
+def test_slumps_are_found_in_a_raw_table_of_any_layout(spark, tmp_path):
+    rows = [("a", 1, 1, 2), ("a", 1, 1, 2), ("a", 1, 2, None), ("a", 1, 3, 5), (None, 1, 1, 9)]
+    receipts = frame(spark, "store string, year int, day int, sales int", rows)
+    receipts.write.parquet(str(tmp_path / "receipts"))
+    keys = {"entity": "store", "period": "year", "date": "day", "rule": "sales:15:low"}
+    assert run("slumps", events=tmp_path / "receipts", **keys, output=tmp_path) == 0
+    (found,) = csv_rows(tmp_path / "slumps")
+    shown = ["mode", "source_rows", "sessions", "sales", "sales_slump_days"]
+    assert [found[name] for name in shown] == ["entity", "4", "3", "9", "1"]
+
+    with pytest.raises(SystemExit):
+        run("slumps", events=tmp_path, **keys | {"rule": "sales:15"}, output=tmp_path)

@@ -4,6 +4,8 @@ import pytest
 
 from slumpcast.errors import DeliveryError
 from slumpcast.plans import (
+    activity,
+    activity_sql,
     datasets,
     datasets_sql,
     files,
@@ -71,6 +73,8 @@ SQL = {
     datasets.next_season_labels: datasets_sql.HISTORY_LABELS,
     datasets.feature_label_correlation: datasets_sql.LABEL_CORRELATIONS,
     forecasts.baseline_forecast_errors: forecasts_sql.NAIVE_FORECAST_ERRORS,
+    forecasts.comparable_batters: forecasts_sql.COMPARABLE_BATTERS,
+    activity.event_log_slumps: activity_sql.MONTHLY_USER_SLUMPS,
     upkeep.merge_play_corrections: upkeep_sql.CORRECTED_PLAYS,
     upkeep.refresh_corrected_features: upkeep_sql.CORRECTED_FEATURES,
     upkeep.add_new_season: upkeep_sql.UPDATED_SEASONS,
@@ -102,6 +106,8 @@ DEPEND_ON_SIZE = [
     datasets.imputed_model_sets,
     datasets.feature_label_correlation,
     forecasts.baseline_forecast_errors,
+    forecasts.comparable_batters,
+    activity.event_log_slumps,
     upkeep.merge_play_corrections,
     upkeep.refresh_corrected_features,
     streams.stream_slump_watch,

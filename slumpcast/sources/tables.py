@@ -14,6 +14,7 @@ from slumpcast.errors import DeliveryError
 from slumpcast.functions import MISSING_TOKENS, column, null_if_token
 from slumpcast.sources import filesystem
 from slumpcast.sources.inference import infer_types
+from slumpcast.tasks import setting
 
 FORMATS = ("csv", "parquet")
 
@@ -28,6 +29,10 @@ CSV_DIALECT = {
 # A CSV file whose values may hold line breaks is read by one task, so none may grow large.
 CSV_ROWS_PER_FILE = 1_000_000
 
+# A task writes to so many partition folders at once, and buffers a row group for each.
+MAX_OPEN_FILES = 32
+ROW_GROUP_BYTES = 16 * 2**20
+
 # Part files, markers, summaries, the preparation's receipt, and checksums.
 _OWN_FILE = re.compile(r"part-\d.*|_SUCCESS|(_common)?_metadata|_prepared_from\.json|\..*\.crc")
 # Where rows without a period are put. Readers skip names that start with an underscore.
@@ -156,12 +161,24 @@ def publish(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame
     return read_table(df.sparkSession, path, file_format, df.schema)
 
 
+def write_partitioned(
+    spark: SparkSession, writer: DataFrameWriter, path: str, by: Sequence[str]
+) -> None:
+    """Write Parquet with a folder for each value of ``by``, passing rows straight to their files.
+
+    By default Spark first sorts all of a task's rows by folder. Here it sorts only those that
+    remain once a task has ``MAX_OPEN_FILES`` open.
+    """
+    with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES):
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*by).parquet(path)
+
+
 def write_by_period(df: DataFrame, path: str, period: str) -> DataFrame:
     """Like :func:`publish`, as Parquet with a folder per period.
 
     Rows are not gathered by period first: each task writes its own share of every period.
     """
-    replacing(df, path).parquet(path, partitionBy=period)
+    write_partitioned(df.sparkSession, replacing(df, path), path, [period])
     if not any(filesystem.entries_at(df.sparkSession, path).values()):
         # Without rows there are no folders, and so no file to tell later readers the columns.
         write_table(df.limit(0), path)
@@ -187,8 +204,8 @@ def write_known_periods(df: DataFrame, path: str, period: str) -> tuple[DataFram
 
 def replace_periods(df: DataFrame, path: str, period: str) -> None:
     """Replace the stored periods that ``df`` has rows for, and leave the others untouched."""
-    writer = df.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=period)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    write_partitioned(df.sparkSession, writer, path, [period])
 
 
 def stored_periods(spark: SparkSession, path: str, period: str) -> list[int]:

@@ -4,43 +4,89 @@ Within a period, an event's outcome is modelled as the period's mean plus an eff
 plus an effect of the opponent, with a penalty on the squares of all effects. Given the
 opponents' effects, each entity's follows directly. Substituting that leaves a symmetric,
 positive definite system in the opponents' effects alone, which conjugate gradients solve in a
-handful of steps. A step is two joins with the table of matchups, which stays where it is. All
-periods take it together, and only a few sums per period leave the cluster.
+handful of steps. A step is two passes over the matchups, which stay where they are. All periods
+take it together, and only a few sums per period leave the cluster.
+
+To make a pass cheap, entities and opponents go by numbers, and each has its matchups in a list.
+A pass then joins once per member, not once per matchup, and compares no text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from slumpcast.functions import map_codes
+from slumpcast.functions import all_present, map_codes
 from slumpcast.operators.aggregate import aggregate, period_figures
 from slumpcast.operators.shape import project, stack
 from slumpcast.operators.skew import fits_broadcast, repeated_lookups
+from slumpcast.tasks import materialize_in_small_tasks
 from slumpcast.workspace import materialize
 
 TOLERANCE = 1e-9
 MAX_STEPS = 200
+MAX_NUMBERINGS = 20
+# A member with more events than this has several lists of matchups.
+EVENTS_PER_LIST = 2**14
+EVENTS_PER_TASK = 2**22
 
 
 class _Side(NamedTuple):
-    """The entities, or the opponents: their key, their totals, and a join to their matchups."""
+    """The entities, or the opponents: their column, their totals, and a join to their lists."""
 
-    key: list[str]
+    role: str
     totals: DataFrame
     with_matchups: Callable[[DataFrame], DataFrame]
 
 
+def _members(events: DataFrame, role: str) -> tuple[DataFrame, Column]:
+    """One side's totals per period, and a hash of period and id that no two of them share."""
+    counts = {"outcome": {"events": "count", "successes": "sum"}}
+    totals = materialize(aggregate(events, ["period", role], counts))
+    for seed in range(MAX_NUMBERINGS):
+        number = F.xxhash64(F.lit(seed), "period", F.col(role).cast("string"))
+        if totals.groupBy(number).count().where(F.col("count") > 1).isEmpty():
+            return totals, number
+    raise RuntimeError(f"could not give every {role} a number of its own")
+
+
+def _lists(matchups: DataFrame, totals: DataFrame, role: str, other: str) -> DataFrame:
+    """Each member's ``matchups``, stored in lists of bounded length.
+
+    A task holds one period only, so that it meets the same few others again and again, and has
+    few sums to shuffle.
+    """
+    periods = period_figures(totals, "period", events=F.sum("events"))
+    cores = totals.sparkSession.sparkContext.defaultParallelism
+    share = min(EVENTS_PER_TASK, 1 + sum(row.events for row in periods.values()) // cores)
+    tasks = {value: max(1, round(row.events / share)) for value, row in periods.items()}
+    firsts = dict(zip(tasks, accumulate(tasks.values(), initial=0)))
+
+    needed = F.ceil(F.col("events") / EVENTS_PER_LIST)
+    busy = totals.where(needed > 1).select(role, needed.alias("lists"))
+    place = F.pmod(F.hash(role, "list"), map_codes("period", tasks, "int"))
+    return materialize(
+        matchups.join(F.broadcast(busy), role, "left")
+        .withColumn("list", F.pmod(other, F.coalesce("lists", F.lit(1))))
+        .withColumn("task", map_codes("period", firsts, "int") + place)
+        .drop("lists")
+        .repartitionById(sum(tasks.values()), "task")
+        .groupBy(role, "list", "period", "task")
+        .agg(F.collect_list(F.struct(other, "events")).alias("matchups"))
+        .select("period", role, "matchups")
+    )
+
+
 @contextmanager
-def _side(matchups: DataFrame, role: str) -> Iterator[_Side]:
-    key = ["period", role]
-    totals = materialize(_sum_by(matchups.select(*key, "events", "successes"), key))
-    with repeated_lookups(matchups, key, fits_broadcast(totals)) as join:
-        yield _Side(key, totals, join)
+def _side(matchups: DataFrame, totals: DataFrame, role: str, other: str) -> Iterator[_Side]:
+    small = fits_broadcast(totals.select(role, "events"))
+    with repeated_lookups(_lists(matchups, totals, role, other), [role], small) as join:
+        yield _Side(role, totals, join)
 
 
 def _sum_by(df: DataFrame, key: list[str]) -> DataFrame:
@@ -55,10 +101,10 @@ def _by_period(values: Mapping[int, float]) -> Column:
 def _meet(side: _Side, members: DataFrame, value: Column, others: DataFrame) -> DataFrame:
     """``others`` with ``met``: the ``value`` of the member met, summed over all their events."""
     key = [name for name in ("period", "entity", "opponent") if name in others.columns]
-    values = members.select(*side.key, value.alias("value"))
-    shares = side.with_matchups(values)
+    values = members.select(side.role, value.alias("value"))
+    shares = side.with_matchups(values).select("period", "value", F.inline("matchups"))
     met = shares.select(*key, (F.col("events") * F.col("value")).alias("met"))
-    return _sum_by(stack([others, met]), key)
+    return _sum_by(stack([others, _sum_by(met, key)]), key)
 
 
 def _step_and_turn(sums: Row) -> tuple[float, float]:
@@ -88,7 +134,7 @@ def _opponent_effects(
 
     def advance(rows: DataFrame, new_effect: Column, left: Column, kept: Column) -> DataFrame:
         values = {"effect": new_effect, "residual": left, "direction": left / weight + kept}
-        return rows.select(*opponents.key, "events", *(v.alias(n) for n, v in values.items()))
+        return rows.select("period", "opponent", "events", *(v.alias(n) for n, v in values.items()))
 
     start = _meet(entities, entities.totals, excess / weight, opponents.totals)
     state = advance(materialize(start), F.lit(0.0), excess - met, F.lit(0.0))
@@ -112,23 +158,34 @@ def opponent_adjusted_rates(
 
     The adjusted rate is the period's mean plus the entity's effect. ``penalty`` acts like that
     many extra events at the mean, and so pulls rates with little evidence towards it.
+    ``events`` is read three times.
     """
     if penalty <= 0:
         raise ValueError("the effects are unique only under a positive penalty")
     roles = {period: "period", entity: "entity", opponent: "opponent"}
-    counts = {outcome: {"events": "count", "successes": "sum"}}
-    pairs = aggregate(events, list(roles), counts)
-    matchups = materialize(project(pairs, pairs.columns, roles))
-    with _side(matchups, "entity") as entities, _side(matchups, "opponent") as opponents:
-        rate = F.sum("successes") / F.sum("events")
-        overall = period_figures(entities.totals, "period", rate=rate)
-        rated, adjusted = entities.totals, F.lit(None).cast("double")
-        if overall:
-            mean = _by_period({value: row.rate for value, row in overall.items()})
-            excess = F.col("successes") - mean * F.col("events")
+    named = roles | {outcome: "outcome"}
+    rows = project(events.where(all_present(list(roles))), list(named), named)
+    totals, entity_number = _members(rows, "entity")
+    overall = period_figures(totals, "period", rate=F.sum("successes") / F.sum("events"))
+    rated, adjusted = totals, F.lit(None).cast("double")
+    if overall:
+        faced, opponent_number = _members(rows, "opponent")
+        numbered = rows.withColumns({"entity": entity_number, "opponent": opponent_number})
+        pairs = aggregate(numbered, list(roles.values()), {"outcome": {"events": "count"}})
+        matchups = materialize_in_small_tasks(pairs)
+        mean = _by_period({value: row.rate for value, row in overall.items()})
+        excess = F.col("successes") - mean * F.col("events")
+        own = totals.withColumn("entity", entity_number)
+        faced = faced.withColumn("opponent", opponent_number)
+        with (
+            _side(matchups, own, "entity", "opponent") as entities,
+            _side(matchups, faced, "opponent", "entity") as opponents,
+        ):
             effects = _opponent_effects(entities, opponents, excess, penalty)
-            rated = materialize(_meet(opponents, effects, F.col("effect"), entities.totals))
-            adjusted = mean + (excess - F.col("met")) / (F.col("events") + penalty)
+            met = materialize(_meet(opponents, effects, F.col("effect"), own))
+        met = met.select(F.col("entity").alias("number"), "met")
+        rated = totals.withColumn("number", entity_number).join(met, "number")
+        adjusted = mean + (excess - F.col("met")) / (F.col("events") + penalty)
     rates = {"raw_rate": F.col("successes") / F.col("events"), "adjusted_rate": adjusted}
     shown = ["period", "entity", "events", *rates]
     return project(rated.withColumns(rates), shown, {"period": period, "entity": entity})

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from slumpcast.operators import effects
 from slumpcast.operators.effects import opponent_adjusted_rates
 from slumpcast.plans.inputs_sql import DATED_PLAYS
 from slumpcast.plans.reports import opponent_adjusted_hit_rates
@@ -62,3 +63,18 @@ def test_separate_leagues_a_hot_batter_and_a_season_without_hits(
 def test_the_penalty_must_be_positive(spark):
     with pytest.raises(ValueError, match="positive penalty"):
         opponent_adjusted_rates(spark.range(1), *COLUMNS, penalty=0)
+
+
+def test_steps_pass_over_numbered_lists_even_if_hashes_collide_at_first(
+    spark, monkeypatch, checkpointed_plans
+):
+    real = effects.F.xxhash64
+    monkeypatch.setattr(effects.F, "xxhash64", lambda seed, *key: real(*key) * seed)
+    monkeypatch.setattr(effects, "EVENTS_PER_LIST", 4)
+    rows = [(2010 + i % 2, f"b{i % 3}", f"p{i % 5}", int(i % 7 < 2)) for i in range(100)]
+    plays = frame(spark, "mlb_season int, batter string, pitcher string, hit_flag int", rows)
+
+    rates = opponent_adjusted_rates(plays, *COLUMNS, penalty=100)
+
+    assert_solves(rates, pd.DataFrame(rows, columns=COLUMNS), penalty=100)
+    assert "inline(matchups" in checkpointed_plans[-1]

@@ -14,6 +14,7 @@ SLUMP_QUERIES = [
     supply.part_training_table,
     form.slump_threshold_sweep,
     datasets.donor_means,
+    datasets.imputation_null_counts,
 ]
 
 

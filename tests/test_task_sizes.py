@@ -16,6 +16,7 @@ SLUMP_QUERIES = [
     datasets.donor_means,
     datasets.imputation_null_counts,
     datasets.imputed_model_sets,
+    datasets.incomplete_player_seasons,
 ]
 
 

@@ -17,6 +17,7 @@ SLUMP_QUERIES = [
     datasets.imputation_null_counts,
     datasets.imputed_model_sets,
     datasets.incomplete_player_seasons,
+    datasets.training_table_literal,
 ]
 
 

@@ -19,6 +19,7 @@ SLUMP_QUERIES = [
     datasets.incomplete_player_seasons,
     datasets.training_table_literal,
     form.slump_detail_literal,
+    form.slump_detail_preview,
 ]
 
 

@@ -20,6 +20,7 @@ SLUMP_QUERIES = [
     datasets.training_table_literal,
     form.slump_detail_literal,
     form.slump_detail_preview,
+    form.slump_detail,
 ]
 
 

@@ -21,6 +21,7 @@ SLUMP_QUERIES = [
     form.slump_detail_literal,
     form.slump_detail_preview,
     form.slump_detail,
+    form.slump_features_literal,
 ]
 
 

@@ -22,6 +22,7 @@ SLUMP_QUERIES = [
     form.slump_detail_preview,
     form.slump_detail,
     form.slump_features_literal,
+    form.slump_mode_comparison,
 ]
 
 

@@ -23,6 +23,7 @@ SLUMP_QUERIES = [
     form.slump_detail,
     form.slump_features_literal,
     form.slump_mode_comparison,
+    form.longest_slumps,
 ]
 
 

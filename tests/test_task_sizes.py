@@ -24,6 +24,7 @@ SLUMP_QUERIES = [
     form.slump_features_literal,
     form.slump_mode_comparison,
     form.longest_slumps,
+    supply.supplier_forecast,
 ]
 
 

@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql, tuples
     ("query", "sql"),
     [
         pytest.param(form.slump_detail_literal, form_sql.LITERAL_SLUMP_DETAIL, id="detail"),
+        pytest.param(form.slump_detail_preview, form_sql.DETAIL_PREVIEW, id="preview"),
     ],
 )
 def test_table_wide_ids_get_tasks_by_their_sessions(spark, odd_data, monkeypatch, query, sql):

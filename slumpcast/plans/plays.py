@@ -13,6 +13,7 @@ from slumpcast.panels.baseball import SEASON
 from slumpcast.plans import inputs
 from slumpcast.sources import tables
 from slumpcast.sources.catalog import load
+from slumpcast.tasks import in_small_tasks
 from slumpcast.workspace import new_folder
 
 
@@ -55,7 +56,7 @@ def season_partitioned_store(spark: SparkSession, data_dir: str) -> DataFrame:
         "batter": {"batters": "nunique"},
         "hit_flag": {"hits": "sum"},
     }
-    return aggregate(stored, ["game_id", SEASON, "game_date"], measures)
+    return in_small_tasks(aggregate(stored, ["game_id", SEASON, "game_date"], measures))
 
 
 def stack_play_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from slumpcast.plans import datasets, datasets_sql
+from slumpcast.plans import datasets, datasets_sql, form, form_sql
 from tests.support import assert_matches_sql, plan_of
 
 LITERAL_QUERIES = {
@@ -12,6 +12,7 @@ LITERAL_QUERIES = {
     datasets.imputed_model_sets: datasets_sql.FILLED_SETS,
     datasets.incomplete_player_seasons: datasets_sql.INCOMPLETE_SEASONS,
     datasets.training_table_literal: datasets_sql.LITERAL_TRAINING_TABLE,
+    form.slump_detail_preview: form_sql.DETAIL_PREVIEW,
 }
 
 

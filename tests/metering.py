@@ -13,8 +13,13 @@ def metered(spark):
         yield stages
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    tracker, inner = context.statusTracker(), context._jsc.sc()
+    stages += stages_of(spark, group)
+
+
+def stages_of(spark, group):
+    """The counters of each stage of a group of jobs. A stream's group is its run id."""
+    tracker, inner = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
     inner.listenerBus().waitUntilEmpty(30_000)
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     numbers = {number for job in jobs for number in job.stageIds}
-    stages += [inner.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
+    return [inner.statusStore().lastStageAttempt(n) for n in numbers if tracker.getStageInfo(n)]
